@@ -45,15 +45,19 @@ def later_element_scored(metrics: Column) -> Column:
     )
 
 
+def _has_score(field: str):
+    def test(metric: Column) -> Column:
+        return metric[field]["baseScore"].isNotNull()
+
+    return test
+
+
 def best_metric_score(metrics: Column) -> tuple[Column, Column, Column]:
     """(version, score, severity) of the most preferred version present anywhere.
 
     The lowest-index element that carries the chosen version supplies it.
     """
-    picks = []
-    for label, field in VERSION_PREFERENCE:
-        element = F.get(F.filter(metrics, lambda m, f=field: m[f]["baseScore"].isNotNull()), 0)
-        picks.append((label, field, element))
+    picks = [(label, field, F.get(F.filter(metrics, _has_score(field)), 0)) for label, field in VERSION_PREFERENCE]
     version = F.coalesce(*[F.when(e.isNotNull(), F.lit(label)) for label, _, e in picks])
     score = F.coalesce(*[e[field]["baseScore"] for _, field, e in picks])
     # Severity comes from the chosen struct, even where it is null there;

@@ -222,3 +222,15 @@ def cvss_coverage(core: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("total_records"), F.count("cvss_base_score").alias("records_with_cvss")
     )
     return counts.withColumn("percentage", percentage(F.col("records_with_cvss"), F.col("total_records")))
+
+
+def tagged_results(results: dict[str, DataFrame]) -> DataFrame:
+    """Several small result sets as one table: analysis name and each row as JSON."""
+    parts = [
+        df.select(F.lit(name).alias("analysis"), F.to_json(F.struct(*[F.col(c) for c in df.columns])).alias("result"))
+        for name, df in results.items()
+    ]
+    combined = parts[0]
+    for part in parts[1:]:
+        combined = combined.unionByName(part)
+    return combined

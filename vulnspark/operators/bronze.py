@@ -18,17 +18,20 @@ DEFAULT_YEAR = 2024
 DATE_FIELDS = ["datePublished", "dateReserved", "dateUpdated"]
 
 
-def parse_feed(feed: DataFrame) -> DataFrame:
-    """json_data plus the parsed `doc`, `malformed`, and the parsed publication time."""
-    parsed = parse_documents(feed.select("json_data"))
+def parse_feed(feed: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """json_data (and `keep` columns) plus the parsed `doc`, `malformed` and publication time."""
+    parsed = parse_documents(feed.select("json_data", *keep))
     return parsed.withColumn("date_published", parse_timestamp(metadata("datePublished")))
 
 
-def bronze_from_parsed(parsed: DataFrame, year: int = DEFAULT_YEAR, keep_doc: bool = False) -> DataFrame:
+def bronze_from_parsed(
+    parsed: DataFrame, year: int = DEFAULT_YEAR, keep_doc: bool = False, keep: tuple[str, ...] = ()
+) -> DataFrame:
     """Rows whose publication time falls in the UTC calendar year.
 
     Malformed documents and null dates drop out.  With keep_doc the parsed
-    record stays available to later steps of the same plan.
+    record stays available to later steps of the same plan; `keep` names
+    further columns to carry along.
     """
     kept = parsed.where(~F.col(MALFORMED) & in_utc_year(F.col("date_published"), year))
     columns = [
@@ -39,7 +42,7 @@ def bronze_from_parsed(parsed: DataFrame, year: int = DEFAULT_YEAR, keep_doc: bo
     ]
     if keep_doc:
         columns.append(F.col(DOC))
-    return kept.select(*columns)
+    return kept.select(*columns, *keep)
 
 
 def bronze_records(feed: DataFrame, year: int = DEFAULT_YEAR) -> DataFrame:
