@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from vulnspark.functions.cvss import expected_severity, risk_rank, score_band
 from vulnspark.functions.dates import SEASON_ORDER, in_utc_year, month_label, season_label, utc_days_between, utc_month, utc_year
 from vulnspark.functions.numbers import half_up_mean, half_up_ratio, percentage, thousandths
+from vulnspark.operators.layers_sql import SILVER_TABLES_SQL, mean_sql, pct_sql
 
 
 def _share_of_total(grouped: DataFrame, count_col: str, out: str = "percentage") -> DataFrame:
@@ -234,3 +235,155 @@ def tagged_results(results: dict[str, DataFrame]) -> DataFrame:
     for part in parts[1:]:
         combined = combined.unionByName(part)
     return combined
+
+
+# DuckDB statements of the analyses, over the layers of SILVER_TABLES_SQL.
+_LATENCY_POPULATION = """
+, pop AS (
+  SELECT cvss_severity,
+         CAST(date_diff('day', CAST(date_reserved AS DATE), CAST(date_published AS DATE)) AS BIGINT) AS days
+  FROM core
+  WHERE date_published IS NOT NULL AND date_reserved IS NOT NULL AND date_published >= date_reserved
+)
+"""
+
+_RISK_RANK = "CASE {c} WHEN 'CRITICAL' THEN 1 WHEN 'HIGH' THEN 2 WHEN 'MEDIUM' THEN 3 WHEN 'LOW' THEN 4 ELSE 0 END"
+
+YEARLY_COUNTS_SQL = SILVER_TABLES_SQL + """
+SELECT CAST(year(date_published) AS INTEGER) AS year, count(*) AS cve_count
+FROM core WHERE date_published IS NOT NULL GROUP BY 1 ORDER BY 1
+"""
+
+PUBLICATION_LATENCY_SQL = SILVER_TABLES_SQL + _LATENCY_POPULATION + f"""
+SELECT {mean_sql('sum(days)', 'count(*)')} AS avg_days_to_publish,
+       CAST(min(days) AS INTEGER) AS min_days, CAST(max(days) AS INTEGER) AS max_days,
+       count(*) AS records_with_both_dates
+FROM pop
+"""
+
+LATENCY_BY_SEVERITY_SQL = SILVER_TABLES_SQL + _LATENCY_POPULATION + f"""
+SELECT cvss_severity, {mean_sql('sum(days)', 'count(*)')} AS avg_days,
+       CAST(min(days) AS INTEGER) AS min_days, CAST(max(days) AS INTEGER) AS max_days, count(*) AS records
+FROM pop GROUP BY cvss_severity
+"""
+
+MONTHLY_COUNTS_SQL = SILVER_TABLES_SQL + """
+SELECT strftime(date_published, '%b') AS month, count(*) AS cve_count
+FROM core WHERE date_published IS NOT NULL
+GROUP BY month(date_published), strftime(date_published, '%b') ORDER BY month(date_published)
+"""
+
+SEVERITY_COUNTS_SQL = SILVER_TABLES_SQL + """
+SELECT cvss_severity, count(*) AS count FROM core WHERE cvss_severity IS NOT NULL
+GROUP BY cvss_severity ORDER BY count DESC, cvss_severity
+"""
+
+RISK_DISTRIBUTION_SQL = SILVER_TABLES_SQL + f"""
+, counts AS (SELECT cvss_severity AS risk_category, count(*) AS cve_count FROM core
+             WHERE cvss_severity IS NOT NULL GROUP BY 1),
+total AS (SELECT sum(cve_count) AS n FROM counts)
+SELECT risk_category, cve_count, {pct_sql('cve_count', 'n')} AS percentage
+FROM counts, total ORDER BY {_RISK_RANK.format(c='risk_category')}, risk_category
+"""
+
+STATE_DISTRIBUTION_SQL = SILVER_TABLES_SQL + f"""
+, counts AS (SELECT state, count(*) AS count FROM core GROUP BY state),
+total AS (SELECT sum(count) AS n FROM counts)
+SELECT state, count, {pct_sql('count', 'n')} AS percentage FROM counts, total
+ORDER BY count DESC, state NULLS FIRST
+"""
+
+TOP_VENDORS_SQL = SILVER_TABLES_SQL + """
+SELECT vendor, count(DISTINCT cve_id) AS vulnerability_count, count(*) AS affected_products_count
+FROM affected WHERE vendor IS NOT NULL GROUP BY vendor
+ORDER BY vulnerability_count DESC, vendor LIMIT 25
+"""
+
+VENDOR_PROFILE_SQL = SILVER_TABLES_SQL + """
+SELECT vendor, count(DISTINCT cve_id) AS cve_count, count(*) AS product_count
+FROM affected WHERE vendor IS NOT NULL GROUP BY vendor
+ORDER BY cve_count DESC, vendor LIMIT 10
+"""
+
+VENDOR_CONCENTRATION_SQL = SILVER_TABLES_SQL + f"""
+, v AS (SELECT vendor, count(DISTINCT cve_id) AS c FROM affected WHERE vendor IS NOT NULL GROUP BY vendor),
+r AS (SELECT c, row_number() OVER (ORDER BY c DESC, vendor) AS rk FROM v),
+t AS (SELECT sum(c) FILTER (WHERE rk <= 10) AS t10, sum(c) FILTER (WHERE rk <= 25) AS t25, sum(c) AS total FROM r)
+SELECT 'Top 10 vendors' AS segment, CAST(t10 AS BIGINT) AS cves, {pct_sql('t10', 'total')} AS percentage FROM t
+UNION ALL SELECT 'Top 25 vendors', CAST(t25 AS BIGINT), {pct_sql('t25', 'total')} FROM t
+UNION ALL SELECT 'All vendors', CAST(total AS BIGINT), 100.0 FROM t
+"""
+
+MONTHLY_TRENDS_SQL = SILVER_TABLES_SQL + f"""
+SELECT strftime(date_published, '%b') AS month, count(*) AS cve_count,
+       {mean_sql('sum(CAST(round(cvss_base_score * 1000) AS BIGINT))', 'count(*)', 1000)} AS avg_cvss_score
+FROM core
+WHERE date_published >= TIMESTAMPTZ '2024-01-01 00:00:00+00' AND date_published < TIMESTAMPTZ '2025-01-01 00:00:00+00'
+  AND cvss_base_score IS NOT NULL
+GROUP BY month(date_published), strftime(date_published, '%b') ORDER BY month(date_published)
+"""
+
+SEASONAL_PATTERNS_SQL = SILVER_TABLES_SQL + f"""
+, s AS (
+  SELECT CASE WHEN month(date_published) IN (12, 1, 2) THEN 'Winter'
+              WHEN month(date_published) IN (3, 4, 5) THEN 'Spring'
+              WHEN month(date_published) IN (6, 7, 8) THEN 'Summer' ELSE 'Fall' END AS season,
+         cvss_base_score
+  FROM core WHERE cvss_base_score IS NOT NULL
+)
+SELECT season, count(*) AS cve_count,
+       {mean_sql('sum(CAST(round(cvss_base_score * 1000) AS BIGINT))', 'count(*)', 1000)} AS avg_severity
+FROM s GROUP BY season
+ORDER BY CASE season WHEN 'Winter' THEN 1 WHEN 'Spring' THEN 2 WHEN 'Summer' THEN 3 ELSE 4 END
+"""
+
+PRODUCTS_BY_SEVERITY_SQL = SILVER_TABLES_SQL + """
+SELECT c.cve_id, c.cvss_severity, a.vendor, a.product
+FROM core c JOIN affected a ON a.cve_id = c.cve_id WHERE c.cvss_severity = 'CRITICAL'
+"""
+
+TOP_PRODUCTS_SQL = SILVER_TABLES_SQL + """
+SELECT vendor, product, count(DISTINCT cve_id) AS vulnerability_count
+FROM affected WHERE product IS NOT NULL GROUP BY vendor, product
+ORDER BY vulnerability_count DESC, vendor NULLS FIRST, product LIMIT 25
+"""
+
+TOP_CRITICAL_PRODUCTS_SQL = SILVER_TABLES_SQL + """
+SELECT a.vendor, a.product, count(DISTINCT a.cve_id) AS cve_count
+FROM affected a JOIN core c ON a.cve_id = c.cve_id
+WHERE c.cvss_severity = 'CRITICAL' AND a.product IS NOT NULL
+GROUP BY a.vendor, a.product
+ORDER BY cve_count DESC, a.vendor NULLS FIRST, a.product LIMIT 10
+"""
+
+_BAND = """CASE WHEN {s} >= 9.0 AND {s} <= 10.0 THEN 'CRITICAL' WHEN {s} >= 7.0 AND {s} < 9.0 THEN 'HIGH'
+     WHEN {s} >= 4.0 AND {s} < 7.0 THEN 'MEDIUM' WHEN {s} >= 0.1 AND {s} < 4.0 THEN 'LOW' END"""
+
+SCORE_BANDS_SQL = SILVER_TABLES_SQL + f"""
+SELECT cve_id, cvss_base_score, cvss_severity, {_BAND.format(s='cvss_base_score')} AS cvss_band FROM core
+"""
+
+SEVERITY_SCORE_MISMATCH_SQL = SILVER_TABLES_SQL + f"""
+, e AS (
+  SELECT cve_id, cvss_base_score, cvss_severity,
+         CASE WHEN cvss_base_score = 0.0 THEN 'NONE' ELSE {_BAND.format(s='cvss_base_score')} END AS expected_severity
+  FROM core WHERE cvss_base_score IS NOT NULL AND cvss_severity IS NOT NULL
+)
+SELECT * FROM e WHERE cvss_severity IS DISTINCT FROM expected_severity
+"""
+
+MONTHLY_SEVERITY_MIX_SQL = SILVER_TABLES_SQL + f"""
+, counts AS (
+  SELECT CAST(month(date_published) AS INTEGER) AS month, cvss_severity, count(*) AS cve_count
+  FROM core WHERE date_published IS NOT NULL AND cvss_severity IS NOT NULL GROUP BY 1, 2
+)
+SELECT month, cvss_severity, cve_count,
+       {pct_sql('cve_count', 'sum(cve_count) OVER (PARTITION BY month)')} AS percentage
+FROM counts ORDER BY month, cvss_severity
+"""
+
+CVSS_COVERAGE_SQL = SILVER_TABLES_SQL + f"""
+SELECT count(*) AS total_records, count(cvss_base_score) AS records_with_cvss,
+       {pct_sql('count(cvss_base_score)', 'count(*)')} AS percentage
+FROM core
+"""

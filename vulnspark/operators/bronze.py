@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from vulnspark.functions.dates import in_utc_year, parse_timestamp
 from vulnspark.functions.documents import DOC, MALFORMED, cna, metadata, parse_documents
+from vulnspark.operators.layers_sql import SILVER_TABLES_SQL
 
 DEFAULT_YEAR = 2024
 
@@ -143,3 +144,49 @@ def date_parse_audit(feed: DataFrame) -> DataFrame:
         ).alias("r")
     )
     return rows.select("r.*")
+
+
+# DuckDB statements of the raw-feed checks, over the layers of SILVER_TABLES_SQL.
+INGEST_AUDIT_SQL = SILVER_TABLES_SQL + """
+SELECT (SELECT count(*) FROM docs) AS raw_count,
+       count(*) AS year_count,
+       count(*) FILTER (WHERE cve_id IS NULL) AS null_ids,
+       (SELECT count(*) FROM (SELECT DISTINCT cve_id FROM bronze)) AS distinct_ids
+FROM bronze
+"""
+
+FEED_QUARANTINE_SQL = SILVER_TABLES_SQL + """
+SELECT json_data, cve_id,
+       CASE WHEN NOT ok THEN 'malformed'
+            WHEN published_raw IS NULL THEN 'missing_date'
+            WHEN date_published IS NULL THEN 'bad_date'
+            ELSE 'other_year' END AS reason
+FROM parsed
+WHERE NOT ok OR date_published IS NULL
+   OR date_published < TIMESTAMPTZ '2024-01-01 00:00:00+00' OR date_published >= TIMESTAMPTZ '2025-01-01 00:00:00+00'
+"""
+
+PARSE_DECLARED_SCHEMA_SQL = SILVER_TABLES_SQL + """
+SELECT cve_id, state, published_raw AS date_published_raw,
+       CAST(CASE WHEN ok AND json_type(doc, '$.containers.cna.metrics') = 'ARRAY'
+                 THEN json_array_length(doc, '$.containers.cna.metrics') END AS INTEGER) AS metrics_count,
+       CAST(CASE WHEN ok AND json_type(doc, '$.containers.cna.affected') = 'ARRAY'
+                 THEN json_array_length(doc, '$.containers.cna.affected') END AS INTEGER) AS affected_count,
+       CAST(CASE WHEN ok AND json_type(doc, '$.containers.cna.descriptions') = 'ARRAY'
+                 THEN json_array_length(doc, '$.containers.cna.descriptions') END AS INTEGER) AS description_count,
+       NOT ok AS malformed
+FROM parsed
+"""
+
+DATE_PARSE_AUDIT_SQL = SILVER_TABLES_SQL + """
+, fields AS (
+  SELECT f.field, json_extract_string(doc, '$.cveMetadata.' || f.field) AS raw
+  FROM parsed, (VALUES ('datePublished'), ('dateReserved'), ('dateUpdated')) AS f(field)
+  WHERE ok
+)
+SELECT field,
+       count(*) FILTER (WHERE raw IS NULL) AS missing,
+       count(*) FILTER (WHERE raw IS NOT NULL AND TRY_CAST(raw AS TIMESTAMPTZ) IS NULL) AS unparseable,
+       count(*) FILTER (WHERE TRY_CAST(raw AS TIMESTAMPTZ) IS NOT NULL) AS parsed
+FROM fields GROUP BY field
+"""

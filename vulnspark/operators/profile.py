@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from vulnspark.functions.cvss import first_metric_score
 from vulnspark.functions.documents import cna, metadata
 from vulnspark.functions.numbers import format_count, half_up_ratio, one_decimal_ratio_text
+from vulnspark.operators.layers_sql import SILVER_TABLES_SQL, mean_sql
 from vulnspark.operators.silver import with_doc
 
 
@@ -110,3 +111,62 @@ def assigner_volume(bronze: DataFrame, registry: DataFrame) -> DataFrame:
     joined = counts.join(names, counts["assigner_org_id"] == names["org_id"], "left")
     return joined.select("assigner_org_id", "short_name", "org_type", "records", "scored")
 
+
+
+# DuckDB statements of the profiles, over the layers of SILVER_TABLES_SQL.
+CORE_PROFILE_SQL = SILVER_TABLES_SQL + """
+SELECT count(*) AS total_records, count(DISTINCT cve_id) AS unique_cves,
+       count(cvss_base_score) AS records_with_cvss,
+       count(*) FILTER (WHERE state = 'PUBLISHED') AS published,
+       count(*) FILTER (WHERE state = 'REJECTED') AS rejected
+FROM core
+"""
+
+EXPLODE_FANOUT_SQL = SILVER_TABLES_SQL + f"""
+SELECT count(DISTINCT cve_id) AS unique_cves, count(*) AS total_vendor_product_records,
+       {mean_sql('100 * count(*)', 'count(DISTINCT cve_id)', 100)} AS avg_products_per_cve
+FROM affected
+"""
+
+SILVER_SUMMARY_SQL = SILVER_TABLES_SQL + """
+, a AS (SELECT count(*) AS n, count(DISTINCT cve_id) AS c, count(DISTINCT vendor) AS v FROM affected),
+k AS (SELECT count(*) AS n FROM core),
+tenths AS (SELECT CASE WHEN c > 0 THEN (20 * n + c) // (2 * c) END AS t FROM a)
+SELECT 'Core CVE Records' AS Metric, format('{:,}', k.n) AS Value FROM k
+UNION ALL SELECT 'Total Vendor/Product Records', format('{:,}', n) FROM a
+UNION ALL SELECT 'Unique CVEs in Affected Products', format('{:,}', c) FROM a
+UNION ALL SELECT 'Unique Vendors', format('{:,}', v) FROM a
+UNION ALL SELECT 'Avg Products per CVE', CAST(t // 10 AS VARCHAR) || '.' || CAST(t % 10 AS VARCHAR) FROM tenths
+"""
+
+LAYER_COUNTS_SQL = SILVER_TABLES_SQL + """
+SELECT 'Bronze' AS layer, count(*) AS rows FROM bronze
+UNION ALL SELECT 'Silver Core', count(*) FROM core
+UNION ALL SELECT 'Silver Products', count(*) FROM affected
+"""
+
+BRONZE_PREVIEW_SQL = SILVER_TABLES_SQL + """
+SELECT cve_id AS CVE_ID, published_raw AS Published, state AS State FROM bronze
+ORDER BY CVE_ID NULLS FIRST, Published NULLS FIRST, State NULLS FIRST LIMIT 10
+"""
+
+CORE_PREVIEW_SQL = SILVER_TABLES_SQL + """
+SELECT cve_id, state, date_published, cvss_base_score, cvss_severity,
+       substring(description, 1, 80) AS description_preview
+FROM core ORDER BY cve_id NULLS FIRST LIMIT 5
+"""
+
+AFFECTED_PREVIEW_SQL = SILVER_TABLES_SQL + """
+SELECT cve_id, vendor, product FROM affected WHERE vendor IS NOT NULL
+ORDER BY cve_id NULLS FIRST, vendor NULLS FIRST, product NULLS FIRST LIMIT 10
+"""
+
+ASSIGNER_VOLUME_SQL = SILVER_TABLES_SQL + """
+, per_org AS (
+  SELECT json_extract_string(doc, '$.cveMetadata.assignerOrgId') AS assigner_org_id,
+         count(*) AS records, count(cvss_base_score) AS scored
+  FROM core GROUP BY 1
+)
+SELECT p.assigner_org_id, r.short_name, r.org_type, p.records, p.scored
+FROM per_org p LEFT JOIN cna_registry r ON r.org_id = p.assigner_org_id
+"""

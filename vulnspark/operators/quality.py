@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vulnspark.operators.layers_sql import SILVER_TABLES_SQL
+
 DEFAULT_MINIMUM = 30000
 
 MIN_ROWS = "min_rows"
@@ -89,3 +91,25 @@ def enforce(report: DataFrame) -> list[dict]:
 def duplicate_keys(core: DataFrame, key: str = "cve_id") -> DataFrame:
     """Ids occurring in more than one row, with their row count; null is a group."""
     return core.groupBy(key).count().where(F.col("count") > 1)
+
+
+# DuckDB statements of the gate checks, over the layers of SILVER_TABLES_SQL.
+CHECK_MIN_ROWS_SQL = SILVER_TABLES_SQL + """
+SELECT 'min_rows' AS "check", count(*) AS observed, CAST(30000 AS BIGINT) AS expected, count(*) >= 30000 AS passed
+FROM bronze
+"""
+
+CHECK_NOT_NULL_SQL = SILVER_TABLES_SQL + """
+SELECT 'not_null_id' AS "check", count(*) FILTER (WHERE cve_id IS NULL) AS observed, CAST(0 AS BIGINT) AS expected,
+       count(*) FILTER (WHERE cve_id IS NULL) = 0 AS passed
+FROM bronze
+"""
+
+CHECK_UNIQUE_SQL = SILVER_TABLES_SQL + """
+, ids AS (SELECT count(*) AS n_rows, (SELECT count(*) FROM (SELECT DISTINCT cve_id FROM bronze)) AS n_ids FROM bronze)
+SELECT 'unique_id' AS "check", n_ids AS observed, n_rows AS expected, n_ids = n_rows AS passed FROM ids
+"""
+
+DUPLICATE_KEYS_SQL = SILVER_TABLES_SQL + """
+SELECT cve_id, count(*) AS count FROM core GROUP BY cve_id HAVING count(*) > 1
+"""

@@ -15,6 +15,7 @@ from vulnspark.functions.cvss import best_metric_score, first_metric_score, late
 from vulnspark.functions.dates import parse_timestamp
 from vulnspark.functions.documents import DOC, MALFORMED, cna, metadata, parse_documents
 from vulnspark.operators.bronze import bronze_from_parsed, parse_feed
+from vulnspark.operators.layers_sql import SILVER_TABLES_SQL
 from vulnspark.schema import AFFECTED_COLUMNS, CORE_COLUMNS
 
 
@@ -155,3 +156,64 @@ __all__ = [
     "silver_affected_products",
     "silver_core",
 ]
+
+
+CORE_ROWS_SQL = SILVER_TABLES_SQL + """
+SELECT cve_id, state, date_published, date_reserved, date_updated, cvss_base_score, cvss_severity, description
+FROM core
+"""
+
+AFFECTED_ROWS_SQL = SILVER_TABLES_SQL + "SELECT cve_id, vendor, product FROM affected"
+
+BEST_METRIC_SQL = SILVER_TABLES_SQL + """
+, metric_lists AS (
+  SELECT cve_id, json_extract(doc, '$.containers.cna.metrics[*]') AS ms FROM bronze
+), picks AS (
+  SELECT cve_id,
+         list_filter(ms, lambda m: json_extract_string(m, '$.cvssV3_1.baseScore') IS NOT NULL)[1] AS m31,
+         list_filter(ms, lambda m: json_extract_string(m, '$.cvssV3_0.baseScore') IS NOT NULL)[1] AS m30,
+         list_filter(ms, lambda m: json_extract_string(m, '$.cvssV2_0.baseScore') IS NOT NULL)[1] AS m20
+  FROM metric_lists
+)
+SELECT cve_id,
+       CASE WHEN m31 IS NOT NULL THEN '3.1' WHEN m30 IS NOT NULL THEN '3.0' WHEN m20 IS NOT NULL THEN '2.0' END
+         AS cvss_version,
+       CASE WHEN m31 IS NOT NULL THEN TRY_CAST(json_extract_string(m31, '$.cvssV3_1.baseScore') AS DOUBLE)
+            WHEN m30 IS NOT NULL THEN TRY_CAST(json_extract_string(m30, '$.cvssV3_0.baseScore') AS DOUBLE)
+            WHEN m20 IS NOT NULL THEN TRY_CAST(json_extract_string(m20, '$.cvssV2_0.baseScore') AS DOUBLE) END
+         AS cvss_base_score,
+       CASE WHEN m31 IS NOT NULL THEN json_extract_string(m31, '$.cvssV3_1.baseSeverity')
+            WHEN m30 IS NOT NULL THEN json_extract_string(m30, '$.cvssV3_0.baseSeverity') END AS cvss_severity
+FROM picks
+"""
+
+SCORE_GAP_REASONS_SQL = SILVER_TABLES_SQL + """
+, shaped AS (
+  SELECT cvss_base_score,
+         json_extract(doc, '$.containers.cna.metrics') AS ms,
+         json_extract(doc, '$.containers.cna.metrics[*]') AS items
+  FROM core
+)
+SELECT CASE WHEN ms IS NULL OR json_type(ms) = 'NULL' THEN 'no_metrics'
+            WHEN len(items) = 0 THEN 'empty_metrics'
+            WHEN len(list_filter(items[2:], lambda m: json_extract_string(m, '$.cvssV3_1.baseScore') IS NOT NULL
+                                             OR json_extract_string(m, '$.cvssV3_0.baseScore') IS NOT NULL
+                                             OR json_extract_string(m, '$.cvssV2_0.baseScore') IS NOT NULL)) > 0
+              THEN 'later_element_scored'
+            ELSE 'no_supported_version' END AS reason,
+       count(*) AS records
+FROM shaped WHERE cvss_base_score IS NULL GROUP BY reason
+"""
+
+DESCRIPTION_LANGUAGE_MIX_SQL = SILVER_TABLES_SQL + """
+, langs AS (
+  SELECT json_extract_string(doc, '$.containers.cna.descriptions[0].lang') AS lang,
+         list_transform(json_extract(doc, '$.containers.cna.descriptions[*]'),
+                        lambda d: json_extract_string(d, '$.lang')) AS all_langs
+  FROM bronze
+)
+SELECT lang,
+       count(*) AS records,
+       count(*) FILTER (WHERE lang IS DISTINCT FROM 'en' AND list_contains(all_langs[2:], 'en')) AS english_later
+FROM langs GROUP BY lang
+"""

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from vulnspark.functions.dates import utc_month, utc_year
 from vulnspark.functions.numbers import half_up_mean, thousandths
+from vulnspark.operators.layers_sql import SILVER_TABLES_SQL, mean_sql
 
 
 def vendor_cve_pairs(affected: DataFrame) -> DataFrame:
@@ -69,7 +70,7 @@ def cve_vendor_fanout(core: DataFrame, affected: DataFrame) -> DataFrame:
     """
     per_cve = vendor_cve_pairs(affected).groupBy("cve_id").agg(F.count(F.lit(1)).alias("v"))
     ids = core.select("cve_id")
-    with_v = ids.join(per_cve, ids["cve_id"].eqNullSafe(per_cve["cve_id"]), "left").select(
+    with_v = ids.join(per_cve, "cve_id", "left").select(
         F.coalesce(F.col("v"), F.lit(0)).cast("long").alias("vendors_per_cve")
     )
     return with_v.groupBy("vendors_per_cve").agg(F.count(F.lit(1)).alias("cves")).orderBy("vendors_per_cve")
@@ -79,3 +80,47 @@ def duplicate_affected_entries(affected: DataFrame) -> DataFrame:
     """(cve_id, vendor, product) groups listed more than once; nulls group together."""
     grouped = affected.groupBy("cve_id", "vendor", "product").agg(F.count(F.lit(1)).alias("rows"))
     return grouped.where(F.col("rows") > 1)
+
+
+# DuckDB statements of the vendor analyses, over the layers of SILVER_TABLES_SQL.
+_PAIRS = """
+, pairs AS (SELECT DISTINCT cve_id, vendor FROM affected WHERE vendor IS NOT NULL)
+"""
+
+VENDOR_SEVERITY_BREAKDOWN_SQL = SILVER_TABLES_SQL + _PAIRS + """
+SELECT p.vendor, c.cvss_severity, count(DISTINCT p.cve_id) AS cve_count
+FROM pairs p JOIN core c ON p.cve_id = c.cve_id WHERE c.cvss_severity IS NOT NULL
+GROUP BY p.vendor, c.cvss_severity
+"""
+
+VENDOR_MONTHLY_COUNTS_SQL = SILVER_TABLES_SQL + _PAIRS + """
+SELECT p.vendor, CAST(year(c.date_published) AS INTEGER) AS year, CAST(month(c.date_published) AS INTEGER) AS month,
+       count(DISTINCT p.cve_id) AS cve_count
+FROM pairs p JOIN core c ON p.cve_id = c.cve_id WHERE c.date_published IS NOT NULL
+GROUP BY 1, 2, 3
+"""
+
+VENDOR_AVG_SCORE_SQL = SILVER_TABLES_SQL + _PAIRS + f"""
+SELECT p.vendor, count(DISTINCT p.cve_id) AS scored_cves,
+       {mean_sql('sum(CAST(round(c.cvss_base_score * 1000) AS BIGINT))', 'count(*)', 1000)} AS avg_score,
+       max(c.cvss_base_score) AS max_score
+FROM pairs p JOIN core c ON p.cve_id = c.cve_id WHERE c.cvss_base_score IS NOT NULL
+GROUP BY p.vendor
+"""
+
+VENDOR_FIRST_LAST_SEEN_SQL = SILVER_TABLES_SQL + _PAIRS + """
+SELECT p.vendor, count(DISTINCT p.cve_id) AS cve_count,
+       min(c.date_published) AS first_published, max(c.date_published) AS last_published
+FROM pairs p JOIN core c ON p.cve_id = c.cve_id GROUP BY p.vendor
+"""
+
+CVE_VENDOR_FANOUT_SQL = SILVER_TABLES_SQL + _PAIRS + """
+, per_cve AS (SELECT cve_id, count(*) AS v FROM pairs GROUP BY cve_id)
+SELECT CAST(coalesce(p.v, 0) AS BIGINT) AS vendors_per_cve, count(*) AS cves
+FROM core c LEFT JOIN per_cve p ON c.cve_id = p.cve_id GROUP BY 1 ORDER BY 1
+"""
+
+DUPLICATE_AFFECTED_ENTRIES_SQL = SILVER_TABLES_SQL + """
+SELECT cve_id, vendor, product, count(*) AS rows FROM affected
+GROUP BY cve_id, vendor, product HAVING count(*) > 1
+"""

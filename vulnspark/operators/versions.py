@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from vulnspark.functions.dates import in_utc_year, parse_timestamp
 from vulnspark.functions.documents import DOC, MALFORMED, metadata, parse_documents
 from vulnspark.operators.analytics import top_vendors
+from vulnspark.operators.layers_sql import layers_sql
 from vulnspark.operators.silver import core_columns, silver_affected_products
 
 # Columns of a stored version (the upsert state table).
@@ -115,3 +116,98 @@ def delta_quarantine(deltas: DataFrame) -> DataFrame:
     )
     # Copies share every column, so one row per delta_id is any of them.
     return flagged.dropDuplicates(["delta_id"])
+
+
+# DuckDB statements of the change-feed results, over `cve_feed` and `cve_deltas` views.
+_DELIVERIES = """
+deliveries AS (
+  SELECT delta_id, fetched_at, change_type, json_data, ok, CASE WHEN ok THEN json_data END AS doc
+  FROM (SELECT *, COALESCE(CASE WHEN json_valid(json_data) THEN json_type(json_data) = 'OBJECT' END, false) AS ok FROM cve_deltas)
+),
+"""
+
+_CURRENT_VERSIONS = _DELIVERIES + """
+export_docs AS (
+  SELECT json_data, ok, CASE WHEN ok THEN json_data END AS doc
+  FROM (SELECT json_data, COALESCE(CASE WHEN json_valid(json_data) THEN json_type(json_data) = 'OBJECT' END, false) AS ok FROM cve_feed)
+),
+all_versions AS (
+  SELECT json_extract_string(doc, '$.cveMetadata.cveId') AS cve_id,
+         TRY_CAST(json_extract_string(doc, '$.cveMetadata.dateUpdated') AS TIMESTAMPTZ) AS updated,
+         0 AS from_delta, CAST(NULL AS TIMESTAMPTZ) AS fetched_at, CAST(NULL AS BIGINT) AS delta_id, json_data
+  FROM export_docs WHERE ok
+  UNION ALL
+  SELECT json_extract_string(doc, '$.cveMetadata.cveId'),
+         TRY_CAST(json_extract_string(doc, '$.cveMetadata.dateUpdated') AS TIMESTAMPTZ),
+         1, fetched_at, delta_id, json_data
+  FROM deliveries WHERE ok
+),
+current_versions AS (
+  SELECT json_data FROM all_versions WHERE cve_id IS NOT NULL
+  QUALIFY row_number() OVER (
+    PARTITION BY cve_id
+    ORDER BY updated DESC NULLS LAST, from_delta DESC, fetched_at DESC NULLS LAST, delta_id DESC NULLS LAST,
+             json_data DESC) = 1
+),
+"""
+
+CORE_UPSERT_DELTAS_SQL = layers_sql("current_versions", _CURRENT_VERSIONS) + """
+SELECT cve_id, state, date_published, date_reserved, date_updated, cvss_base_score, cvss_severity, description
+FROM core
+"""
+
+AFFECTED_UPSERT_DELTAS_SQL = layers_sql("current_versions", _CURRENT_VERSIONS) + """
+SELECT cve_id, vendor, product FROM affected
+"""
+
+TOP_VENDORS_CURRENT_SQL = layers_sql("current_versions", _CURRENT_VERSIONS) + """
+SELECT vendor, count(DISTINCT cve_id) AS vulnerability_count, count(*) AS affected_products_count
+FROM affected WHERE vendor IS NOT NULL GROUP BY vendor
+ORDER BY vulnerability_count DESC, vendor LIMIT 25
+"""
+
+RECORD_VERSION_HISTORY_SQL = "WITH " + _DELIVERIES + """
+export_ids AS (
+  SELECT DISTINCT json_extract_string(doc, '$.cveMetadata.cveId') AS cve_id
+  FROM (SELECT CASE WHEN COALESCE(CASE WHEN json_valid(json_data) THEN json_type(json_data) = 'OBJECT' END, false)
+                    THEN json_data END AS doc FROM cve_feed)
+  WHERE doc IS NOT NULL
+),
+changed AS (
+  SELECT json_extract_string(doc, '$.cveMetadata.cveId') AS cve_id, delta_id, fetched_at,
+         TRY_CAST(json_extract_string(doc, '$.cveMetadata.dateUpdated') AS TIMESTAMPTZ) AS updated
+  FROM deliveries WHERE ok
+)
+SELECT c.cve_id, count(DISTINCT c.delta_id) AS versions, min(c.fetched_at) AS first_fetched,
+       max(c.fetched_at) AS last_fetched, bool_or(e.cve_id IS NOT NULL) AS in_feed, max(c.updated) AS latest_update
+FROM changed c LEFT JOIN export_ids e ON e.cve_id = c.cve_id
+WHERE c.cve_id IS NOT NULL GROUP BY c.cve_id
+"""
+
+DELTA_QUARANTINE_SQL = "WITH " + _DELIVERIES + """
+flagged AS (
+  SELECT DISTINCT delta_id, fetched_at, json_data,
+         CASE WHEN NOT ok THEN 'malformed'
+              WHEN json_extract_string(doc, '$.cveMetadata.cveId') IS NULL THEN 'missing_id' END AS reason
+  FROM deliveries
+)
+SELECT * FROM flagged WHERE reason IS NOT NULL
+"""
+
+DELTA_DEDUP_SQL = "WITH " + _DELIVERIES + """
+unique_deliveries AS (SELECT DISTINCT delta_id, fetched_at, change_type, json_data, ok, doc FROM deliveries)
+SELECT delta_id, fetched_at, change_type,
+       CASE WHEN ok THEN json_extract_string(doc, '$.cveMetadata.cveId') END AS cve_id, json_data
+FROM unique_deliveries
+"""
+
+DELTA_HOURLY_VOLUME_SQL = "WITH " + _DELIVERIES + """
+ids AS (
+  SELECT delta_id, fetched_at,
+         CASE WHEN ok THEN json_extract_string(doc, '$.cveMetadata.cveId') END AS cve_id
+  FROM deliveries
+)
+SELECT date_trunc('hour', fetched_at) AS window_start, count(DISTINCT delta_id) AS deltas,
+       count(DISTINCT cve_id) AS records
+FROM ids GROUP BY 1
+"""
