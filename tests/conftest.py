@@ -64,6 +64,8 @@ def normalise(value):
         return round(value, 9)
     if isinstance(value, decimal.Decimal):
         return round(float(value), 9)
+    if isinstance(value, dict):
+        return tuple(normalise(v) for v in value.values())
     if isinstance(value, (list, tuple)):
         return tuple(normalise(v) for v in value)
     return value

@@ -28,6 +28,7 @@ CASES = {
     "duplicate_keys": (jobs.duplicate_keys, quality.DUPLICATE_KEYS_SQL, False),
     "silver_core": (jobs.silver_core, silver.CORE_ROWS_SQL, False),
     "cvss_best_metric": (jobs.cvss_best_metric, silver.BEST_METRIC_SQL, False),
+    "core_dedup_latest": (jobs.core_dedup_latest, silver.CORE_DEDUP_LATEST_SQL, False),
     "score_gap_reasons": (jobs.score_gap_reasons, silver.SCORE_GAP_REASONS_SQL, False),
     "description_language_mix": (jobs.description_language_mix, silver.DESCRIPTION_LANGUAGE_MIX_SQL, False),
     "yearly_counts": (jobs.yearly_counts, analytics.YEARLY_COUNTS_SQL, True),
@@ -71,7 +72,7 @@ CASES = {
     "top_vendors_current": (jobs.top_vendors_current, versions.TOP_VENDORS_CURRENT_SQL, True),
 }
 
-AFFECTED_COLUMNS = ("cve_id", "vendor", "product")
+AFFECTED_COLUMNS = ("cve_id", "vendor", "product", "versions")
 
 
 def _folders():

@@ -50,11 +50,14 @@ core AS (
   FROM bronze
 ),
 affected AS (
-  SELECT cve_id, vendor, product
+  SELECT cve_id, vendor, product, versions
   FROM (
     SELECT cve_id,
            json_extract_string(e, '$.vendor') AS vendor,
-           json_extract_string(e, '$.product') AS product
+           json_extract_string(e, '$.product') AS product,
+           json_transform(json_extract(e, '$.versions'),
+             '[{"version": "VARCHAR", "status": "VARCHAR", "versionType": "VARCHAR", "lessThan": "VARCHAR",
+               "lessThanOrEqual": "VARCHAR", "changes": [{"at": "VARCHAR", "status": "VARCHAR"}]}]') AS versions
     FROM bronze, unnest(json_extract(doc, '$.containers.cna.affected[*]')) AS t(e)
   ) entries
   WHERE vendor IS NOT NULL OR product IS NOT NULL

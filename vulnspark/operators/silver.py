@@ -163,7 +163,7 @@ SELECT cve_id, state, date_published, date_reserved, date_updated, cvss_base_sco
 FROM core
 """
 
-AFFECTED_ROWS_SQL = SILVER_TABLES_SQL + "SELECT cve_id, vendor, product FROM affected"
+AFFECTED_ROWS_SQL = SILVER_TABLES_SQL + "SELECT cve_id, vendor, product, versions FROM affected"
 
 BEST_METRIC_SQL = SILVER_TABLES_SQL + """
 , metric_lists AS (
@@ -217,3 +217,12 @@ SELECT lang,
        count(*) FILTER (WHERE lang IS DISTINCT FROM 'en' AND list_contains(all_langs[2:], 'en')) AS english_later
 FROM langs GROUP BY lang
 """
+
+CORE_DEDUP_LATEST_SQL = SILVER_TABLES_SQL + """
+, ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY cve_id ORDER BY date_updated DESC NULLS LAST, json_data DESC) AS rn
+  FROM core WHERE cve_id IS NOT NULL
+)
+SELECT cve_id, state, date_published, date_reserved, date_updated, cvss_base_score, cvss_severity, description
+FROM ranked WHERE rn = 1
+"""

@@ -157,7 +157,7 @@ FROM core
 """
 
 AFFECTED_UPSERT_DELTAS_SQL = layers_sql("current_versions", _CURRENT_VERSIONS) + """
-SELECT cve_id, vendor, product FROM affected
+SELECT cve_id, vendor, product, versions FROM affected
 """
 
 TOP_VENDORS_CURRENT_SQL = layers_sql("current_versions", _CURRENT_VERSIONS) + """
