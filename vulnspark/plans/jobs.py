@@ -223,8 +223,13 @@ def affected_preview(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def gold_analysis(spark: SparkSession, folder: str) -> DataFrame:
-    """The nine gold result sets, each as JSON rows tagged with its analysis name."""
-    core, affected = _silver(spark, folder)
+    """The nine gold result sets, each as JSON rows tagged with its analysis name.
+
+    The silver tables are parsed once and checkpointed to the shared folder,
+    so the nine analyses read them instead of re-parsing the raw documents.
+    """
+    ensure_checkpoint_dir(spark)
+    core, affected = (df.checkpoint(eager=True) for df in _silver(spark, folder))
     results = {
         "yearly_counts": analytics.yearly_counts(core),
         "publication_latency": analytics.publication_latency(core),

@@ -79,11 +79,17 @@ def append_new(batch: DataFrame, target: str, keys: list[str], partition_by: lis
     writer.parquet(target)
 
 
-def overwrite_partitions(df: DataFrame, target: str, partition_by: list[str]) -> None:
-    """Replace only the partitions of target that df holds rows for."""
+def overwrite_partitions(df: DataFrame, target: str, partition_by: list[str], mode: str = "dynamic") -> None:
+    """Replace the partitions of target that df holds rows for (all of them with mode="static").
+
+    Rows are first hash-partitioned on the partition columns, so each
+    partition directory is written by one task as one file instead of one
+    small file per task.
+    """
     (
-        df.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
+        df.repartition(*[F.col(c) for c in partition_by])
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", mode)
         .partitionBy(*partition_by)
         .parquet(target)
     )

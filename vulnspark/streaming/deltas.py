@@ -34,7 +34,9 @@ from vulnspark.streaming.common import (
 )
 
 # Buckets of the upsert state: a hash of cve_id, so one batch rewrites only
-# the buckets it touches.
+# the buckets it touches.  Each bucket is one file written by one task; size
+# the count so a bucket holds about a gigabyte (the default suits tables of
+# tens of gigabytes).
 STATE_BUCKETS = 64
 
 
@@ -160,10 +162,13 @@ class VersionStore:
     def seed(self, feed: DataFrame) -> None:
         """Start the store from an export (replaces any earlier store)."""
         current = self._bucket(current_versions(export_versions(feed)).select(*VERSION_COLUMNS))
-        current.write.mode("overwrite").partitionBy("bucket").parquet(self.versions_path)
+        overwrite_partitions(current, self.versions_path, ["bucket"], mode="static")
         stored = self.spark.read.parquet(self.versions_path)
-        for path, table in ((self.core_path, core_from_versions(stored, self.year)), (self.affected_path, affected_from_versions(stored, self.year))):
-            self._bucket(table).write.mode("overwrite").partitionBy("bucket").parquet(path)
+        for path, table in (
+            (self.core_path, core_from_versions(stored, self.year)),
+            (self.affected_path, affected_from_versions(stored, self.year)),
+        ):
+            overwrite_partitions(self._bucket(table), path, ["bucket"], mode="static")
 
     def apply(self, deltas: DataFrame) -> None:
         """Upsert the versions carried by a batch of change-feed rows."""
