@@ -64,3 +64,24 @@ def test_year_filter_reaches_the_stored_scan(spark, scratch):
     plan = plan_text(stored)
     assert "PushedFilters: [IsNotNull(date_published), GreaterThanOrEqual(date_published" in plan
     assert "ReadSchema: struct<cve_id:string,date_published:timestamp>" in plan
+
+
+def _nodes_parsing_records(df) -> list[str]:
+    """Plan nodes that evaluate the record parser (the schema mentions cveMetadata)."""
+    found = []
+    for line in df._jdf.queryExecution().optimizedPlan().toString().split("\n"):
+        node = line.strip(" :+-")
+        if "from_json(StructField(cveMetadata" in node:
+            found.append(node.split(" ")[0])
+    return found
+
+
+def test_documents_are_parsed_once(spark):
+    folder = os.path.join(data_root(), "sf0.001")
+    for df in (
+        bronze.bronze_records(jobs.read_feed(spark, folder)),
+        jobs.vendor_severity_breakdown(spark, folder),
+        jobs.core_dedup_latest(spark, folder),
+    ):
+        nodes = _nodes_parsing_records(df)
+        assert nodes and set(nodes) == {"Generate"}

@@ -39,12 +39,15 @@ def parse_documents(df: DataFrame, column: str = "json_data", schema: T.StructTy
 
     A value is malformed when it is not a JSON object: cut off, empty, an
     array or a scalar.  A valid object whose field has an unexpected type
-    keeps its other fields; only that field reads as null.  The parser is
-    evaluated once per row; fields the query does not use are pruned from
-    the parse schema by the optimizer.
+    keeps its other fields; only that field reads as null.
+
+    The parse runs inside a one-element generator (`inline`), which the
+    optimizer does not push filters through: a filter on parsed fields (the
+    year filter, the malformed test) would otherwise be rewritten to call
+    the parser itself, parsing every document twice.
     """
     parsed = F.from_json(F.col(column), _with_corrupt_field(schema), _OPTIONS)
-    staged = df.withColumn("__parsed", parsed)
+    staged = df.select("*", F.inline(F.array(F.struct(parsed.alias("__parsed")))))
     flagged = staged.withColumn(
         "__broken",
         F.col("__parsed").isNull()
