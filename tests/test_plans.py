@@ -78,10 +78,12 @@ def _nodes_parsing_records(df) -> list[str]:
 
 def test_documents_are_parsed_once(spark):
     folder = os.path.join(data_root(), "sf0.001")
-    for df in (
-        bronze.bronze_records(jobs.read_feed(spark, folder)),
-        jobs.vendor_severity_breakdown(spark, folder),
-        jobs.core_dedup_latest(spark, folder),
-    ):
-        nodes = _nodes_parsing_records(df)
-        assert nodes and set(nodes) == {"Generate"}
+    for df in (bronze.bronze_records(jobs.read_feed(spark, folder)), jobs.core_dedup_latest(spark, folder)):
+        assert _nodes_parsing_records(df) == ["Generate"]
+
+
+def test_joins_of_core_and_affected_read_one_checkpointed_parse(spark):
+    folder = os.path.join(data_root(), "sf0.001")
+    df = jobs.vendor_severity_breakdown(spark, folder)
+    assert _nodes_parsing_records(df) == []
+    assert "json_data" not in df._jdf.queryExecution().optimizedPlan().toString()

@@ -59,10 +59,31 @@ def silver_affected_products(bronze: DataFrame) -> DataFrame:
     )
 
 
-def core_and_affected_from_feed(feed: DataFrame, year: int = 2024) -> tuple[DataFrame, DataFrame]:
-    """Both silver tables straight from a raw feed, sharing one parse plan."""
+def core_and_affected_from_feed(
+    feed: DataFrame, year: int = 2024, materialize: bool = False
+) -> tuple[DataFrame, DataFrame]:
+    """Both silver tables straight from a raw feed.
+
+    With `materialize`, each document is parsed once into a narrow per-record
+    projection (core columns and the affected entries) that is checkpointed
+    to the shared checkpoint folder; both tables are then read from it.  Use
+    it when a plan reads both tables, as a join does: otherwise each side of
+    the plan scans and parses the raw documents on its own.
+    """
     bronze = bronze_from_parsed(parse_feed(feed), year, keep_doc=True)
-    return silver_core(bronze), silver_affected_products(bronze)
+    if not materialize:
+        return silver_core(bronze), silver_affected_products(bronze)
+    records = bronze.select(F.struct(*core_columns()).alias("core"), cna("affected").alias("affected"))
+    records = records.checkpoint(eager=True)
+    core = records.select("core.*")
+    entries = records.select(F.col("core.cve_id").alias("cve_id"), F.explode("affected").alias("entry"))
+    affected = entries.where(F.col("entry.vendor").isNotNull() | F.col("entry.product").isNotNull()).select(
+        "cve_id",
+        F.col("entry.vendor").alias("vendor"),
+        F.col("entry.product").alias("product"),
+        F.col("entry.versions").alias("versions"),
+    )
+    return core, affected
 
 
 def core_dedup_latest(feed: DataFrame, year: int = 2024) -> DataFrame:

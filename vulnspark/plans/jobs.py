@@ -47,8 +47,11 @@ def _bronze(spark: SparkSession, folder: str, keep_doc: bool = True) -> DataFram
     return bronze.bronze_from_parsed(bronze.parse_feed(read_feed(spark, folder)), YEAR, keep_doc=keep_doc)
 
 
-def _silver(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
-    return silver.core_and_affected_from_feed(read_feed(spark, folder), YEAR)
+def _silver(spark: SparkSession, folder: str, shared: bool = False) -> tuple[DataFrame, DataFrame]:
+    """core and affected from the raw export; `shared` parses once for plans that read both."""
+    if shared:
+        ensure_checkpoint_dir(spark)
+    return silver.core_and_affected_from_feed(read_feed(spark, folder), YEAR, materialize=shared)
 
 
 def _core(spark: SparkSession, folder: str) -> DataFrame:
@@ -225,11 +228,10 @@ def affected_preview(spark: SparkSession, folder: str) -> DataFrame:
 def gold_analysis(spark: SparkSession, folder: str) -> DataFrame:
     """The nine gold result sets, each as JSON rows tagged with its analysis name.
 
-    The silver tables are parsed once and checkpointed to the shared folder,
-    so the nine analyses read them instead of re-parsing the raw documents.
+    The documents are parsed once into a checkpointed projection that the
+    nine analyses read, instead of each re-parsing the raw documents.
     """
-    ensure_checkpoint_dir(spark)
-    core, affected = (df.checkpoint(eager=True) for df in _silver(spark, folder))
+    core, affected = _silver(spark, folder, shared=True)
     results = {
         "yearly_counts": analytics.yearly_counts(core),
         "publication_latency": analytics.publication_latency(core),
@@ -281,7 +283,7 @@ def seasonal_patterns(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def products_by_severity(spark: SparkSession, folder: str) -> DataFrame:
-    core, affected = _silver(spark, folder)
+    core, affected = _silver(spark, folder, shared=True)
     return analytics.products_by_severity(core, affected)
 
 
@@ -294,7 +296,7 @@ def top_products(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def top_critical_products(spark: SparkSession, folder: str) -> DataFrame:
-    core, affected = _silver(spark, folder)
+    core, affected = _silver(spark, folder, shared=True)
     return analytics.top_critical_products(core, affected)
 
 
@@ -339,23 +341,23 @@ def assigner_volume(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def vendor_severity_breakdown(spark: SparkSession, folder: str) -> DataFrame:
-    return vendors.vendor_severity_breakdown(*_silver(spark, folder))
+    return vendors.vendor_severity_breakdown(*_silver(spark, folder, shared=True))
 
 
 def vendor_monthly_counts(spark: SparkSession, folder: str) -> DataFrame:
-    return vendors.vendor_monthly_counts(*_silver(spark, folder))
+    return vendors.vendor_monthly_counts(*_silver(spark, folder, shared=True))
 
 
 def vendor_avg_score(spark: SparkSession, folder: str) -> DataFrame:
-    return vendors.vendor_avg_score(*_silver(spark, folder))
+    return vendors.vendor_avg_score(*_silver(spark, folder, shared=True))
 
 
 def vendor_first_last_seen(spark: SparkSession, folder: str) -> DataFrame:
-    return vendors.vendor_first_last_seen(*_silver(spark, folder))
+    return vendors.vendor_first_last_seen(*_silver(spark, folder, shared=True))
 
 
 def cve_vendor_fanout(spark: SparkSession, folder: str) -> DataFrame:
-    return vendors.cve_vendor_fanout(*_silver(spark, folder))
+    return vendors.cve_vendor_fanout(*_silver(spark, folder, shared=True))
 
 
 def duplicate_affected_entries(spark: SparkSession, folder: str) -> DataFrame:
