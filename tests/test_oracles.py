@@ -69,6 +69,9 @@ CASES = {
     "delta_dedup_stream": (jobs.delta_dedup_stream, versions.DELTA_DEDUP_SQL, False),
     "delta_hourly_volume": (jobs.delta_hourly_volume, versions.DELTA_HOURLY_VOLUME_SQL, False),
     "core_upsert_deltas": (jobs.core_upsert_deltas, versions.CORE_UPSERT_DELTAS_SQL, False),
+    "cvss_version_mix": (jobs.cvss_version_mix, silver.CVSS_VERSION_MIX_SQL, False),
+    "assigner_latency": (jobs.assigner_latency, profile.ASSIGNER_LATENCY_SQL, False),
+    "version_ranges_per_product": (jobs.version_ranges_per_product, silver.VERSION_RANGES_PER_PRODUCT_SQL, False),
     "top_vendors_current": (jobs.top_vendors_current, versions.TOP_VENDORS_CURRENT_SQL, True),
 }
 

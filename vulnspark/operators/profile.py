@@ -9,7 +9,8 @@ from vulnspark.functions.cvss import first_metric_score
 from vulnspark.functions.documents import cna, metadata
 from vulnspark.functions.numbers import format_count, half_up_ratio, one_decimal_ratio_text
 from vulnspark.operators.layers_sql import SILVER_TABLES_SQL, mean_sql
-from vulnspark.operators.silver import with_doc
+from vulnspark.operators.analytics import latency_population
+from vulnspark.operators.silver import core_columns, with_doc
 
 
 def core_profile(core: DataFrame) -> DataFrame:
@@ -170,3 +171,38 @@ ASSIGNER_VOLUME_SQL = SILVER_TABLES_SQL + """
 SELECT p.assigner_org_id, r.short_name, r.org_type, p.records, p.scored
 FROM per_org p LEFT JOIN cna_registry r ON r.org_id = p.assigner_org_id
 """
+
+
+def assigner_latency(bronze: DataFrame, registry: DataFrame) -> DataFrame:
+    """Days from reservation to publication per numbering authority.
+
+    Population as in publication_latency (both dates, published not before
+    reserved; UTC calendar days).  Aggregated per authority id before the
+    registry join, so the join sees one row per authority.
+    """
+    rows = with_doc(bronze).select(metadata("assignerOrgId").alias("assigner_org_id"), *core_columns())
+    days = latency_population(rows)
+    per_org = days.groupBy("assigner_org_id").agg(
+        F.count(F.lit(1)).alias("records"),
+        half_up_ratio(F.sum("days"), F.count("days")).alias("avg_days"),
+        F.max("days").cast("int").alias("max_days"),
+    )
+    names = registry.select("org_id", "short_name")
+    joined = per_org.join(names, per_org["assigner_org_id"] == names["org_id"], "left")
+    return joined.select("assigner_org_id", "short_name", "records", "avg_days", "max_days")
+
+
+ASSIGNER_LATENCY_SQL = SILVER_TABLES_SQL + f"""
+, pop AS (
+  SELECT json_extract_string(doc, '$.cveMetadata.assignerOrgId') AS assigner_org_id,
+         CAST(date_diff('day', CAST(date_reserved AS DATE), CAST(date_published AS DATE)) AS BIGINT) AS days
+  FROM core
+  WHERE date_published IS NOT NULL AND date_reserved IS NOT NULL AND date_published >= date_reserved
+), per_org AS (
+  SELECT assigner_org_id, count(*) AS records, {mean_sql('sum(days)', 'count(*)')} AS avg_days,
+         CAST(max(days) AS INTEGER) AS max_days
+  FROM pop GROUP BY assigner_org_id
+)
+SELECT p.assigner_org_id, r.short_name, p.records, p.avg_days, p.max_days
+FROM per_org p LEFT JOIN cna_registry r ON r.org_id = p.assigner_org_id
+"""

@@ -247,3 +247,81 @@ CORE_DEDUP_LATEST_SQL = SILVER_TABLES_SQL + """
 SELECT cve_id, state, date_published, date_reserved, date_updated, cvss_base_score, cvss_severity, description
 FROM ranked WHERE rn = 1
 """
+
+
+def cvss_version_mix(bronze: DataFrame) -> DataFrame:
+    """Records per CVSS version under both score policies: first element only, and best anywhere.
+
+    Shows how often first-element scoring settles for an older version (or
+    for none) when a preferred one is present later in the array.
+    """
+    metrics = cna("metrics")
+    first = F.get(metrics, 0)
+    first_version = (
+        F.when(first["cvssV3_1"]["baseScore"].isNotNull(), "3.1")
+        .when(first["cvssV3_0"]["baseScore"].isNotNull(), "3.0")
+        .when(first["cvssV2_0"]["baseScore"].isNotNull(), "2.0")
+    )
+    best_version, _, _ = best_metric_score(metrics)
+    both = with_doc(bronze).select(first_version.alias("first"), best_version.alias("best"))
+    per_policy = both.select(
+        F.inline(
+            F.array(
+                F.struct(F.lit("first").alias("metric_policy"), F.col("first").alias("cvss_version")),
+                F.struct(F.lit("best").alias("metric_policy"), F.col("best").alias("cvss_version")),
+            )
+        )
+    )
+    return per_policy.groupBy("metric_policy", "cvss_version").agg(F.count(F.lit(1)).alias("records"))
+
+
+CVSS_VERSION_MIX_SQL = SILVER_TABLES_SQL + """
+, versions AS (
+  SELECT CASE WHEN json_extract_string(doc, '$.containers.cna.metrics[0].cvssV3_1.baseScore') IS NOT NULL THEN '3.1'
+              WHEN json_extract_string(doc, '$.containers.cna.metrics[0].cvssV3_0.baseScore') IS NOT NULL THEN '3.0'
+              WHEN json_extract_string(doc, '$.containers.cna.metrics[0].cvssV2_0.baseScore') IS NOT NULL THEN '2.0'
+         END AS first_version,
+         json_extract(doc, '$.containers.cna.metrics[*]') AS ms
+  FROM bronze
+), best AS (
+  SELECT first_version,
+         CASE WHEN len(list_filter(ms, lambda m: json_extract_string(m, '$.cvssV3_1.baseScore') IS NOT NULL)) > 0 THEN '3.1'
+              WHEN len(list_filter(ms, lambda m: json_extract_string(m, '$.cvssV3_0.baseScore') IS NOT NULL)) > 0 THEN '3.0'
+              WHEN len(list_filter(ms, lambda m: json_extract_string(m, '$.cvssV2_0.baseScore') IS NOT NULL)) > 0 THEN '2.0'
+         END AS best_version
+  FROM versions
+)
+SELECT 'first' AS metric_policy, first_version AS cvss_version, count(*) AS records FROM best GROUP BY 2
+UNION ALL
+SELECT 'best', best_version, count(*) FROM best GROUP BY 2
+"""
+
+
+def version_ranges_per_product(affected: DataFrame) -> DataFrame:
+    """Per (vendor, product): affected records, listed version entries and distinct ranges.
+
+    A range is the (version, lessThan, lessThanOrEqual, versionType, status)
+    of one versions element; entries without a versions list add nothing.
+    """
+    ranges = affected.select("cve_id", "vendor", "product", F.explode("versions").alias("v"))
+    keyed = ranges.select(
+        "cve_id",
+        "vendor",
+        "product",
+        F.struct("v.version", "v.lessThan", "v.lessThanOrEqual", "v.versionType", "v.status").alias("range"),
+    )
+    return keyed.groupBy("vendor", "product").agg(
+        F.count_distinct("cve_id").alias("cves"),
+        F.count(F.lit(1)).alias("version_entries"),
+        F.count_distinct("range").alias("distinct_ranges"),
+    )
+
+VERSION_RANGES_PER_PRODUCT_SQL = SILVER_TABLES_SQL + """
+, ranges AS (
+  SELECT a.cve_id, a.vendor, a.product, v.version, v.lessThan, v.lessThanOrEqual, v.versionType, v.status
+  FROM affected a, unnest(a.versions) AS t(v)
+)
+SELECT vendor, product, count(DISTINCT cve_id) AS cves, count(*) AS version_entries,
+       count(DISTINCT (version, lessThan, lessThanOrEqual, versionType, status)) AS distinct_ranges
+FROM ranges GROUP BY vendor, product
+"""

@@ -424,3 +424,19 @@ def delta_hourly_volume(spark: SparkSession, folder: str) -> DataFrame:
     return delta_stream.delta_hourly_volume(
         spark, folder, f"{work}/tables", f"{work}/checkpoint", glob=f"{DELTAS}.parquet"
     )
+
+
+# Further reports.
+
+
+def cvss_version_mix(spark: SparkSession, folder: str) -> DataFrame:
+    return silver.cvss_version_mix(_bronze(spark, folder))
+
+
+def assigner_latency(spark: SparkSession, folder: str) -> DataFrame:
+    registry = spark.read.parquet(table_path(folder, REGISTRY))
+    return profile.assigner_latency(_bronze(spark, folder), registry)
+
+
+def version_ranges_per_product(spark: SparkSession, folder: str) -> DataFrame:
+    return silver.version_ranges_per_product(_affected(spark, folder))
