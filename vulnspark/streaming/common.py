@@ -82,12 +82,13 @@ def append_new(batch: DataFrame, target: str, keys: list[str], partition_by: lis
 def overwrite_partitions(df: DataFrame, target: str, partition_by: list[str], mode: str = "dynamic") -> None:
     """Replace the partitions of target that df holds rows for (all of them with mode="static").
 
-    Rows are first hash-partitioned on the partition columns, so each
-    partition directory is written by one task as one file instead of one
-    small file per task.
+    Rows are rebalanced on the partition columns first, so a partition
+    directory is written by few tasks as few files; adaptive execution splits
+    a partition that is much larger than the rest (a skewed bucket) over
+    several tasks instead of one.
     """
     (
-        df.repartition(*[F.col(c) for c in partition_by])
+        df.hint("rebalance", *partition_by)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", mode)
         .partitionBy(*partition_by)
