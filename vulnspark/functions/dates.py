@@ -19,6 +19,11 @@ MICROS_PER_DAY = 86_400_000_000
 # offset such as -05:00 or +0530.
 _HAS_ZONE = r"(?i)[T ][0-9:.]*(z|[+-][0-9]{2}(:?[0-9]{2})?)$"
 
+# ISO-8601 calendar date, optionally with a time (minutes, seconds and a
+# fraction optional) and a zone.  Strings of any other shape are unparseable,
+# even where Spark's cast would accept them (a bare year, single-digit months).
+_ISO_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([T ][0-9]{2}:[0-9]{2}(:[0-9]{2}([.][0-9]+)?)?)?([zZ]|[+-][0-9]{2}(:?[0-9]{2})?)?$"
+
 # Month abbreviations used in reports, January first.
 MONTH_LABELS = ["Jan", "Feb", "Mar", "Apr", "May", "Jun", "Jul", "Aug", "Sep", "Oct", "Nov", "Dec"]
 
@@ -33,7 +38,7 @@ def parse_timestamp(value: Column) -> Column:
     # Wall-clock time without a zone: count microseconds from the epoch as UTC.
     epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
     local = F.timestamp_micros(F.timestamp_diff("MICROSECOND", epoch, text.try_cast("timestamp_ntz")))
-    return F.when(text.rlike(_HAS_ZONE), zoned).otherwise(local)
+    return F.when(text.rlike(_ISO_SHAPE), F.when(text.rlike(_HAS_ZONE), zoned).otherwise(local))
 
 
 def utc_date(ts: Column) -> Column:
