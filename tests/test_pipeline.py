@@ -110,3 +110,15 @@ def test_feed_scan_requires_a_string_document_column(spark):
         feed_io.require_document_column(spark.createDataFrame([("x",)], "doc string"))
     kept = feed_io.require_document_column(spark.createDataFrame([("x", 1)], "json_data string, other int"))
     assert kept.columns == ["json_data"]
+
+
+def test_gate_checks_from_counts_agree_with_the_report(spark):
+    from vulnspark.operators.bronze import bronze_records
+
+    feed = edge_feed(spark, EDGE_DOCUMENTS + [EDGE_DOCUMENTS[0]])
+    report = sorted((r.check, r.observed, r.expected, r.passed) for r in quality.gate_report(bronze_records(feed), 5).collect())
+    from vulnspark.operators.bronze import ingest_audit
+
+    audit = ingest_audit(feed).first()
+    checks = quality.gate_checks(audit.year_count, audit.null_ids, audit.distinct_ids, 5)
+    assert sorted((c["check"], c["observed"], c["expected"], c["passed"]) for c in checks) == report

@@ -79,13 +79,25 @@ def check_unique(load: DataFrame, key: str = "cve_id") -> DataFrame:
     return counts.select(F.inline(F.array(_report(UNIQUE_ID, distinct, rows, distinct == rows))))
 
 
-def enforce(report: DataFrame) -> list[dict]:
-    """Raise GateError when any report row did not pass; return the rows otherwise."""
-    rows = [r.asDict() for r in report.collect()]
-    failed = [r for r in rows if not r["passed"]]
+def gate_checks(rows: int, null_ids: int, distinct_ids: int, minimum: int = DEFAULT_MINIMUM) -> list[dict]:
+    """The three report rows from counts already computed (for example by the ingest audit)."""
+    return [
+        {"check": MIN_ROWS, "observed": rows, "expected": minimum, "passed": rows >= minimum},
+        {"check": NOT_NULL_ID, "observed": null_ids, "expected": 0, "passed": null_ids == 0},
+        {"check": UNIQUE_ID, "observed": distinct_ids, "expected": rows, "passed": distinct_ids == rows},
+    ]
+
+
+def raise_on_failure(checks: list[dict]) -> list[dict]:
+    failed = [r for r in checks if not r["passed"]]
     if failed:
         raise GateError(failed)
-    return rows
+    return checks
+
+
+def enforce(report: DataFrame) -> list[dict]:
+    """Raise GateError when any report row did not pass; return the rows otherwise."""
+    return raise_on_failure([r.asDict() for r in report.collect()])
 
 
 def duplicate_keys(core: DataFrame, key: str = "cve_id") -> DataFrame:

@@ -3,8 +3,9 @@
 Order of work:
 
 1. Parse the raw feed and keep one publication year (bronze rows).
-2. Evaluate the load gate in a single aggregate.  When a check fails the job
-   raises before writing anything, so earlier tables stay as they were.
+2. Evaluate the load gate from the ingest audit, a single aggregate.  When a
+   check fails the job raises before writing anything, so earlier tables
+   stay as they were.
 3. Write bronze, replacing the earlier table.
 4. Read the stored bronze back, parse each document once (the parse is
    persisted so both silver tables share it), and write core and
@@ -27,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from vulnspark.operators.analytics import severity_counts, vendor_profile
 from vulnspark.operators.bronze import DEFAULT_YEAR, bronze_records, ingest_audit
 from vulnspark.operators.profile import core_profile, explode_fanout, layer_counts, silver_summary
-from vulnspark.operators.quality import DEFAULT_MINIMUM, enforce, gate_report
+from vulnspark.operators.quality import DEFAULT_MINIMUM, gate_checks, raise_on_failure
 from vulnspark.operators.silver import silver_affected_products, silver_core, with_doc
 from vulnspark.sources.feed import require_document_column
 from vulnspark.sources.tables import DEFAULT_FORMAT, path_scan, path_sink
@@ -64,14 +65,17 @@ def bronze_ingest(
 ) -> dict:
     """Gate and write bronze; returns the ingest audit counts.
 
-    Raises GateError, writing nothing, when a check fails.
+    The audit (rows read, rows kept, null and distinct ids among kept rows)
+    is one aggregate and already holds everything the gate checks, so the
+    feed is parsed once for the checks and once for the write.  Raises
+    GateError, writing nothing, when a check fails.
     """
     feed = require_document_column(feed)
-    bronze = bronze_records(feed, year)
-    enforce(gate_report(bronze, minimum))
-    path_sink(bronze, bronze_path, fmt, partitions)
     audit = ingest_audit(feed, year).first().asDict()
-    log.info("bronze written to %s: %s", bronze_path, audit)
+    log.info("ingest audit: %s", audit)
+    raise_on_failure(gate_checks(audit["year_count"], audit["null_ids"], audit["distinct_ids"], minimum))
+    path_sink(bronze_records(feed, year), bronze_path, fmt, partitions)
+    log.info("bronze written to %s", bronze_path)
     return audit
 
 
