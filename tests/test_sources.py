@@ -6,7 +6,16 @@ import json
 
 from tests.edge_feed import EDGE_DOCUMENTS
 from vulnspark.sources import feed as feed_io
-from vulnspark.sources.workspace import location_exists
+from vulnspark.sources.workspace import checkpoint_root
+
+
+def staging_folders(spark):
+    import os
+
+    root = checkpoint_root(spark).replace("file:", "") + "/vulnspark"
+    if not os.path.isdir(root):
+        return set()
+    return {name for name in os.listdir(root) if name.startswith(feed_io.STAGING_PURPOSE)}
 
 
 def test_stage_json_text_splits_on_line_breaks(spark, scratch):
@@ -25,18 +34,17 @@ def test_json_lines_scan_flags_partial_documents(spark, scratch):
     pretty = json.dumps(json.loads(EDGE_DOCUMENTS[0]), indent=2)
     documents = [EDGE_DOCUMENTS[1], pretty, "{cut", "   ", '{"dataType": "x"}']
     feed = spark.createDataFrame([(d,) for d in documents], "json_data string")
-    path = f"{scratch}/staged"
-    result = feed_io.stage_and_scan(feed, path)
-    rows = result.collect()
+    before = staging_folders(spark)
+    rows = feed_io.stage_and_scan(feed).collect()
     whole = [r for r in rows if not r.corrupt]
     assert sorted((r.cve_id or "") for r in whole) == ["", "CVE-2024-0002"]
     non_blank = [line for d in documents for line in d.split("\n") if line.strip()]
     assert len(rows) == len(non_blank)
     assert sum(r.corrupt for r in rows) == len(non_blank) - 2
-    assert not location_exists(spark, path)
+    assert staging_folders(spark) == before
 
 
 def test_json_lines_scan_survives_documents_without_ids(spark, scratch):
     feed = spark.createDataFrame([('{"a": 1}',), ("[1, 2]",)], "json_data string")
-    rows = feed_io.stage_and_scan(feed, f"{scratch}/staged").collect()
+    rows = feed_io.stage_and_scan(feed).collect()
     assert [(r.cve_id, r.corrupt) for r in rows] == [(None, False), (None, True)]

@@ -116,8 +116,7 @@ def stage_json_text(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def json_lines_scan(spark: SparkSession, folder: str) -> DataFrame:
-    ensure_checkpoint_dir(spark)
-    return feed_io.stage_and_scan(read_feed(spark, folder), fresh_location(spark, "staging"))
+    return feed_io.stage_and_scan(read_feed(spark, folder))
 
 
 def bronze_stream_ingest(spark: SparkSession, folder: str) -> DataFrame:

@@ -14,9 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from vulnspark.sources.workspace import remove_own_folder
+from vulnspark.sources.workspace import ensure_checkpoint_dir, fresh_location, remove_own_folder
 
 DOCUMENT_COLUMN = "json_data"
+STAGING_PURPOSE = "json-lines-staging"
 
 
 class FeedSchemaError(ValueError):
@@ -85,10 +86,16 @@ def _field_or_null(schema: T.StructType, path: list[str], prefix: str):
     return F.col(".".join([prefix] + path)).cast("string")
 
 
-def stage_and_scan(feed: DataFrame, path: str) -> DataFrame:
-    """Stage, read as JSON lines, keep the result, and remove the staging folder."""
+def stage_and_scan(feed: DataFrame) -> DataFrame:
+    """Stage the documents, read them as JSON lines, keep the result, remove the staging.
+
+    The staging folder is a new folder that this call creates under the
+    shared checkpoint folder and deletes once the result is checkpointed.
+    """
     spark = feed.sparkSession
-    stage_json_text(feed, path)
-    scanned = json_lines_scan(spark, path).checkpoint(eager=True)
-    remove_own_folder(spark, path)
+    ensure_checkpoint_dir(spark)
+    staging = fresh_location(spark, STAGING_PURPOSE)
+    stage_json_text(feed, staging)
+    scanned = json_lines_scan(spark, staging).checkpoint(eager=True)
+    remove_own_folder(spark, staging)
     return scanned
