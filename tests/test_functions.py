@@ -101,3 +101,25 @@ def test_labels_and_risk_order(spark):
     labels = spark.createDataFrame([(s,) for s in ["LOW", "high", "CRITICAL", "NONE", "MEDIUM", "HIGH"]], "s string")
     ordered = [r.s for r in labels.orderBy(risk_rank(F.col("s")), "s").collect()]
     assert ordered == ["NONE", "high", "CRITICAL", "HIGH", "MEDIUM", "LOW"]
+
+
+def test_half_up_ratio_matches_exact_fractions(spark):
+    from fractions import Fraction
+
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    pairs = st.lists(st.tuples(st.integers(0, 10**12), st.integers(1, 10**9)), min_size=1, max_size=200)
+
+    def exact(n, d, places=2, scale=100):
+        value = Fraction(scale * n, d) * 10**places
+        return float((value + Fraction(1, 2)).__floor__()) / 10**places
+
+    @settings(max_examples=5, deadline=None)
+    @given(pairs)
+    def check(rows):
+        df = spark.createDataFrame(rows, "n long, d long")
+        got = [r[0] for r in df.select(half_up_ratio(F.col("n"), F.col("d"), 2, scale=100)).collect()]
+        assert got == [exact(n, d) for n, d in rows]
+
+    check()
