@@ -50,8 +50,11 @@ def duck(folder: str) -> duckdb.DuckDBPyConnection:
     con.execute("SET TimeZone = 'UTC'")
     for table in ("cve_feed", "cve_deltas", "cna_registry"):
         path = os.path.join(folder, f"{table}.parquet")
-        if os.path.exists(path):
-            con.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{path}')")
+        if os.path.isdir(path):
+            path = os.path.join(path, "*.parquet")
+        elif not os.path.exists(path):
+            continue
+        con.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{path}')")
     return con
 
 

@@ -22,6 +22,7 @@ from vulnspark.sources import tables
 from vulnspark.sources.workspace import ensure_checkpoint_dir, fresh_location
 from vulnspark.streaming import bronze as bronze_stream
 from vulnspark.streaming import deltas as delta_stream
+from vulnspark.streaming.common import stream_source
 
 FEED = "cve_feed"
 DELTAS = "cve_deltas"
@@ -121,9 +122,8 @@ def json_lines_scan(spark: SparkSession, folder: str) -> DataFrame:
 
 def bronze_stream_ingest(spark: SparkSession, folder: str) -> DataFrame:
     work = fresh_location(spark, "bronze_stream")
-    return bronze_stream.bronze_stream_ingest(
-        spark, folder, f"{work}/bronze", f"{work}/checkpoint", YEAR, glob=f"{FEED}.parquet"
-    )
+    source, glob = stream_source(spark, table_path(folder, FEED))
+    return bronze_stream.bronze_stream_ingest(spark, source, f"{work}/bronze", f"{work}/checkpoint", YEAR, glob=glob)
 
 
 # Silver.
@@ -385,7 +385,8 @@ def _store_after_deltas(spark: SparkSession, folder: str) -> delta_stream.Versio
     work = fresh_location(spark, "versions")
     store = delta_stream.VersionStore(spark, f"{work}/store", YEAR)
     store.seed(read_feed(spark, folder))
-    delta_stream.apply_change_feed(spark, store, folder, f"{work}/checkpoint", glob=f"{DELTAS}.parquet")
+    source, glob = stream_source(spark, table_path(folder, DELTAS))
+    delta_stream.apply_change_feed(spark, store, source, f"{work}/checkpoint", glob=glob)
     return store
 
 
@@ -413,16 +414,14 @@ def delta_quarantine(spark: SparkSession, folder: str) -> DataFrame:
 
 def delta_dedup_stream(spark: SparkSession, folder: str) -> DataFrame:
     work = fresh_location(spark, "delta_dedup")
-    return delta_stream.delta_dedup_stream(
-        spark, folder, f"{work}/deliveries", f"{work}/checkpoint", glob=f"{DELTAS}.parquet"
-    )
+    source, glob = stream_source(spark, table_path(folder, DELTAS))
+    return delta_stream.delta_dedup_stream(spark, source, f"{work}/deliveries", f"{work}/checkpoint", glob=glob)
 
 
 def delta_hourly_volume(spark: SparkSession, folder: str) -> DataFrame:
     work = fresh_location(spark, "delta_hourly")
-    return delta_stream.delta_hourly_volume(
-        spark, folder, f"{work}/tables", f"{work}/checkpoint", glob=f"{DELTAS}.parquet"
-    )
+    source, glob = stream_source(spark, table_path(folder, DELTAS))
+    return delta_stream.delta_hourly_volume(spark, source, f"{work}/tables", f"{work}/checkpoint", glob=glob)
 
 
 # Further reports.

@@ -12,13 +12,23 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from vulnspark.operators.bronze import DEFAULT_YEAR, bronze_from_parsed, parse_feed
 from vulnspark.schema import BRONZE_COLUMNS
-from vulnspark.streaming.common import FEED_SCHEMA, append_new, file_stream, run_to_completion
+from vulnspark.streaming.common import FEED_SCHEMA, append_new, file_stream, read_or_empty, run_to_completion
 
 ORDER = "__order"
 
+BRONZE_SCHEMA = T.StructType(
+    [
+        T.StructField("cve_id", T.StringType()),
+        T.StructField("state", T.StringType()),
+        T.StructField("date_published", T.TimestampType()),
+        T.StructField("json_data", T.StringType()),
+    ]
+)
+
 
 def first_rows_per_id(bronze: DataFrame) -> DataFrame:
     """Per cve_id the row earliest in table order: a min aggregate, no global sort."""
@@ -51,4 +61,4 @@ def bronze_stream_ingest(
         append_new(first_rows_per_id(rows.where(F.col("cve_id").isNotNull())), target, ["cve_id"])
 
     run_to_completion(stream.writeStream.foreachBatch(each_batch), checkpoint)
-    return spark.read.parquet(target).select(*BRONZE_COLUMNS)
+    return read_or_empty(spark, target, BRONZE_SCHEMA).select(*BRONZE_COLUMNS)

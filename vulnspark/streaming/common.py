@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from vulnspark.sources.workspace import location_exists
+from vulnspark.sources.workspace import hadoop_path, location_exists
 
 MICROS_PER_HOUR = 3_600_000_000
 MICROS_PER_DAY = 86_400_000_000
@@ -52,6 +52,21 @@ def file_stream(
     return reader.load(folder)
 
 
+def stream_source(spark: SparkSession, table_path: str) -> tuple[str, str | None]:
+    """(folder, glob) to stream a table that is either one parquet file or a folder of them."""
+    fs, path = hadoop_path(spark, table_path)
+    if fs.exists(path) and fs.getFileStatus(path).isDirectory():
+        return table_path, None
+    return table_path.rsplit("/", 1)[0], table_path.rsplit("/", 1)[1]
+
+
+def read_or_empty(spark: SparkSession, target: str, schema: T.StructType) -> DataFrame:
+    """The parquet table at target, or an empty one when no batch has written it yet."""
+    if location_exists(spark, target):
+        return spark.read.parquet(target)
+    return spark.createDataFrame([], schema)
+
+
 def truncate_micros(ts: Column, unit_micros: int) -> Column:
     """Start of the UTC hour/day holding ts, independent of the session zone."""
     micros = F.unix_micros(ts)

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from vulnspark.functions.documents import metadata, parse_documents
 from vulnspark.operators.versions import (
@@ -28,6 +29,7 @@ from vulnspark.streaming.common import (
     append_new,
     file_stream,
     overwrite_partitions,
+    read_or_empty,
     run_to_completion,
     truncate_micros,
     utc_day,
@@ -77,8 +79,27 @@ def delta_dedup_stream(
     return read_deduplicated(spark, target)
 
 
+DEDUPLICATED_SCHEMA = T.StructType(
+    [
+        T.StructField("delta_id", T.LongType()),
+        T.StructField("fetched_at", T.TimestampType()),
+        T.StructField("change_type", T.StringType()),
+        T.StructField("cve_id", T.StringType()),
+        T.StructField("json_data", T.StringType()),
+    ]
+)
+
+HOURLY_SCHEMA = T.StructType(
+    [
+        T.StructField("window_start", T.TimestampType()),
+        T.StructField("deltas", T.LongType()),
+        T.StructField("records", T.LongType()),
+    ]
+)
+
+
 def read_deduplicated(spark: SparkSession, target: str) -> DataFrame:
-    return spark.read.parquet(target).select("delta_id", "fetched_at", "change_type", "cve_id", "json_data")
+    return read_or_empty(spark, target, DEDUPLICATED_SCHEMA).select(*DEDUPLICATED_SCHEMA.fieldNames())
 
 
 def hourly_volume(deliveries: DataFrame) -> DataFrame:
@@ -114,7 +135,7 @@ def delta_hourly_volume(
         overwrite_partitions(counts, hourly_path, ["day"])
 
     run_to_completion(stream.writeStream.foreachBatch(each_batch), checkpoint)
-    return spark.read.parquet(hourly_path).select("window_start", "deltas", "records")
+    return read_or_empty(spark, hourly_path, HOURLY_SCHEMA).select(*HOURLY_SCHEMA.fieldNames())
 
 
 class VersionStore:
