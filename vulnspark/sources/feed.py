@@ -48,7 +48,9 @@ def stage_json_text(feed: DataFrame, path: str) -> DataFrame:
     return feed.sparkSession.read.text(path).withColumnRenamed("value", "line")
 
 
-def json_lines_scan(spark: SparkSession, path: str, sampling_ratio: float = 1.0) -> DataFrame:
+def json_lines_scan(
+    spark: SparkSession, path: str, sampling_ratio: float = 1.0, schema: T.StructType | None = None
+) -> DataFrame:
     """Staged lines parsed as JSON with an inferred schema.
 
     One row per non-blank line: cve_id (cveMetadata.cveId as given) and
@@ -57,8 +59,9 @@ def json_lines_scan(spark: SparkSession, path: str, sampling_ratio: float = 1.0)
     each line is then parsed on its own against it, so a line holding an
     array or a fragment of a multi-line document is one corrupt row.  Fields
     absent from every document read as null instead of failing the read.
+    With `schema` the inference pass is skipped.
     """
-    inferred = spark.read.option("samplingRatio", sampling_ratio).json(path).schema
+    inferred = schema or spark.read.option("samplingRatio", sampling_ratio).json(path).schema
     fields = [f for f in inferred.fields if f.name != "_corrupt_record"]
     schema = T.StructType(fields + [T.StructField("_corrupt_record", T.StringType())])
     lines = spark.read.text(path).where(F.trim(F.col("value")) != "")

@@ -19,11 +19,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from vulnspark.functions.dates import utc_date
 from vulnspark.sources.workspace import hadoop_path, location_exists
 
-MICROS_PER_HOUR = 3_600_000_000
-MICROS_PER_DAY = 86_400_000_000
-
 FEED_SCHEMA = T.StructType([T.StructField("json_data", T.StringType())])
 DELTA_SCHEMA = T.StructType(
     [
@@ -67,14 +65,8 @@ def read_or_empty(spark: SparkSession, target: str, schema: T.StructType) -> Dat
     return spark.createDataFrame([], schema)
 
 
-def truncate_micros(ts: Column, unit_micros: int) -> Column:
-    """Start of the UTC hour/day holding ts, independent of the session zone."""
-    micros = F.unix_micros(ts)
-    return F.timestamp_micros(micros - F.pmod(micros, F.lit(unit_micros)))
-
-
 def utc_day(ts: Column) -> Column:
-    return F.to_date(truncate_micros(ts, MICROS_PER_DAY).cast("string").substr(1, 10))
+    return utc_date(ts)
 
 
 def append_new(batch: DataFrame, target: str, keys: list[str], partition_by: list[str] | None = None) -> None:

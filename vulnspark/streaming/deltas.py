@@ -25,13 +25,11 @@ from vulnspark.operators.versions import (
 from vulnspark.sources.workspace import location_exists
 from vulnspark.streaming.common import (
     DELTA_SCHEMA,
-    MICROS_PER_HOUR,
     append_new,
     file_stream,
     overwrite_partitions,
     read_or_empty,
     run_to_completion,
-    truncate_micros,
     utc_day,
 )
 
@@ -103,11 +101,11 @@ def read_deduplicated(spark: SparkSession, target: str) -> DataFrame:
 
 
 def hourly_volume(deliveries: DataFrame) -> DataFrame:
-    """Per UTC hour: distinct deliveries and distinct record ids."""
-    hour = truncate_micros(F.col("fetched_at"), MICROS_PER_HOUR)
-    return deliveries.groupBy(hour.alias("window_start")).agg(
+    """Per one-hour tumbling window (aligned to UTC hours): distinct deliveries and record ids."""
+    counts = deliveries.groupBy(F.window("fetched_at", "1 hour").alias("w")).agg(
         F.count_distinct("delta_id").alias("deltas"), F.count_distinct("cve_id").alias("records")
     )
+    return counts.select(F.col("w.start").alias("window_start"), "deltas", "records")
 
 
 def delta_hourly_volume(
