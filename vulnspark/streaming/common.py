@@ -16,7 +16,6 @@ lives in the target table itself, so it never grows a separate state store.
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from vulnspark.functions.dates import utc_date
