@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 import pytest
 
 from tests.conftest import data_root, duck, duck_rows, sort_key, spark_rows
@@ -142,3 +143,27 @@ def test_bronze_stream_keeps_first_row_per_id(spark, scratch):
             expected.append((bronze_docs[doc], doc))
     got = sorted((r.cve_id, r.json_data) for r in result.collect())
     assert got == sorted(expected)
+
+
+def test_record_leaving_the_year_disappears_from_both_tables(spark, scratch):
+    import datetime as dt
+
+    # Made-up documents: one record alone in its id-year partition, later
+    # re-published outside 2024, and one record that stays.
+    leaving = '{"cveMetadata":{"cveId":"CVE-2031-0001","datePublished":"2024-05-01T00:00:00Z","dateUpdated":"2024-05-01T00:00:00Z"},"containers":{"cna":{"affected":[{"vendor":"acme","product":"a"}]}}}'
+    staying = '{"cveMetadata":{"cveId":"CVE-2024-0002","datePublished":"2024-06-01T00:00:00Z"},"containers":{"cna":{"affected":[{"vendor":"globex"}]}}}'
+    moved = leaving.replace('"datePublished":"2024-05-01T00:00:00Z","dateUpdated":"2024-05-01T00:00:00Z"', '"datePublished":"2025-01-02T00:00:00Z","dateUpdated":"2025-01-02T00:00:00Z"')
+    store = delta_stream.VersionStore(spark, f"{scratch}/store", buckets=4)
+    store.seed(spark.createDataFrame([(leaving,), (staying,)], "json_data string"))
+    assert sorted(r.cve_id for r in store.core().collect()) == ["CVE-2024-0002", "CVE-2031-0001"]
+    deltas = spark.createDataFrame(
+        [(1, dt.datetime(2025, 1, 3), "updated", moved)], "delta_id long, fetched_at timestamp, change_type string, json_data string"
+    )
+    store.apply(deltas)
+    assert [r.cve_id for r in store.core().collect()] == ["CVE-2024-0002"]
+    assert [(r.cve_id, r.vendor) for r in store.affected().collect()] == [("CVE-2024-0002", "globex")]
+    # An older version arriving late changes nothing.
+    store.apply(deltas.withColumn("delta_id", deltas.delta_id + 1).withColumn("json_data", deltas.json_data.substr(1, 0)))
+    stale = deltas.withColumn("delta_id", deltas.delta_id + 2).withColumn("json_data", F.lit(leaving))
+    store.apply(stale)
+    assert [r.cve_id for r in store.core().collect()] == ["CVE-2024-0002"]

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vulnspark.functions.dates import in_utc_year, parse_timestamp
-from vulnspark.functions.documents import DOC, MALFORMED, metadata, parse_documents
+from vulnspark.functions.documents import DOC, MALFORMED, cna, metadata, parse_documents
 from vulnspark.operators.analytics import top_vendors
 from vulnspark.operators.layers_sql import layers_sql
 from vulnspark.operators.silver import core_columns, silver_affected_products
@@ -31,39 +31,67 @@ VERSION_COLUMNS = ["cve_id", "updated", "from_delta", "fetched_at", "delta_id",
 RANK = "__rank"
 
 
-def _versions(parsed: DataFrame, from_delta: bool) -> DataFrame:
+# Derived columns a stored version may carry: its silver_core row and the
+# affected entries that name a vendor or a product.
+PAYLOAD_COLUMNS = ["row", "entries"]
+
+
+def _versions(parsed: DataFrame, from_delta: bool, payload: bool = False) -> DataFrame:
     usable = parsed.where(~F.col(MALFORMED) & metadata("cveId").isNotNull())
-    return usable.select(
+    columns = [
         metadata("cveId").alias("cve_id"),
         parse_timestamp(metadata("dateUpdated")).alias("updated"),
         F.lit(1 if from_delta else 0).alias("from_delta"),
         F.col("fetched_at") if from_delta else F.lit(None).cast("timestamp").alias("fetched_at"),
         F.col("delta_id") if from_delta else F.lit(None).cast("long").alias("delta_id"),
         F.col("json_data"),
-    )
+    ]
+    if payload:
+        dated = usable.withColumn("date_published", parse_timestamp(metadata("datePublished")))
+        entries = F.filter(cna("affected"), lambda e: e["vendor"].isNotNull() | e["product"].isNotNull())
+        return dated.select(*columns, F.struct(*core_columns()).alias("row"), entries.alias("entries"))
+    return usable.select(*columns)
 
 
-def export_versions(feed: DataFrame) -> DataFrame:
-    return _versions(parse_documents(feed.select("json_data")), from_delta=False)
+def export_versions(feed: DataFrame, payload: bool = False) -> DataFrame:
+    return _versions(parse_documents(feed.select("json_data")), from_delta=False, payload=payload)
 
 
-def delta_versions(deltas: DataFrame) -> DataFrame:
+def delta_versions(deltas: DataFrame, payload: bool = False) -> DataFrame:
     """Versions carried by change-feed rows; re-deliveries are left in (they are harmless)."""
-    return _versions(parse_documents(deltas.select("delta_id", "fetched_at", "json_data")), from_delta=True)
+    parsed = parse_documents(deltas.select("delta_id", "fetched_at", "json_data"))
+    return _versions(parsed, from_delta=True, payload=payload)
 
 
 def current_versions(versions: DataFrame) -> DataFrame:
-    """One row per cve_id: its greatest version (VERSION_COLUMNS)."""
-    ranked = versions.select(
-        "cve_id", F.struct(*[F.col(c) for c in VERSION_COLUMNS[1:]]).alias(RANK)
-    )
+    """One row per cve_id: its greatest version.
+
+    Columns after the ordering key (json_data, then any payload) only decide
+    between identical documents, whose payloads are identical too.
+    """
+    carried = [c for c in versions.columns if c != "cve_id"]
+    ranked = versions.select("cve_id", F.struct(*[F.col(c) for c in carried]).alias(RANK))
     best = ranked.groupBy("cve_id").agg(F.max(RANK).alias(RANK))
-    return best.select("cve_id", *[F.col(f"{RANK}.{c}").alias(c) for c in VERSION_COLUMNS[1:]])
+    return best.select("cve_id", *[F.col(f"{RANK}.{c}").alias(c) for c in carried])
+
+
+def core_from_payload(versions: DataFrame, year: int = 2024) -> DataFrame:
+    """silver_core rows of stored versions that carry their payload, published in `year`."""
+    return versions.where(in_utc_year(F.col("row.date_published"), year)).select("row.*")
+
+
+def affected_from_payload(versions: DataFrame, year: int = 2024) -> DataFrame:
+    """silver_affected_products rows of stored versions that carry their payload."""
+    kept = versions.where(in_utc_year(F.col("row.date_published"), year))
+    entries = kept.select(F.col("row.cve_id").alias("cve_id"), F.explode("entries").alias("e"))
+    return entries.select(
+        "cve_id", F.col("e.vendor").alias("vendor"), F.col("e.product").alias("product"), F.col("e.versions").alias("versions")
+    )
 
 
 def apply_versions(state: DataFrame, incoming: DataFrame) -> DataFrame:
-    """The upsert: current versions of the stored state plus incoming versions."""
-    return current_versions(state.select(*VERSION_COLUMNS).unionByName(incoming.select(*VERSION_COLUMNS)))
+    """The upsert: current versions of the stored state plus incoming versions (same columns)."""
+    return current_versions(state.unionByName(incoming.select(*state.columns)))
 
 
 def _current_bronze(state: DataFrame, year: int) -> DataFrame:

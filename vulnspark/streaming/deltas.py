@@ -15,9 +15,9 @@ from pyspark.sql import types as T
 from vulnspark.functions.documents import metadata, parse_documents
 from vulnspark.operators.versions import (
     VERSION_COLUMNS,
-    affected_from_versions,
+    affected_from_payload,
     apply_versions,
-    core_from_versions,
+    core_from_payload,
     current_versions,
     delta_versions,
     export_versions,
@@ -33,12 +33,17 @@ from vulnspark.streaming.common import (
     utc_day,
 )
 
-# Buckets of the upsert state: a hash of cve_id, so one batch rewrites only
-# the buckets it touches.  Each bucket is one file written by one task; size
-# the count so a bucket holds about a gigabyte (the default suits tables of
-# tens of gigabytes).
+# Buckets of the upsert state within each id year: a hash of cve_id, so one
+# batch rewrites only the (year, bucket) partitions it touches.  Size the
+# count so a partition holds about a gigabyte (the default suits tables of
+# tens of gigabytes per id year).
 STATE_BUCKETS = 64
 
+# Partition columns of the version store and its two silver tables.  Record
+# ids carry the year they were reserved in (CVE-2024-1234); changes cluster
+# on recent records, so most batches leave older years' files untouched.
+PARTITIONS = ["id_year", "bucket"]
+
 
 def _delivery_rows(deltas: DataFrame) -> DataFrame:
     parsed = parse_documents(deltas.select("delta_id", "fetched_at", "change_type", "json_data"))
@@ -137,13 +142,16 @@ def delta_hourly_volume(
 
 
 class VersionStore:
-    """Current version of every record, kept as a bucketed parquet table.
-
-    Layout under `root`: `versions` (VERSION_COLUMNS + bucket), and the two
-    silver tables derived from it, `core` and `affected_products`, bucketed
-    the same way.  Applying versions rewrites only the buckets they touch;
+    """Current version of every record, kept as one partitioned parquet table.
+
+    Each stored row is a record's current version (VERSION_COLUMNS) with its
+    derived silver row and affected entries (PAYLOAD_COLUMNS), partitioned by
+    the id's year and a hash bucket.  The core and affected_products tables
+    are projections of it, so they can never disagree with the versions.
+    Applying a batch parses only the incoming documents and rewrites only the
+    partitions they touch, each of which keeps at least the incoming record;
     because the choice of current version is a max, applying the same
-    versions twice, or in another order, gives the same tables.
+    versions twice, or in another order, gives the same table.
     """
 
     def __init__(self, spark: SparkSession, root: str, year: int = 2024, buckets: int = STATE_BUCKETS):
@@ -153,61 +161,42 @@ class VersionStore:
         self.buckets = buckets
 
     @property
-    def versions_path(self) -> str:
-        return f"{self.root}/versions"
+    def path(self) -> str:
+        return f"{self.root}/records"
 
-    @property
-    def core_path(self) -> str:
-        return f"{self.root}/core"
-
-    @property
-    def affected_path(self) -> str:
-        return f"{self.root}/affected_products"
-
-    def _bucket(self, df: DataFrame) -> DataFrame:
-        return df.withColumn("bucket", F.pmod(F.xxhash64("cve_id"), F.lit(self.buckets)).cast("int"))
-
-    def _write(self, current: DataFrame, touched: DataFrame) -> None:
-        """Replace the `touched` buckets of all three tables from `current`.
-
-        `current` may read the versions table itself; it is consumed once, by
-        the write that replaces those files.
-        """
-        overwrite_partitions(self._bucket(current.select(*VERSION_COLUMNS)), self.versions_path, ["bucket"])
-        stored = self.spark.read.parquet(self.versions_path).join(touched, "bucket", "left_semi")
-        overwrite_partitions(self._bucket(core_from_versions(stored, self.year)), self.core_path, ["bucket"])
-        overwrite_partitions(self._bucket(affected_from_versions(stored, self.year)), self.affected_path, ["bucket"])
+    def _partition(self, df: DataFrame) -> DataFrame:
+        year = F.regexp_extract(F.col("cve_id"), r"^[A-Za-z]+-([0-9]{4})-", 1)
+        return df.withColumn("id_year", F.when(year != "", year).otherwise(F.lit("other"))).withColumn(
+            "bucket", F.pmod(F.xxhash64("cve_id"), F.lit(self.buckets)).cast("int")
+        )
 
     def seed(self, feed: DataFrame) -> None:
         """Start the store from an export (replaces any earlier store)."""
-        current = self._bucket(current_versions(export_versions(feed)).select(*VERSION_COLUMNS))
-        overwrite_partitions(current, self.versions_path, ["bucket"], mode="static")
-        stored = self.spark.read.parquet(self.versions_path)
-        for path, table in (
-            (self.core_path, core_from_versions(stored, self.year)),
-            (self.affected_path, affected_from_versions(stored, self.year)),
-        ):
-            overwrite_partitions(self._bucket(table), path, ["bucket"], mode="static")
+        current = current_versions(export_versions(feed, payload=True))
+        overwrite_partitions(self._partition(current), self.path, PARTITIONS, mode="static")
 
     def apply(self, deltas: DataFrame) -> None:
         """Upsert the versions carried by a batch of change-feed rows."""
-        incoming = self._bucket(delta_versions(deltas))
-        touched = incoming.select("bucket").distinct()
-        if location_exists(self.spark, self.versions_path):
-            stored = self.spark.read.parquet(self.versions_path).join(touched, "bucket", "left_semi")
-            merged = apply_versions(stored, incoming)
+        incoming = self._partition(delta_versions(deltas, payload=True))
+        touched = incoming.select(*PARTITIONS).distinct()
+        if location_exists(self.spark, self.path):
+            stored = self.spark.read.parquet(self.path).join(touched, PARTITIONS, "left_semi")
+            merged = apply_versions(stored.drop(*PARTITIONS), incoming.drop(*PARTITIONS))
         else:
-            merged = current_versions(incoming)
-        self._write(merged, touched)
+            merged = current_versions(incoming.drop(*PARTITIONS))
+        overwrite_partitions(self._partition(merged), self.path, PARTITIONS)
+
+    def records(self) -> DataFrame:
+        return self.spark.read.parquet(self.path).drop(*PARTITIONS)
 
     def versions(self) -> DataFrame:
-        return self.spark.read.parquet(self.versions_path).select(*VERSION_COLUMNS)
+        return self.records().select(*VERSION_COLUMNS)
 
     def core(self) -> DataFrame:
-        return self.spark.read.parquet(self.core_path).drop("bucket")
+        return core_from_payload(self.records(), self.year)
 
     def affected(self) -> DataFrame:
-        return self.spark.read.parquet(self.affected_path).drop("bucket")
+        return affected_from_payload(self.records(), self.year)
 
 
 def apply_change_feed(
