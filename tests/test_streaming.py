@@ -167,3 +167,10 @@ def test_record_leaving_the_year_disappears_from_both_tables(spark, scratch):
     stale = deltas.withColumn("delta_id", deltas.delta_id + 2).withColumn("json_data", F.lit(leaving))
     store.apply(stale)
     assert [r.cve_id for r in store.core().collect()] == ["CVE-2024-0002"]
+
+
+def test_bucket_count_follows_export_size():
+    assert delta_stream.buckets_for(0) == 1
+    assert delta_stream.buckets_for(6 * 1024 * 1024) == 1
+    assert delta_stream.buckets_for(10 * 1024**3) == 40
+    assert delta_stream.buckets_for(100 * 1024**4) == delta_stream.MAX_BUCKETS

@@ -19,7 +19,7 @@ from vulnspark.operators import analytics, approx, bronze, profile, quality, sil
 from vulnspark.plans import pipeline
 from vulnspark.sources import feed as feed_io
 from vulnspark.sources import tables
-from vulnspark.sources.workspace import ensure_checkpoint_dir, fresh_location
+from vulnspark.sources.workspace import ensure_checkpoint_dir, fresh_location, stored_bytes
 from vulnspark.streaming import bronze as bronze_stream
 from vulnspark.streaming import deltas as delta_stream
 from vulnspark.streaming.common import stream_source
@@ -383,7 +383,8 @@ def latency_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 
 def _store_after_deltas(spark: SparkSession, folder: str) -> delta_stream.VersionStore:
     work = fresh_location(spark, "versions")
-    store = delta_stream.VersionStore(spark, f"{work}/store", YEAR)
+    buckets = delta_stream.buckets_for(stored_bytes(spark, table_path(folder, FEED)))
+    store = delta_stream.VersionStore(spark, f"{work}/store", YEAR, buckets)
     store.seed(read_feed(spark, folder))
     source, glob = stream_source(spark, table_path(folder, DELTAS))
     delta_stream.apply_change_feed(spark, store, source, f"{work}/checkpoint", glob=glob)

@@ -34,10 +34,16 @@ from vulnspark.streaming.common import (
 )
 
 # Buckets of the upsert state within each id year: a hash of cve_id, so one
-# batch rewrites only the (year, bucket) partitions it touches.  Size the
-# count so a partition holds about a gigabyte (the default suits tables of
-# tens of gigabytes per id year).
+# batch rewrites only the (year, bucket) partitions it touches.  A store keeps
+# its bucket count for life; `buckets_for` sizes it from the export.
 STATE_BUCKETS = 64
+BYTES_PER_BUCKET = 256 * 1024 * 1024
+MAX_BUCKETS = 1024
+
+
+def buckets_for(export_bytes: int) -> int:
+    """Bucket count giving about BYTES_PER_BUCKET of export per bucket (1 to MAX_BUCKETS)."""
+    return max(1, min(MAX_BUCKETS, -(-export_bytes // BYTES_PER_BUCKET)))
 
 # Partition columns of the version store and its two silver tables.  Record
 # ids carry the year they were reserved in (CVE-2024-1234); changes cluster
