@@ -60,3 +60,30 @@ def test_latency_quantiles_rank_within_one_percent(layers):
         assert value in days
         ranks = [i for i, v in enumerate(days, start=1) if v == value]
         assert min(abs(r - exact_rank) for r in ranks) <= 0.01 * n
+
+
+def test_assigner_latency_quantiles_rank_within_one_percent(spark):
+    from vulnspark.plans import jobs
+
+    folder = os.path.join(data_root(), "sf0.01")
+    got = {r.assigner_org_id: r for r in jobs.assigner_latency_quantiles(spark, folder).collect()}
+    rows = jobs.assigner_latency(spark, folder).collect()
+    bronze_rows = jobs._bronze(spark, folder)
+    from vulnspark.functions.documents import metadata
+    from vulnspark.operators.silver import core_columns
+
+    population = analytics.latency_population(
+        bronze_rows.select(metadata("assignerOrgId").alias("org"), *core_columns())
+    ).select("org", "days").collect()
+    by_org = {}
+    for r in population:
+        by_org.setdefault(r.org, []).append(r.days)
+    assert set(got) == set(by_org) == {r.assigner_org_id for r in rows}
+    for org, days in by_org.items():
+        days.sort()
+        n = len(days)
+        assert got[org].records == n
+        for q, value in ((0.5, got[org].p50), (0.9, got[org].p90)):
+            exact_rank = math.ceil(q * n)
+            ranks = [i for i, v in enumerate(days, start=1) if v == value]
+            assert ranks and min(abs(r - exact_rank) for r in ranks) <= max(1, 0.01 * n)

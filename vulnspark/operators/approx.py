@@ -14,7 +14,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vulnspark.functions.documents import metadata
 from vulnspark.operators.analytics import latency_population
+from vulnspark.operators.silver import core_columns, with_doc
 
 # log2 of the number of sketch buckets: relative standard error about
 # 1.04 / sqrt(2 ** 14) = 0.8 %, so a 5 % bound sits six standard errors out.
@@ -51,3 +53,25 @@ def latency_quantiles(core: DataFrame) -> DataFrame:
         F.get(F.col("q"), 2).cast("int").alias("p99"),
         "records",
     )
+
+
+def assigner_latency_quantiles(bronze: DataFrame, registry: DataFrame) -> DataFrame:
+    """Approximate median and 90th percentile of publication latency per numbering authority.
+
+    One Greenwald-Khanna summary per authority, built per task and merged
+    after the shuffle, so a hot authority is summarised in parallel.
+    """
+    rows = with_doc(bronze).select(metadata("assignerOrgId").alias("assigner_org_id"), *core_columns())
+    q = F.percentile_approx(F.col("days"), [0.5, 0.9], QUANTILE_ACCURACY)
+    per_org = latency_population(rows).groupBy("assigner_org_id").agg(
+        F.count(F.lit(1)).alias("records"), q.alias("q")
+    )
+    names = registry.select("org_id", "short_name")
+    joined = per_org.join(names, per_org["assigner_org_id"] == names["org_id"], "left")
+    return joined.select(
+        "assigner_org_id",
+        "short_name",
+        "records",
+        F.get(F.col("q"), 0).cast("int").alias("p50"),
+        F.get(F.col("q"), 1).cast("int").alias("p90"),
+    )

@@ -124,3 +124,31 @@ DUPLICATE_AFFECTED_ENTRIES_SQL = SILVER_TABLES_SQL + """
 SELECT cve_id, vendor, product, count(*) AS rows FROM affected
 GROUP BY cve_id, vendor, product HAVING count(*) > 1
 """
+
+
+def vendor_name_variants(affected: DataFrame) -> DataFrame:
+    """Vendor strings that differ only by case or surrounding spaces.
+
+    Counts are per exact vendor string first (two-phase, skew-safe), so the
+    grouping on the folded name only sees one row per distinct string.  One
+    row per exact string whose folded name (lower case, spaces trimmed) has
+    more than one spelling: vendor_key, vendor, rows, cves.
+    """
+    per_vendor = (
+        affected.where(F.col("vendor").isNotNull())
+        .groupBy("vendor")
+        .agg(F.count(F.lit(1)).alias("rows"), F.count_distinct("cve_id").alias("cves"))
+        .withColumn("vendor_key", F.lower(F.trim(F.col("vendor"))))
+    )
+    spellings = per_vendor.groupBy("vendor_key").agg(F.count(F.lit(1)).alias("spellings")).where(F.col("spellings") > 1)
+    return per_vendor.join(spellings, "vendor_key", "left_semi").select("vendor_key", "vendor", "rows", "cves")
+
+
+VENDOR_NAME_VARIANTS_SQL = SILVER_TABLES_SQL + """
+, per_vendor AS (
+  SELECT vendor, lower(trim(vendor)) AS vendor_key, count(*) AS rows, count(DISTINCT cve_id) AS cves
+  FROM affected WHERE vendor IS NOT NULL GROUP BY vendor
+)
+SELECT vendor_key, vendor, rows, cves FROM per_vendor
+WHERE vendor_key IN (SELECT vendor_key FROM per_vendor GROUP BY vendor_key HAVING count(*) > 1)
+"""

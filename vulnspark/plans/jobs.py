@@ -439,3 +439,12 @@ def assigner_latency(spark: SparkSession, folder: str) -> DataFrame:
 
 def version_ranges_per_product(spark: SparkSession, folder: str) -> DataFrame:
     return silver.version_ranges_per_product(_affected(spark, folder))
+
+
+def vendor_name_variants(spark: SparkSession, folder: str) -> DataFrame:
+    return vendors.vendor_name_variants(_affected(spark, folder))
+
+
+def assigner_latency_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    registry = spark.read.parquet(table_path(folder, REGISTRY))
+    return approx.assigner_latency_quantiles(_bronze(spark, folder), registry)
