@@ -122,3 +122,12 @@ def test_gate_checks_from_counts_agree_with_the_report(spark):
     audit = ingest_audit(feed).first()
     checks = quality.gate_checks(audit.year_count, audit.null_ids, audit.distinct_ids, 5)
     assert sorted((c["check"], c["observed"], c["expected"], c["passed"]) for c in checks) == report
+
+
+def test_pipeline_reports_audit_and_profiles(spark, scratch):
+    lines = []
+    pipeline.run_pipeline(spark, edge_feed(spark), scratch, minimum=1, report=lines.append)
+    text = "\n".join(lines)
+    for title in ("ingest audit", "core profile", "severity counts", "vendor profile", "explode fanout"):
+        assert title in text
+    assert "raw_count': 11" in text and "total_records=7" in text

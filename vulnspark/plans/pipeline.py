@@ -20,6 +20,7 @@ bronze files, not from the raw JSON.
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -62,6 +63,7 @@ def bronze_ingest(
     minimum: int = DEFAULT_MINIMUM,
     fmt: str = DEFAULT_FORMAT,
     partitions: int | None = None,
+    report: Callable[[str], None] = print,
 ) -> dict:
     """Gate and write bronze; returns the ingest audit counts.
 
@@ -72,16 +74,19 @@ def bronze_ingest(
     """
     feed = require_document_column(feed)
     audit = ingest_audit(feed, year).first().asDict()
-    log.info("ingest audit: %s", audit)
+    report(f"ingest audit: {audit}")
     raise_on_failure(gate_checks(audit["year_count"], audit["null_ids"], audit["distinct_ids"], minimum))
     path_sink(bronze_records(feed, year), bronze_path, fmt, partitions)
     log.info("bronze written to %s", bronze_path)
     return audit
 
 
-def _log_profile(title: str, df: DataFrame) -> None:
+def _report_profile(report: Callable[[str], None], title: str, df: DataFrame) -> None:
+    """Print a small profile result (one row, or one row per label or top vendor)."""
     rows = [r.asDict() for r in df.collect()]
-    log.info("%s: %s", title, rows)
+    report(f"{title}:")
+    for row in rows:
+        report("  " + ", ".join(f"{k}={v}" for k, v in row.items()))
 
 
 def silver_normalize(
@@ -90,8 +95,9 @@ def silver_normalize(
     core_path: str,
     affected_path: str,
     fmt: str = DEFAULT_FORMAT,
+    report: Callable[[str], None] = print,
 ) -> DataFrame:
-    """Write core and affected_products from stored bronze; return the silver summary."""
+    """Write core and affected_products from stored bronze, print their profiles, return the summary."""
     bronze = path_scan(spark, bronze_path, fmt)
     parsed = with_doc(bronze).select("date_published", "doc").persist(StorageLevel.MEMORY_AND_DISK)
     try:
@@ -101,10 +107,10 @@ def silver_normalize(
         parsed.unpersist()
     core = path_scan(spark, core_path, fmt)
     affected = path_scan(spark, affected_path, fmt)
-    _log_profile("core profile", core_profile(core))
-    _log_profile("severity counts", severity_counts(core))
-    _log_profile("vendor profile", vendor_profile(affected))
-    _log_profile("explode fanout", explode_fanout(affected))
+    _report_profile(report, "core profile", core_profile(core))
+    _report_profile(report, "severity counts", severity_counts(core))
+    _report_profile(report, "vendor profile", vendor_profile(affected))
+    _report_profile(report, "explode fanout", explode_fanout(affected))
     return silver_summary(core, affected)
 
 
@@ -115,11 +121,12 @@ def run_pipeline(
     year: int = DEFAULT_YEAR,
     minimum: int = DEFAULT_MINIMUM,
     fmt: str = DEFAULT_FORMAT,
+    report: Callable[[str], None] = print,
 ) -> DataFrame:
     """Bronze, gate, core, affected_products; returns rows written per layer."""
     paths = LayerPaths(target)
-    bronze_ingest(feed, paths.bronze, year, minimum, fmt)
-    silver_normalize(spark, paths.bronze, paths.core, paths.affected, fmt)
+    bronze_ingest(feed, paths.bronze, year, minimum, fmt, report=report)
+    silver_normalize(spark, paths.bronze, paths.core, paths.affected, fmt, report=report)
     counts = layer_counts(
         path_scan(spark, paths.bronze, fmt), path_scan(spark, paths.core, fmt), path_scan(spark, paths.affected, fmt)
     )
