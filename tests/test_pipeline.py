@@ -131,3 +131,30 @@ def test_pipeline_reports_audit_and_profiles(spark, scratch):
     for title in ("ingest audit", "core profile", "severity counts", "vendor profile", "explode fanout"):
         assert title in text
     assert "raw_count': 11" in text and "total_records=7" in text
+
+
+def test_table_sink_and_scan_round_trip(spark, scratch):
+    from vulnspark.operators.silver import core_and_affected_from_feed
+
+    core, _ = core_and_affected_from_feed(edge_feed(spark))
+    expected = sorted(tuple(r) for r in core.collect())
+    tables.table_sink(core, "edge_silver.core", path=f"{scratch}/core")
+    tables.table_sink(core, "edge_silver.core", path=f"{scratch}/core")
+    assert sorted(tuple(r) for r in tables.table_scan(spark, "edge_silver.core").collect()) == expected
+
+
+def test_path_sink_sets_file_count_and_replaces(spark, scratch):
+    frame = spark.range(100).withColumnRenamed("id", "n")
+    tables.path_sink(frame, f"{scratch}/t", partitions=4)
+    files = [f for f in os.listdir(f"{scratch}/t") if f.endswith(".parquet")]
+    assert len(files) == 4
+    tables.path_sink(frame.limit(10), f"{scratch}/t")
+    assert tables.path_scan(spark, f"{scratch}/t").count() == 10
+
+
+def test_sql_over_view(spark):
+    from vulnspark.operators.silver import core_and_affected_from_feed
+
+    core, _ = core_and_affected_from_feed(edge_feed(spark))
+    result = tables.sql_over_view(core, "edge_core", "SELECT state, count(*) AS n FROM edge_core GROUP BY state")
+    assert sorted(tuple(r) for r in result.collect()) == [("PUBLISHED", 6), ("REJECTED", 1)]
