@@ -20,10 +20,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vulnspark.functions.dates import in_utc_year, parse_timestamp
-from vulnspark.functions.documents import DOC, MALFORMED, cna, metadata, parse_documents
-from vulnspark.operators.analytics import top_vendors
+from vulnspark.functions.documents import MALFORMED, cna, metadata, parse_documents
 from vulnspark.operators.layers_sql import layers_sql
-from vulnspark.operators.silver import core_columns, silver_affected_products
+from vulnspark.operators.silver import core_columns
 
 # Columns of a stored version (the upsert state table).
 VERSION_COLUMNS = ["cve_id", "updated", "from_delta", "fetched_at", "delta_id", "json_data"]
@@ -94,26 +93,6 @@ def apply_versions(state: DataFrame, incoming: DataFrame) -> DataFrame:
     return current_versions(state.unionByName(incoming.select(*state.columns)))
 
 
-def _current_bronze(state: DataFrame, year: int) -> DataFrame:
-    parsed = parse_documents(state.select("json_data"))
-    dated = parsed.withColumn("date_published", parse_timestamp(metadata("datePublished")))
-    return dated.where(in_utc_year(F.col("date_published"), year)).select("date_published", DOC)
-
-
-def core_from_versions(state: DataFrame, year: int = 2024) -> DataFrame:
-    """silver_core columns of the current versions published in `year`."""
-    return _current_bronze(state, year).select(*core_columns())
-
-
-def affected_from_versions(state: DataFrame, year: int = 2024) -> DataFrame:
-    """silver_affected_products rows of the current versions published in `year`."""
-    return silver_affected_products(_current_bronze(state, year))
-
-
-def top_vendors_current(state: DataFrame, n: int = 25, year: int = 2024) -> DataFrame:
-    return top_vendors(affected_from_versions(state, year), n)
-
-
 def record_version_history(feed: DataFrame, deltas: DataFrame) -> DataFrame:
     """Per id seen in the change feed: versions, first/last fetch, in the export, latest update."""
     changed = delta_versions(deltas)
