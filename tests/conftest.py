@@ -47,7 +47,8 @@ def scratch(spark):
 
 def duck(folder: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
+    # A zone far from UTC: the statements must not depend on the connection's zone.
+    con.execute("SET TimeZone = 'America/New_York'")
     for table in ("cve_feed", "cve_deltas", "cna_registry"):
         path = os.path.join(folder, f"{table}.parquet")
         if os.path.isdir(path):

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from vulnspark.functions.cvss import expected_severity, risk_rank, score_band
 from vulnspark.functions.dates import SEASON_ORDER, in_utc_year, month_label, season_label, utc_days_between, utc_month, utc_year
 from vulnspark.functions.numbers import half_up_mean, half_up_ratio, percentage, thousandths
-from vulnspark.operators.layers_sql import SILVER_TABLES_SQL, mean_sql, pct_sql
+from vulnspark.operators.layers_sql import SILVER_TABLES_SQL, YEAR_END_SQL, YEAR_START_SQL, mean_sql, pct_sql
 
 
 def _share_of_total(grouped: DataFrame, count_col: str, out: str = "percentage") -> DataFrame:
@@ -318,7 +318,7 @@ MONTHLY_TRENDS_SQL = SILVER_TABLES_SQL + f"""
 SELECT strftime(date_published, '%b') AS month, count(*) AS cve_count,
        {mean_sql('sum(CAST(round(cvss_base_score * 1000) AS BIGINT))', 'count(*)', 1000)} AS avg_cvss_score
 FROM core
-WHERE date_published >= TIMESTAMPTZ '2024-01-01 00:00:00+00' AND date_published < TIMESTAMPTZ '2025-01-01 00:00:00+00'
+WHERE date_published >= {YEAR_START_SQL} AND date_published < {YEAR_END_SQL}
   AND cvss_base_score IS NOT NULL
 GROUP BY month(date_published), strftime(date_published, '%b') ORDER BY month(date_published)
 """

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from vulnspark.functions.dates import in_utc_year, parse_timestamp
 from vulnspark.functions.documents import DOC, MALFORMED, cna, metadata, parse_documents
-from vulnspark.operators.layers_sql import SILVER_TABLES_SQL
+from vulnspark.operators.layers_sql import SILVER_TABLES_SQL, YEAR_END_SQL, YEAR_START_SQL, utc_timestamp_sql
 
 DEFAULT_YEAR = 2024
 
@@ -155,7 +155,7 @@ SELECT (SELECT count(*) FROM docs) AS raw_count,
 FROM bronze
 """
 
-FEED_QUARANTINE_SQL = SILVER_TABLES_SQL + """
+FEED_QUARANTINE_SQL = SILVER_TABLES_SQL + f"""
 SELECT json_data, cve_id,
        CASE WHEN NOT ok THEN 'malformed'
             WHEN published_raw IS NULL THEN 'missing_date'
@@ -163,7 +163,7 @@ SELECT json_data, cve_id,
             ELSE 'other_year' END AS reason
 FROM parsed
 WHERE NOT ok OR date_published IS NULL
-   OR date_published < TIMESTAMPTZ '2024-01-01 00:00:00+00' OR date_published >= TIMESTAMPTZ '2025-01-01 00:00:00+00'
+   OR date_published < {YEAR_START_SQL} OR date_published >= {YEAR_END_SQL}
 """
 
 PARSE_DECLARED_SCHEMA_SQL = SILVER_TABLES_SQL + """
@@ -178,7 +178,7 @@ SELECT cve_id, state, published_raw AS date_published_raw,
 FROM parsed
 """
 
-DATE_PARSE_AUDIT_SQL = SILVER_TABLES_SQL + """
+DATE_PARSE_AUDIT_SQL = SILVER_TABLES_SQL + f"""
 , fields AS (
   SELECT f.field, json_extract_string(doc, '$.cveMetadata.' || f.field) AS raw
   FROM parsed, (VALUES ('datePublished'), ('dateReserved'), ('dateUpdated')) AS f(field)
@@ -186,7 +186,7 @@ DATE_PARSE_AUDIT_SQL = SILVER_TABLES_SQL + """
 )
 SELECT field,
        count(*) FILTER (WHERE raw IS NULL) AS missing,
-       count(*) FILTER (WHERE raw IS NOT NULL AND TRY_CAST(raw AS TIMESTAMPTZ) IS NULL) AS unparseable,
-       count(*) FILTER (WHERE TRY_CAST(raw AS TIMESTAMPTZ) IS NOT NULL) AS parsed
+       count(*) FILTER (WHERE raw IS NOT NULL AND {utc_timestamp_sql('raw')} IS NULL) AS unparseable,
+       count(*) FILTER (WHERE {utc_timestamp_sql('raw')} IS NOT NULL) AS parsed
 FROM fields GROUP BY field
 """

@@ -6,11 +6,33 @@ Spark's reader.  Query modules append a final SELECT to it and expose the
 result as a constant named for what it computes.
 """
 
+_ISO_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([T ][0-9]{2}:[0-9]{2}(:[0-9]{2}([.][0-9]+)?)?)?([zZ]|[+-][0-9]{2}(:?[0-9]{2})?)?$"
+_HAS_ZONE = r"[T ][0-9:.]*([zZ]|[+-][0-9]{2}(:?[0-9]{2})?)$"
+
+
+def utc_timestamp_sql(text: str) -> str:
+    """An ISO-8601 string as a UTC TIMESTAMP, whatever the connection's TimeZone.
+
+    Zoned strings are cast to TIMESTAMPTZ and converted to UTC; strings
+    without a zone are UTC wall-clock times already.  Other shapes are null.
+    """
+    t = f"trim({text})"
+    return (
+        f"CASE WHEN regexp_full_match({t}, '{_ISO_SHAPE}') THEN "
+        f"CASE WHEN regexp_matches({t}, '{_HAS_ZONE}') THEN timezone('UTC', TRY_CAST({t} AS TIMESTAMPTZ)) "
+        f"ELSE TRY_CAST({t} AS TIMESTAMP) END END"
+    )
+
+
+YEAR_START_SQL = "TIMESTAMP '2024-01-01 00:00:00'"
+YEAR_END_SQL = "TIMESTAMP '2025-01-01 00:00:00'"
+
+
 # DuckDB SQL over a `cve_feed` view that states the layers independently of
 # Spark's JSON reader: `docs` (every raw row, `ok` when it is a JSON object),
-# `bronze` (the 2024 rows), `core` and `affected`.  Timestamps are TIMESTAMPTZ
-# with the connection's TimeZone set to UTC.  Query constants append their
-# final SELECT to this WITH clause.
+# `bronze` (the 2024 rows), `core` and `affected`.  Timestamps are plain
+# TIMESTAMPs in UTC, whatever the connection's TimeZone.  Query constants
+# append their final SELECT to this WITH clause.
 _LAYERS_TEMPLATE = """
 WITH {before}docs AS (
   SELECT json_data,
@@ -22,20 +44,19 @@ parsed AS (
          CASE WHEN ok THEN json_extract_string(CASE WHEN ok THEN json_data END, '$.cveMetadata.cveId') END AS cve_id,
          CASE WHEN ok THEN json_extract_string(CASE WHEN ok THEN json_data END, '$.cveMetadata.state') END AS state,
          CASE WHEN ok THEN json_extract_string(CASE WHEN ok THEN json_data END, '$.cveMetadata.datePublished') END AS published_raw,
-         CASE WHEN ok THEN TRY_CAST(json_extract_string(CASE WHEN ok THEN json_data END, '$.cveMetadata.datePublished') AS TIMESTAMPTZ) END
+         CASE WHEN ok THEN {TS:json_extract_string(CASE WHEN ok THEN json_data END, '$.cveMetadata.datePublished')} END
            AS date_published
   FROM docs
 ),
 bronze AS (
   SELECT cve_id, state, date_published, published_raw, json_data, doc
   FROM parsed
-  WHERE ok AND date_published >= TIMESTAMPTZ '2024-01-01 00:00:00+00'
-           AND date_published < TIMESTAMPTZ '2025-01-01 00:00:00+00'
+  WHERE ok AND date_published >= {YEAR_START} AND date_published < {YEAR_END}
 ),
 core AS (
   SELECT cve_id, state, date_published,
-         TRY_CAST(json_extract_string(doc, '$.cveMetadata.dateReserved') AS TIMESTAMPTZ) AS date_reserved,
-         TRY_CAST(json_extract_string(doc, '$.cveMetadata.dateUpdated') AS TIMESTAMPTZ) AS date_updated,
+         {TS:json_extract_string(doc, '$.cveMetadata.dateReserved')} AS date_reserved,
+         {TS:json_extract_string(doc, '$.cveMetadata.dateUpdated')} AS date_updated,
          COALESCE(
            TRY_CAST(json_extract_string(doc, '$.containers.cna.metrics[0].cvssV3_1.baseScore') AS DOUBLE),
            TRY_CAST(json_extract_string(doc, '$.containers.cna.metrics[0].cvssV3_0.baseScore') AS DOUBLE),
@@ -65,9 +86,24 @@ affected AS (
 """
 
 
+def _expand(template: str) -> str:
+    """Replace {TS:expr} with the UTC timestamp parse of expr, and the year bounds."""
+    out, rest = [], template
+    while "{TS:" in rest:
+        head, tail = rest.split("{TS:", 1)
+        depth, i = 1, 0
+        while depth:
+            depth += {"{": 1, "}": -1}.get(tail[i], 0)
+            i += 1
+        out += [head, utc_timestamp_sql(tail[: i - 1])]
+        rest = tail[i:]
+    out.append(rest)
+    return "".join(out).replace("{YEAR_START}", YEAR_START_SQL).replace("{YEAR_END}", YEAR_END_SQL)
+
+
 def layers_sql(source: str = "cve_feed", before: str = "") -> str:
     """The layer CTEs over `source` (a relation with json_data); `before` adds CTEs ahead."""
-    return _LAYERS_TEMPLATE.replace("{before}", before).replace("{source}", source)
+    return _expand(_LAYERS_TEMPLATE).replace("{before}", before).replace("{source}", source)
 
 
 SILVER_TABLES_SQL = layers_sql()

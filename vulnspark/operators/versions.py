@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from vulnspark.functions.dates import in_utc_year, parse_timestamp
 from vulnspark.functions.documents import MALFORMED, cna, metadata, parse_documents
-from vulnspark.operators.layers_sql import layers_sql
+from vulnspark.operators.layers_sql import layers_sql, utc_timestamp_sql
 from vulnspark.operators.silver import core_columns
 
 # Columns of a stored version (the upsert state table).
@@ -128,24 +128,27 @@ def delta_quarantine(deltas: DataFrame) -> DataFrame:
 # DuckDB statements of the change-feed results, over `cve_feed` and `cve_deltas` views.
 _DELIVERIES = """
 deliveries AS (
-  SELECT delta_id, fetched_at, change_type, json_data, ok, CASE WHEN ok THEN json_data END AS doc
+  SELECT delta_id, timezone('UTC', fetched_at) AS fetched_at, change_type, json_data, ok,
+         CASE WHEN ok THEN json_data END AS doc
   FROM (SELECT *, COALESCE(CASE WHEN json_valid(json_data) THEN json_type(json_data) = 'OBJECT' END, false) AS ok FROM cve_deltas)
 ),
 """
 
-_CURRENT_VERSIONS = _DELIVERIES + """
+_UPDATED = utc_timestamp_sql("json_extract_string(doc, '$.cveMetadata.dateUpdated')")
+
+_CURRENT_VERSIONS = _DELIVERIES + f"""
 export_docs AS (
   SELECT json_data, ok, CASE WHEN ok THEN json_data END AS doc
   FROM (SELECT json_data, COALESCE(CASE WHEN json_valid(json_data) THEN json_type(json_data) = 'OBJECT' END, false) AS ok FROM cve_feed)
 ),
 all_versions AS (
   SELECT json_extract_string(doc, '$.cveMetadata.cveId') AS cve_id,
-         TRY_CAST(json_extract_string(doc, '$.cveMetadata.dateUpdated') AS TIMESTAMPTZ) AS updated,
-         0 AS from_delta, CAST(NULL AS TIMESTAMPTZ) AS fetched_at, CAST(NULL AS BIGINT) AS delta_id, json_data
+         {_UPDATED} AS updated,
+         0 AS from_delta, CAST(NULL AS TIMESTAMP) AS fetched_at, CAST(NULL AS BIGINT) AS delta_id, json_data
   FROM export_docs WHERE ok
   UNION ALL
   SELECT json_extract_string(doc, '$.cveMetadata.cveId'),
-         TRY_CAST(json_extract_string(doc, '$.cveMetadata.dateUpdated') AS TIMESTAMPTZ),
+         {_UPDATED},
          1, fetched_at, delta_id, json_data
   FROM deliveries WHERE ok
 ),
@@ -173,7 +176,7 @@ FROM affected WHERE vendor IS NOT NULL GROUP BY vendor
 ORDER BY vulnerability_count DESC, vendor LIMIT 25
 """
 
-RECORD_VERSION_HISTORY_SQL = "WITH " + _DELIVERIES + """
+RECORD_VERSION_HISTORY_SQL = "WITH " + _DELIVERIES + f"""
 export_ids AS (
   SELECT DISTINCT json_extract_string(doc, '$.cveMetadata.cveId') AS cve_id
   FROM (SELECT CASE WHEN COALESCE(CASE WHEN json_valid(json_data) THEN json_type(json_data) = 'OBJECT' END, false)
@@ -182,7 +185,7 @@ export_ids AS (
 ),
 changed AS (
   SELECT json_extract_string(doc, '$.cveMetadata.cveId') AS cve_id, delta_id, fetched_at,
-         TRY_CAST(json_extract_string(doc, '$.cveMetadata.dateUpdated') AS TIMESTAMPTZ) AS updated
+         {_UPDATED} AS updated
   FROM deliveries WHERE ok
 )
 SELECT c.cve_id, count(DISTINCT c.delta_id) AS versions, min(c.fetched_at) AS first_fetched,
