@@ -138,3 +138,12 @@ def test_score_gap_reasons(layers):
     feed, _, _ = layers
     reasons = dict(rows(silver.score_gap_reasons(bronze.bronze_records(feed))))
     assert reasons == {"later_element_scored": 1, "no_metrics": 1}
+
+
+def test_best_metric_policy_in_core(layers, spark):
+    feed, _, _ = layers
+    best = {r.cve_id: r for r in silver.silver_core(bronze.bronze_records(feed), "best").collect()}
+    assert (best["CVE-2024-0004"].cvss_base_score, best["CVE-2024-0004"].cvss_severity) == (8.8, "HIGH")
+    assert best["CVE-2023-0006"].cvss_base_score == 3.1
+    with pytest.raises(ValueError):
+        silver.silver_core(bronze.bronze_records(feed), "latest")

@@ -26,9 +26,21 @@ def with_doc(bronze: DataFrame) -> DataFrame:
     return parse_documents(bronze).drop(MALFORMED)
 
 
-def core_columns() -> list:
-    """silver_core's projection of a row that carries `doc` and `date_published`."""
-    score, severity = first_metric_score(cna("metrics"))
+METRIC_POLICIES = ("first", "best")
+
+
+def core_columns(metric_policy: str = "first") -> list:
+    """silver_core's projection of a row that carries `doc` and `date_published`.
+
+    metric_policy "first" scores from the first metrics element only; "best"
+    takes the most preferred CVSS version found anywhere in the array.
+    """
+    if metric_policy not in METRIC_POLICIES:
+        raise ValueError(f"metric_policy must be one of {METRIC_POLICIES}, not {metric_policy!r}")
+    if metric_policy == "first":
+        score, severity = first_metric_score(cna("metrics"))
+    else:
+        _, score, severity = best_metric_score(cna("metrics"))
     return [
         metadata("cveId").alias("cve_id"),
         metadata("state").alias("state"),
@@ -41,9 +53,9 @@ def core_columns() -> list:
     ]
 
 
-def silver_core(bronze: DataFrame) -> DataFrame:
-    """One flat row per bronze record: dates, first-metric CVSS, first description."""
-    return with_doc(bronze).select(*core_columns())
+def silver_core(bronze: DataFrame, metric_policy: str = "first") -> DataFrame:
+    """One flat row per bronze record: dates, one CVSS score and severity, first description."""
+    return with_doc(bronze).select(*core_columns(metric_policy))
 
 
 def silver_affected_products(bronze: DataFrame) -> DataFrame:

@@ -96,12 +96,13 @@ def silver_normalize(
     affected_path: str,
     fmt: str = DEFAULT_FORMAT,
     report: Callable[[str], None] = print,
+    metric_policy: str = "first",
 ) -> DataFrame:
     """Write core and affected_products from stored bronze, print their profiles, return the summary."""
     bronze = path_scan(spark, bronze_path, fmt)
     parsed = with_doc(bronze).select("date_published", "doc").persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        path_sink(silver_core(parsed), core_path, fmt)
+        path_sink(silver_core(parsed, metric_policy), core_path, fmt)
         path_sink(silver_affected_products(parsed), affected_path, fmt)
     finally:
         parsed.unpersist()
@@ -122,11 +123,12 @@ def run_pipeline(
     minimum: int = DEFAULT_MINIMUM,
     fmt: str = DEFAULT_FORMAT,
     report: Callable[[str], None] = print,
+    metric_policy: str = "first",
 ) -> DataFrame:
     """Bronze, gate, core, affected_products; returns rows written per layer."""
     paths = LayerPaths(target)
     bronze_ingest(feed, paths.bronze, year, minimum, fmt, report=report)
-    silver_normalize(spark, paths.bronze, paths.core, paths.affected, fmt, report=report)
+    silver_normalize(spark, paths.bronze, paths.core, paths.affected, fmt, report=report, metric_policy=metric_policy)
     counts = layer_counts(
         path_scan(spark, paths.bronze, fmt), path_scan(spark, paths.core, fmt), path_scan(spark, paths.affected, fmt)
     )
