@@ -174,3 +174,13 @@ def test_bucket_count_follows_export_size():
     assert delta_stream.buckets_for(6 * 1024 * 1024) == 1
     assert delta_stream.buckets_for(10 * 1024**3) == 40
     assert delta_stream.buckets_for(100 * 1024**4) == delta_stream.MAX_BUCKETS
+
+
+def test_reopened_store_keeps_its_bucket_count(spark, scratch):
+    from tests.edge_feed import edge_feed
+
+    first = delta_stream.VersionStore(spark, f"{scratch}/store", buckets=3)
+    first.seed(edge_feed(spark))
+    reopened = delta_stream.VersionStore(spark, f"{scratch}/store", buckets=50)
+    assert reopened.buckets == 3
+    assert sorted(r.cve_id for r in reopened.core().collect()) == sorted(r.cve_id for r in first.core().collect())

@@ -8,6 +8,8 @@ batch's anti-join only reads the days it touches.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -22,7 +24,7 @@ from vulnspark.operators.versions import (
     delta_versions,
     export_versions,
 )
-from vulnspark.sources.workspace import location_exists
+from vulnspark.sources.workspace import hadoop_path, location_exists
 from vulnspark.streaming.common import (
     DELTA_SCHEMA,
     append_new,
@@ -164,11 +166,23 @@ class VersionStore:
         self.spark = spark
         self.root = root
         self.year = year
-        self.buckets = buckets
+        # A store keeps the bucket count it was created with (it is part of
+        # the folder name), so reopening it never re-hashes records.
+        self.buckets = self._existing_buckets() or buckets
+
+    def _existing_buckets(self) -> int | None:
+        fs, path = hadoop_path(self.spark, self.root)
+        if not fs.exists(path):
+            return None
+        for status in fs.listStatus(path):
+            match = re.fullmatch(r"records-([0-9]+)-buckets", status.getPath().getName())
+            if match:
+                return int(match.group(1))
+        return None
 
     @property
     def path(self) -> str:
-        return f"{self.root}/records"
+        return f"{self.root}/records-{self.buckets}-buckets"
 
     def _partition(self, df: DataFrame) -> DataFrame:
         year = F.regexp_extract(F.col("cve_id"), r"^[A-Za-z]+-([0-9]{4})-", 1)
