@@ -71,18 +71,27 @@ def utc_day(ts: Column) -> Column:
 def append_new(batch: DataFrame, target: str, keys: list[str], partition_by: list[str] | None = None) -> None:
     """Append the rows of batch whose keys are not in target yet.
 
-    When the partition columns are part of the keys, the anti-join only
-    reads the target partitions that the batch touches (dynamic partition
-    pruning).
+    The target is probed with a semi-join against the batch's own keys, so
+    adaptive execution can broadcast the (bounded) batch side and scan the
+    target's key columns without shuffling them; when the partition columns
+    are among the keys, only the target partitions the batch touches are
+    read (dynamic partition pruning).  The batch is persisted for the probe
+    and the append, and released afterwards.
     """
     spark = batch.sparkSession
     fresh = batch
     if location_exists(spark, target):
-        fresh = batch.join(spark.read.parquet(target).select(*keys), keys, "left_anti")
+        batch = batch.persist()
+        batch_keys = batch.select(*keys).distinct()
+        present = spark.read.parquet(target).select(*keys).join(batch_keys, keys, "left_semi")
+        fresh = batch.join(present, keys, "left_anti")
     writer = fresh.write.mode("append")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.parquet(target)
+    try:
+        writer.parquet(target)
+    finally:
+        batch.unpersist()
 
 
 def overwrite_partitions(df: DataFrame, target: str, partition_by: list[str], mode: str = "dynamic") -> None:
