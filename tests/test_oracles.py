@@ -71,6 +71,7 @@ CASES = {
     "core_upsert_deltas": (jobs.core_upsert_deltas, versions.CORE_UPSERT_DELTAS_SQL, False),
     "cvss_version_mix": (jobs.cvss_version_mix, silver.CVSS_VERSION_MIX_SQL, False),
     "assigner_latency": (jobs.assigner_latency, profile.ASSIGNER_LATENCY_SQL, False),
+    "delta_lag_by_hour": (jobs.delta_lag_by_hour, versions.DELTA_LAG_BY_HOUR_SQL, False),
     "vendor_name_variants": (jobs.vendor_name_variants, vendors.VENDOR_NAME_VARIANTS_SQL, False),
     "version_ranges_per_product": (jobs.version_ranges_per_product, silver.VERSION_RANGES_PER_PRODUCT_SQL, False),
     "top_vendors_current": (jobs.top_vendors_current, versions.TOP_VENDORS_CURRENT_SQL, True),

@@ -119,3 +119,12 @@ def mean_sql(total: str, count: str, scale: int = 1) -> str:
     """total / (scale * count) rounded half-up to 2 places; total holds integers."""
     den = f"({scale} * ({count}))"
     return f"CASE WHEN ({count}) > 0 THEN CAST((200 * ({total}) + {den}) // (2 * {den}) AS DOUBLE) / 100 END"
+
+
+def half_up_sql(numerator: str, denominator: str, places: int = 2) -> str:
+    """round(numerator / denominator, places) half-up, exact for integers of any sign (denominator > 0)."""
+    scale = 10**places
+    a = f"(2 * {scale} * CAST({numerator} AS HUGEINT) + CAST({denominator} AS HUGEINT))"
+    b = f"(2 * CAST({denominator} AS HUGEINT))"
+    floor_div = f"(CASE WHEN {a} >= 0 THEN {a} // {b} ELSE -((-{a} + {b} - 1) // {b}) END)"
+    return f"CASE WHEN ({denominator}) > 0 THEN CAST({floor_div} AS DOUBLE) / {scale} END"

@@ -20,8 +20,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vulnspark.functions.dates import in_utc_year, parse_timestamp
+from vulnspark.functions.numbers import half_up_ratio
 from vulnspark.functions.documents import MALFORMED, cna, metadata, parse_documents
-from vulnspark.operators.layers_sql import layers_sql, utc_timestamp_sql
+from vulnspark.operators.layers_sql import half_up_sql, layers_sql, utc_timestamp_sql
 from vulnspark.operators.silver import core_columns
 
 # Columns of a stored version (the upsert state table).
@@ -221,3 +222,40 @@ SELECT date_trunc('hour', fetched_at) AS window_start, count(DISTINCT delta_id)
        count(DISTINCT cve_id) AS records
 FROM ids GROUP BY 1
 """
+
+
+def delta_lag_by_hour(deltas: DataFrame) -> DataFrame:
+    """Per UTC arrival hour: distinct deliveries, and how far fetched_at trails dateUpdated.
+
+    Deliveries whose document parses with a dateUpdated count; re-deliveries
+    once.  Lags are exact microsecond differences, reported in hours rounded
+    half-up to 2 places (mean and maximum).
+    """
+    versions_ = delta_versions(deltas).where(F.col("updated").isNotNull()).dropDuplicates(["delta_id"])
+    lag = (F.unix_micros(F.col("fetched_at")) - F.unix_micros(F.col("updated"))).alias("lag")
+    rows = versions_.select(F.window("fetched_at", "1 hour").start.alias("window_start"), lag)
+    hourly = rows.groupBy("window_start").agg(
+        F.count(F.lit(1)).alias("deliveries"), F.sum("lag").alias("__sum"), F.max("lag").alias("__max")
+    )
+    micros_per_hour = 3_600_000_000
+    return hourly.select(
+        "window_start",
+        "deliveries",
+        half_up_ratio(F.col("__sum"), F.col("deliveries") * F.lit(micros_per_hour)).alias("avg_lag_hours"),
+        half_up_ratio(F.col("__max"), F.lit(micros_per_hour)).alias("max_lag_hours"),
+    )
+
+
+DELTA_LAG_BY_HOUR_SQL = "WITH " + _DELIVERIES + f"""
+lags AS (
+  SELECT DISTINCT delta_id, fetched_at, {_UPDATED} AS updated FROM deliveries WHERE ok
+),
+timed AS (
+  SELECT date_trunc('hour', fetched_at) AS window_start, epoch_us(fetched_at) - epoch_us(updated) AS lag
+  FROM lags WHERE updated IS NOT NULL
+)
+SELECT window_start, count(*) AS deliveries,
+       {half_up_sql('sum(lag)', 'count(*) * 3600000000')} AS avg_lag_hours,
+       {half_up_sql('max(lag)', '3600000000')} AS max_lag_hours
+FROM timed GROUP BY window_start
+"""

@@ -448,3 +448,7 @@ def vendor_name_variants(spark: SparkSession, folder: str) -> DataFrame:
 def assigner_latency_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     registry = spark.read.parquet(table_path(folder, REGISTRY))
     return approx.assigner_latency_quantiles(_bronze(spark, folder), registry)
+
+
+def delta_lag_by_hour(spark: SparkSession, folder: str) -> DataFrame:
+    return versions.delta_lag_by_hour(read_deltas(spark, folder))
