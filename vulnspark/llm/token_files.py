@@ -23,6 +23,7 @@ import struct
 import uuid
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -39,8 +40,9 @@ from vulnspark.sources.workspace import fresh_location
 END = 2
 _TAIL = "<QQQQ8s"  # bytes of ids, of ends, of document ids; documents without an id; name
 _NAME = b"TOKENS01"
-_CACHE_WORDS = 600_000
+_CACHE_WORDS = 400_000
 _GROUP = 20
+_BATCH = 200
 
 
 class WordEncoder:
@@ -71,6 +73,11 @@ class WordEncoder:
             else:
                 self.recent[word] = known
         groups = [new[i : i + _GROUP] for i in range(0, len(new), _GROUP)]
+        for i in range(0, len(groups), _BATCH):
+            self._encode_groups(groups[i : i + _BATCH])
+
+    def _encode_groups(self, groups: list[list[bytes]]) -> None:
+        """Encode some words as one text each; a token's place in it tells its word."""
         lines = [b" ".join(group).decode() for group in groups]
         for group, line, found in zip(groups, lines, self.tokenizer.encode_batch(lines, add_special_tokens=False)):
             starts = np.cumsum([0] + [len(word) + 1 for word in line.split(" ")])
@@ -104,6 +111,12 @@ class TextEncoder:
         return [np.array(each.ids, self.type).tobytes() for each in found]
 
 
+@lru_cache(maxsize=1)
+def encoder(path: str, by_word: bool) -> WordEncoder | TextEncoder:
+    """The encoder of this Python process; tasks that run in it later find the words already known."""
+    return (WordEncoder if by_word else TextEncoder)(path)
+
+
 def id_type(vocabulary: int) -> str:
     return "<u2" if vocabulary <= 1 << 16 else "<u4"
 
@@ -146,8 +159,8 @@ def write_tokens(documents: DataFrame, tokenizer: str, location: str, by_word: b
     """
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = (WordEncoder if by_word else TextEncoder)(tokenizer)
-        close = np.array([end], encoder.type).tobytes()
+        own = encoder(tokenizer, by_word)
+        close = np.array([end], own.type).tobytes()
         place = TaskContext.get().partitionId()
         files, folder = FileSystem.from_uri(location)
         final, draft = f"{folder}/part-{place:06d}.tokens", f"{folder}/_{place:06d}-{uuid.uuid4().hex}"
@@ -159,7 +172,7 @@ def write_tokens(documents: DataFrame, tokenizer: str, location: str, by_word: b
                 unnamed += batch.column(0).null_count
                 for data, offsets in pieces(batch.column(1)):
                     data = data.tobytes()
-                    for ids in encoder.encode([data[a:b] for a, b in zip(offsets[:-1].tolist(), offsets[1:].tolist())]):
+                    for ids in own.encode([data[a:b] for a, b in zip(offsets[:-1].tolist(), offsets[1:].tolist())]):
                         out.write(ids + close)
                         lengths.append((len(ids) + len(close)) // len(close))
             ends = np.cumsum(lengths, dtype=np.int64)
