@@ -88,11 +88,10 @@ NOTICES = {
     ],
 }
 
-ANCHORS = (
-    "licen[sc]\\w*", "copyright\\w*", "permi\\w+", "warrant\\w*", "reserved", "redistribut\\w*", "gnu", "gpl",
-    "apache", "mit", "bsd", "cc", "creative", "software",
-)
-_CUE = r"(?i)(?<![a-z0-9])(?:" + "|".join(ANCHORS) + ")(?![a-z0-9])"
+ANCHORS = ("licen[sc]", "copyright", "permission", "warrant", "reserved", "redistribut", "gnu", "gpl", "apache", "bsd", "creative", "cc by")
+"""How the words begin that mark a line as a possible notice."""
+
+_CUE = r"(?i)(?<![a-z0-9])(?:" + "|".join(ANCHORS) + ")"
 
 
 def words_of(paragraph: Column) -> Column:
