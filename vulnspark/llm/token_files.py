@@ -40,7 +40,7 @@ from vulnspark.sources.workspace import fresh_location
 END = 2
 _TAIL = "<QQQQ8s"  # bytes of ids, of ends, of document ids; documents without an id; name
 _NAME = b"TOKENS01"
-_CACHE_WORDS = 400_000
+_CACHE_WORDS = 250_000
 _GROUP = 20
 _BATCH = 200
 

@@ -94,11 +94,13 @@ def pieces(column: pa.Array, size: int = PIECE_BYTES) -> Iterator[tuple[np.ndarr
     """
     if isinstance(column, pa.ChunkedArray):
         column = column.combine_chunks()
-    column = pc.fill_null(column.cast(pa.large_string()), "")
+    if column.null_count:
+        column = pc.fill_null(column, "")
     if not len(column):
         return
     _, where, data = column.buffers()
-    offsets = np.frombuffer(where, np.int64)[column.offset : column.offset + len(column) + 1]
+    width = np.int64 if pa.types.is_large_string(column.type) else np.int32
+    offsets = np.frombuffer(where, width)[column.offset : column.offset + len(column) + 1].astype(np.int64)
     data = np.frombuffer(data or b"", np.uint8)
     first = 0
     while first < len(column):
