@@ -4,8 +4,8 @@ Every source gets a share of the whole by its weight, but at most three times
 its own size; what is cut off goes to the others by weight.  A source whose
 target exceeds its size is taken whole as often as it fits (complete epochs).
 The rest comes from a weighted random order: each document draws a uniform
-number u from a hash of its id and text and is placed at 1 - u ** (1 / weight),
-so better documents tend to come first.  They are taken in that order as long as
+number u from a hash of its id and text and is placed at -log(u) / weight, so
+better documents tend to come first.  They are taken in that order as long as
 they fit the source's budget; what is then left goes to the one other document
 whose size comes closest to it.
 
@@ -46,9 +46,14 @@ def quality_weight(counts: Column) -> Column:
 
 
 def place(doc_id: Column, text: Column, weight: Column, seed: int = 0) -> Column:
-    """Where a document stands in its source's random order, from 0 to 1."""
+    """Where a document stands in its source's random order: an exponential number with the weight as rate."""
     drawn = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), doc_id, text), 11) + 0.5) / float(1 << 53)
-    return F.lit(1.0) - F.pow(drawn, F.lit(1.0) / weight)
+    return -F.log(drawn) / weight
+
+
+def range_of(place: Column) -> Column:
+    """The fine range of the order that a place falls into."""
+    return F.floor(RANGES * (1 - F.exp(-LEAST_QUALITY * place)))
 
 
 def measured(documents: DataFrame) -> DataFrame:
@@ -95,7 +100,7 @@ def plan(documents: DataFrame) -> DataFrame:
     budgets = budgets.withColumn("epochs", epochs).withColumn("rest", F.col("target") - F.col("epochs") * F.col("source_size"))
     budgets = sized(stored(budgets.withColumnRenamed("source", "of_source")))
 
-    part = F.floor(F.col("place") * RANGES).alias("part")
+    part = range_of(F.col("place")).alias("part")
     sums = documents.groupBy("source", part).agg(F.sum("size").alias("size"))
     running = Window.partitionBy("source").orderBy("part")
     summed = sums.withColumn("before", F.sum("size").over(running) - F.col("size"))
@@ -120,7 +125,7 @@ def plan(documents: DataFrame) -> DataFrame:
 
 def in_front() -> Column:
     """The document lies in the part of the order that the last epoch takes."""
-    part = F.floor(F.col("place") * RANGES)
+    part = range_of(F.col("place"))
     edge = (part == F.col("last_part")) & (F.col("place") <= F.col("last_place"))
     return F.coalesce((part < F.col("last_part")) | edge, F.lit(False))
 
