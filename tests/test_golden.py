@@ -147,3 +147,23 @@ def test_best_metric_policy_in_core(layers, spark):
     assert best["CVE-2023-0006"].cvss_base_score == 3.1
     with pytest.raises(ValueError):
         silver.silver_core(bronze.bronze_records(feed), "latest")
+
+
+def test_only_single_objects_are_documents(spark):
+    # Made-up documents with something around the object.
+    from vulnspark.functions.documents import parse_documents
+
+    record = '{"dataType": "CVE_RECORD", "cveMetadata": {"cveId": "CVE-2024-1"}}'
+    good = [record, f"\n{record}\r\n", f"\t{record}\t"]
+    bad = [f"{record} junk }}", f"{record}{record}", f"{record},{record}", record.replace('"', "'"), "", "[]", "1", record[:-1], None]
+    rows = parse_documents(spark.createDataFrame([(d,) for d in good + bad], "json_data string")).collect()
+    assert [r.malformed for r in rows] == [False] * len(good) + [True] * len(bad)
+    assert all(r.doc.cveMetadata.cveId == "CVE-2024-1" for r in rows[: len(good)])
+
+
+def test_a_repeated_record_counts_once_in_the_average_score(spark):
+    from vulnspark.operators.vendors import vendor_avg_score
+
+    core = spark.createDataFrame([("a", 2.0), ("a", 2.0), ("b", 4.0)], "cve_id string, cvss_base_score double")
+    affected = spark.createDataFrame([("a", "v"), ("b", "v")], "cve_id string, vendor string")
+    assert [(r.scored_cves, r.avg_score) for r in vendor_avg_score(core, affected).collect()] == [(2, 3.0)]

@@ -8,30 +8,11 @@ from pyspark.sql import types as T
 
 from vulnspark.schema import RECORD
 
-CORRUPT_FIELD = "_corrupt_record"
-
 # The document column and the two columns that parse_documents adds.
 DOC = "doc"
 MALFORMED = "malformed"
 
-_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_FIELD}
-_VALIDITY_ONLY = T.StructType([T.StructField(CORRUPT_FIELD, T.StringType())])
-
-
-def _with_corrupt_field(schema: T.StructType) -> T.StructType:
-    return T.StructType(list(schema.fields) + [T.StructField(CORRUPT_FIELD, T.StringType())])
-
-
-def is_json_object(text: Column) -> Column:
-    """True when the value is one complete JSON object (line breaks allowed)."""
-    probe = F.from_json(text, _VALIDITY_ONLY, _OPTIONS)
-    trimmed = F.trim(text)
-    return (
-        probe.isNotNull()
-        & probe[CORRUPT_FIELD].isNull()
-        & trimmed.startswith("{")
-        & trimmed.endswith("}")
-    )
+_OPTIONS = {"mode": "PERMISSIVE", "allowSingleQuotes": "false"}
 
 
 def parse_documents(df: DataFrame, column: str = "json_data", schema: T.StructType = RECORD) -> DataFrame:
@@ -41,26 +22,18 @@ def parse_documents(df: DataFrame, column: str = "json_data", schema: T.StructTy
     array or a scalar.  A valid object whose field has an unexpected type
     keeps its other fields; only that field reads as null.
 
+    The value is parsed as the only element of an array, so that anything
+    before or after the object, except white space, makes it malformed.
+
     The parse runs inside a one-element generator (`inline`), which the
     optimizer does not push filters through: a filter on parsed fields (the
     year filter, the malformed test) would otherwise be rewritten to call
     the parser itself, parsing every document twice.
     """
-    parsed = F.from_json(F.col(column), _with_corrupt_field(schema), _OPTIONS)
-    staged = df.select("*", F.inline(F.array(F.struct(parsed.alias("__parsed")))))
-    flagged = staged.withColumn(
-        "__broken",
-        F.col("__parsed").isNull()
-        | F.col(f"__parsed.{CORRUPT_FIELD}").isNotNull()
-        | ~F.trim(F.col(column)).startswith("{")
-        | ~F.trim(F.col(column)).endswith("}"),
-    )
-    # A type mismatch also fills the corrupt column; tell it apart from real
-    # syntax errors with a schema-free parse, run only for the flagged rows.
-    malformed = F.when(~F.col("__broken"), F.lit(False)).otherwise(~is_json_object(F.col(column)))
-    flagged = flagged.withColumn(MALFORMED, malformed)
-    doc = F.when(~F.col(MALFORMED), F.col("__parsed").dropFields(CORRUPT_FIELD))
-    return flagged.withColumn(DOC, doc).drop("__parsed", "__broken")
+    listed = F.from_json(F.concat(F.lit("["), F.col(column), F.lit("]")), T.ArrayType(schema), _OPTIONS)
+    staged = df.select("*", F.inline(F.array(F.struct(listed.alias("__parsed")))))
+    doc = F.when(F.size("__parsed") == 1, F.get("__parsed", F.lit(0)))
+    return staged.withColumn(DOC, doc).withColumn(MALFORMED, F.col(DOC).isNull()).drop("__parsed")
 
 
 def metadata(field: str) -> Column:

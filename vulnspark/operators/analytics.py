@@ -228,7 +228,7 @@ def cvss_coverage(core: DataFrame) -> DataFrame:
 def tagged_results(results: dict[str, DataFrame]) -> DataFrame:
     """Several small result sets as one table: analysis name and each row as JSON."""
     parts = [
-        df.select(F.lit(name).alias("analysis"), F.to_json(F.struct(*[F.col(c) for c in df.columns])).alias("result"))
+        df.select(F.lit(name).alias("analysis"), F.to_json(F.struct(*[F.col(c) for c in df.columns]), {"ignoreNullFields": "false"}).alias("result"))
         for name, df in results.items()
     ]
     combined = parts[0]

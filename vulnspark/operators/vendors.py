@@ -39,8 +39,8 @@ def vendor_monthly_counts(core: DataFrame, affected: DataFrame) -> DataFrame:
 
 
 def vendor_avg_score(core: DataFrame, affected: DataFrame) -> DataFrame:
-    """Per vendor, over its distinct scored CVEs; a CVE repeated in core counts per core row."""
-    scored = core.where(F.col("cvss_base_score").isNotNull()).select("cve_id", "cvss_base_score")
+    """Per vendor, over its distinct scored CVEs; a CVE repeated in core counts once for each different score."""
+    scored = core.where(F.col("cvss_base_score").isNotNull()).select("cve_id", "cvss_base_score").distinct()
     joined = vendor_cve_pairs(affected).join(scored, "cve_id")
     grouped = joined.groupBy("vendor").agg(
         F.count_distinct("cve_id").alias("scored_cves"),
@@ -104,8 +104,8 @@ VENDOR_AVG_SCORE_SQL = SILVER_TABLES_SQL + _PAIRS + f"""
 SELECT p.vendor, count(DISTINCT p.cve_id) AS scored_cves,
        {mean_sql('sum(CAST(round(c.cvss_base_score * 1000) AS BIGINT))', 'count(*)', 1000)} AS avg_score,
        max(c.cvss_base_score) AS max_score
-FROM pairs p JOIN core c ON p.cve_id = c.cve_id WHERE c.cvss_base_score IS NOT NULL
-GROUP BY p.vendor
+FROM pairs p JOIN (SELECT DISTINCT cve_id, cvss_base_score FROM core) c ON p.cve_id = c.cve_id
+WHERE c.cvss_base_score IS NOT NULL GROUP BY p.vendor
 """
 
 VENDOR_FIRST_LAST_SEEN_SQL = SILVER_TABLES_SQL + _PAIRS + """
