@@ -21,6 +21,8 @@ FANOUT = 16
 HUBS = 8
 SLICE = 2048
 """Node pairs that are expanded together."""
+TOKENS = 1 << 16
+"""Tokens that are looked up together."""
 
 
 class SignatureTree:
@@ -59,8 +61,12 @@ class SignatureTree:
     def _compare_with_all(self, hub: int) -> None:
         """Connect a set with all that are similar to it."""
         own = self.set(hub)
-        place = np.minimum(np.searchsorted(own, self.tokens), len(own) - 1)
-        shared = np.add.reduceat(own[place] == self.tokens, self.starts[:-1], dtype=np.int64)
+        held = np.empty(len(self.tokens), bool)
+        for start in range(0, len(held), TOKENS):
+            some = self.tokens[start : start + TOKENS]
+            place = np.minimum(np.searchsorted(own, some), len(own) - 1)
+            np.equal(own[place], some, out=held[start : start + TOKENS])
+        shared = np.add.reduceat(held, self.starts[:-1], dtype=np.int64)
         for other in np.flatnonzero(self._enough(shared, self.sizes + len(own))).tolist():
             a, b = self.root(hub), self.root(other)
             self.parent[max(a, b)] = min(a, b)

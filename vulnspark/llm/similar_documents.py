@@ -99,8 +99,9 @@ def clusters(sets: DataFrame) -> DataFrame:
 def search_cluster(table: pa.Table) -> pa.Table:
     """The links that connect the sets of one cluster, or of two blocks of one."""
     sets = table.column("set").to_numpy()
-    _, kept = np.unique(sets, return_index=True)  # repeated rows bring their set twice
-    own = table.column("tokens").combine_chunks().cast(pa.large_binary()).take(pa.array(kept))
+    kept = np.sort(np.unique(sets, return_index=True)[1])  # repeated rows bring their set twice
+    own = table.column("tokens").cast(pa.large_binary())
+    own = (own if len(kept) == len(sets) else own.take(pa.array(kept))).combine_chunks()
     sizes = np.diff(np.frombuffer(own.buffers()[1], np.int64)[: len(own) + 1]) // 8
     tree = SignatureTree(np.frombuffer(own.buffers()[2], np.uint64)[: sizes.sum()], sizes, WANTED)
     return pa.table({"a": sets[kept], "b": sets[kept][tree.components()]})

@@ -113,7 +113,11 @@ class TextEncoder:
 
 @lru_cache(maxsize=1)
 def encoder(path: str, by_word: bool) -> WordEncoder | TextEncoder:
-    """The encoder of this Python process; tasks that run in it later find the words already known."""
+    """The encoder of this Python process; tasks that run in it later find the words already known.
+
+    Spark runs a task on every core, so the tokenizer starts no threads of its own.
+    """
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
     return (WordEncoder if by_word else TextEncoder)(path)
 
 
