@@ -3,15 +3,16 @@
 from __future__ import annotations
 
 import json
+import os
 
+from tests.conftest import data_root
 from tests.edge_feed import EDGE_DOCUMENTS
+from vulnspark.plans import jobs
 from vulnspark.sources import feed as feed_io
 from vulnspark.sources.workspace import checkpoint_root
 
 
 def staging_folders(spark):
-    import os
-
     root = checkpoint_root(spark).replace("file:", "") + "/vulnspark"
     if not os.path.isdir(root):
         return set()
@@ -48,3 +49,19 @@ def test_json_lines_scan_survives_documents_without_ids(spark, scratch):
     feed = spark.createDataFrame([('{"a": 1}',), ("[1, 2]",)], "json_data string")
     rows = feed_io.stage_and_scan(feed).collect()
     assert [(r.cve_id, r.corrupt) for r in rows] == [(None, False), (None, True)]
+
+
+def test_json_lines_scan_skips_blank_lines_and_accepts_keys_that_differ_by_case(spark, scratch):
+    # Lines made up for the test.
+    lines = ['{"cveMetadata":{"cveId":"CVE-1"},"a":1,"A":2}\t', "\t", " ", '{"cveMetadata":']
+    spark.createDataFrame([(line,) for line in lines], "value string").write.text(f"{scratch}/lines")
+    rows = feed_io.json_lines_scan(spark, f"{scratch}/lines").collect()
+    assert sorted((r.corrupt, r.cve_id) for r in rows) == [(False, "CVE-1"), (True, None)]
+
+
+def test_silver_jobs_replace_the_table_at_their_target(spark, scratch):
+    folder = os.path.join(data_root(), "sf0.001")
+    first = jobs.silver_core(spark, folder, f"{scratch}/core").count()
+    assert first > 0
+    assert jobs.silver_core(spark, folder, f"{scratch}/core").count() == first
+    assert spark.read.parquet(f"{scratch}/core").count() == first

@@ -7,6 +7,7 @@ last committed micro-batch is un-committed so that the next run replays it.
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 import pyarrow.parquet as pq
@@ -99,7 +100,7 @@ def test_version_store_upsert_is_order_free_and_restartable(spark, scratch, sf00
         for i, path in enumerate(reversed(files)):
             os.utime(path, (1_800_000_000 + i * 60, 1_800_000_000 + i * 60))
         files = list(reversed(files))
-    store = delta_stream.VersionStore(spark, f"{scratch}/store", buckets=8)
+    store = delta_stream.VersionStore(spark, f"{scratch}/store")
     store.seed(spark.read.parquet(os.path.join(sf001, "cve_feed.parquet")))
     checkpoint = f"{scratch}/ckpt"
 
@@ -146,14 +147,12 @@ def test_bronze_stream_keeps_first_row_per_id(spark, scratch):
 
 
 def test_record_leaving_the_year_disappears_from_both_tables(spark, scratch):
-    import datetime as dt
-
     # Made-up documents: one record alone in its id-year partition, later
     # re-published outside 2024, and one record that stays.
     leaving = '{"cveMetadata":{"cveId":"CVE-2031-0001","datePublished":"2024-05-01T00:00:00Z","dateUpdated":"2024-05-01T00:00:00Z"},"containers":{"cna":{"affected":[{"vendor":"acme","product":"a"}]}}}'
     staying = '{"cveMetadata":{"cveId":"CVE-2024-0002","datePublished":"2024-06-01T00:00:00Z"},"containers":{"cna":{"affected":[{"vendor":"globex"}]}}}'
     moved = leaving.replace('"datePublished":"2024-05-01T00:00:00Z","dateUpdated":"2024-05-01T00:00:00Z"', '"datePublished":"2025-01-02T00:00:00Z","dateUpdated":"2025-01-02T00:00:00Z"')
-    store = delta_stream.VersionStore(spark, f"{scratch}/store", buckets=4)
+    store = delta_stream.VersionStore(spark, f"{scratch}/store")
     store.seed(spark.createDataFrame([(leaving,), (staying,)], "json_data string"))
     assert sorted(r.cve_id for r in store.core().collect()) == ["CVE-2024-0002", "CVE-2031-0001"]
     deltas = spark.createDataFrame(
@@ -169,18 +168,42 @@ def test_record_leaving_the_year_disappears_from_both_tables(spark, scratch):
     assert [r.cve_id for r in store.core().collect()] == ["CVE-2024-0002"]
 
 
-def test_bucket_count_follows_export_size():
-    assert delta_stream.buckets_for(0) == 1
-    assert delta_stream.buckets_for(6 * 1024 * 1024) == 1
-    assert delta_stream.buckets_for(10 * 1024**3) == 40
-    assert delta_stream.buckets_for(100 * 1024**4) == delta_stream.MAX_BUCKETS
-
-
-def test_reopened_store_keeps_its_bucket_count(spark, scratch):
-    from tests.edge_feed import edge_feed
-
-    first = delta_stream.VersionStore(spark, f"{scratch}/store", buckets=3)
-    first.seed(edge_feed(spark))
-    reopened = delta_stream.VersionStore(spark, f"{scratch}/store", buckets=50)
-    assert reopened.buckets == 3
-    assert sorted(r.cve_id for r in reopened.core().collect()) == sorted(r.cve_id for r in first.core().collect())
+def ids(store):
+    return sorted(r.cve_id for r in store.versions().collect())
+
+
+def test_a_store_accepts_any_id_and_survives_stops(spark, scratch):
+    # Documents made up for the test.
+    def document(name, day):
+        return f'{{"cveMetadata":{{"cveId":"{name}","datePublished":"2024-05-01T00:00:00Z","dateUpdated":"2024-05-{day}T00:00:00Z"}}}}'
+
+    def deltas(number, *documents):
+        rows = [(number + i, dt.datetime(2025, 1, 3), "updated", d) for i, d in enumerate(documents)]
+        return spark.createDataFrame(rows, "delta_id long, fetched_at timestamp, change_type string, json_data string")
+
+    root = f"{scratch}/store"
+    store = delta_stream.VersionStore(spark, root)
+    assert ids(store) == []
+    store.seed(spark.createDataFrame([(document(f"CVE-2024-000{i}", "01"),) for i in range(5)], "json_data string"))
+    seeded = [f"CVE-2024-000{i}" for i in range(5)]
+    assert ids(store) == seeded
+
+    # A write that stopped half-way leaves a folder without committed files.
+    os.makedirs(f"{root}/000001/changes/stream-0/_temporary/0")
+    os.makedirs(f"{root}/000002/snapshot/_temporary/0")
+    assert ids(store) == seeded
+
+    # The batch runs again, twice; it writes its own folder only.
+    before = sorted(os.listdir(f"{root}/000001/snapshot"))
+    for _ in range(2):
+        store.apply(deltas(1, document("GHSA-abcd", "02"), document("CVE-2024-0001", "03")), "stream-0")
+    assert sorted(os.listdir(f"{root}/000001/snapshot")) == before
+    assert os.listdir(f"{root}/000001/changes") == ["stream-0"]
+    assert ids(store) == seeded + ["GHSA-abcd"]
+
+    store.compact()
+    reopened = delta_stream.VersionStore(spark, root)
+    store.apply(deltas(9, document("CVE-2024-0001", "02")), "stream-1")
+    assert ids(reopened) == seeded + ["GHSA-abcd"]
+    latest = reopened.versions().where("cve_id = 'CVE-2024-0001'").first()
+    assert '2024-05-03' in latest.json_data

@@ -19,7 +19,7 @@ from vulnspark.operators import analytics, approx, bronze, profile, quality, sil
 from vulnspark.plans import pipeline
 from vulnspark.sources import feed as feed_io
 from vulnspark.sources import tables
-from vulnspark.sources.workspace import ensure_checkpoint_dir, fresh_location, stored_bytes
+from vulnspark.sources.workspace import ensure_checkpoint_dir, fresh_location, remove_own_folder
 from vulnspark.streaming import bronze as bronze_stream
 from vulnspark.streaming import deltas as delta_stream
 from vulnspark.streaming.common import stream_source
@@ -113,7 +113,12 @@ def bronze_preview(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stage_json_text(spark: SparkSession, folder: str) -> DataFrame:
-    return feed_io.stage_json_text(read_feed(spark, folder), fresh_location(spark, "staging"))
+    """The documents as staged lines; the staging folder is removed once they are loaded."""
+    ensure_checkpoint_dir(spark)
+    staging = fresh_location(spark, "staging")
+    lines = feed_io.stage_json_text(read_feed(spark, folder), staging).checkpoint()
+    remove_own_folder(spark, staging)
+    return lines
 
 
 def json_lines_scan(spark: SparkSession, folder: str) -> DataFrame:
@@ -129,12 +134,18 @@ def bronze_stream_ingest(spark: SparkSession, folder: str) -> DataFrame:
 # Silver.
 
 
-def silver_core(spark: SparkSession, folder: str) -> DataFrame:
-    return _core(spark, folder)
+def silver_core(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Write the core table to `target`, replacing an earlier one, and return it."""
+    target = target or fresh_location(spark, "core")
+    tables.path_sink(_core(spark, folder), target)
+    return tables.path_scan(spark, target)
 
 
-def silver_affected_products(spark: SparkSession, folder: str) -> DataFrame:
-    return _affected(spark, folder)
+def silver_affected_products(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Write the affected_products table to `target`, replacing an earlier one, and return it."""
+    target = target or fresh_location(spark, "affected_products")
+    tables.path_sink(_affected(spark, folder), target)
+    return tables.path_scan(spark, target)
 
 
 def silver_normalize(spark: SparkSession, folder: str) -> DataFrame:
@@ -383,8 +394,7 @@ def latency_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 
 def _store_after_deltas(spark: SparkSession, folder: str) -> delta_stream.VersionStore:
     work = fresh_location(spark, "versions")
-    buckets = delta_stream.buckets_for(stored_bytes(spark, table_path(folder, FEED)))
-    store = delta_stream.VersionStore(spark, f"{work}/store", YEAR, buckets)
+    store = delta_stream.VersionStore(spark, f"{work}/store", YEAR)
     store.seed(read_feed(spark, folder))
     source, glob = stream_source(spark, table_path(folder, DELTAS))
     delta_stream.apply_change_feed(spark, store, source, f"{work}/checkpoint", glob=glob)

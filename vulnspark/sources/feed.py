@@ -61,25 +61,29 @@ def json_lines_scan(
     absent from every document read as null instead of failing the read.
     With `schema` the inference pass is skipped.
     """
-    inferred = schema or spark.read.option("samplingRatio", sampling_ratio).json(path).schema
-    fields = [f for f in inferred.fields if f.name != "_corrupt_record"]
-    schema = T.StructType(fields + [T.StructField("_corrupt_record", T.StringType())])
-    lines = spark.read.text(path).where(F.trim(F.col("value")) != "")
-    parsed = lines.select(
-        F.col("value"),
-        F.from_json("value", schema, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record"}).alias("p"),
+    inferred = schema or _inferred_schema(spark, path, sampling_ratio)
+    wanted = T.StructType([f for f in inferred.fields if f.name == "cveMetadata"])
+    schema = T.StructType(wanted.fields + [T.StructField("_corrupt_record", T.StringType())])
+    text = F.col("value")
+    parsed = spark.read.text(path).where(text.rlike(r"\S")).select(
+        text, F.from_json(text, schema, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record"}).alias("p")
     )
-    text = F.trim(F.col("value"))
-    corrupt = (
-        F.col("p").isNull()
-        | F.col("p._corrupt_record").isNotNull()
-        | ~text.startswith("{")
-        | ~text.endswith("}")
-    )
-    cve_id = _field_or_null(T.StructType(fields), ["cveMetadata", "cveId"], "p")
+    corrupt = F.col("p").isNull() | F.col("p._corrupt_record").isNotNull() | ~text.rlike(r"^\s*\{") | ~text.rlike(r"\}\s*$")
+    cve_id = _field_or_null(wanted, ["cveMetadata", "cveId"], "p")
     return parsed.select(F.when(~corrupt, cve_id).alias("cve_id"), corrupt.alias("corrupt"))
 
 
+def _inferred_schema(spark: SparkSession, path: str, sampling_ratio: float) -> T.StructType:
+    """The schema of JSON lines; keys that differ only by case are fields of their own."""
+    setting = "spark.sql.caseSensitive"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "true")
+    try:
+        return spark.read.option("samplingRatio", sampling_ratio).json(path).schema
+    finally:
+        spark.conf.set(setting, before)
+
+
 def _field_or_null(schema: T.StructType, path: list[str], prefix: str):
     dtype = schema
     for name in path:

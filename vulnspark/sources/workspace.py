@@ -58,9 +58,3 @@ def remove_own_folder(spark: SparkSession, location: str) -> None:
     fs, path = hadoop_path(spark, location)
     if fs.exists(path):
         fs.delete(path, True)
-
-
-def stored_bytes(spark: SparkSession, location: str) -> int:
-    """Total size of the files at a location (a file or a folder), from file-system metadata."""
-    fs, path = hadoop_path(spark, location)
-    return int(fs.getContentSummary(path).getLength())

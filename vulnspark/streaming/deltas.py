@@ -8,7 +8,7 @@ batch's anti-join only reads the days it touches.
 
 from __future__ import annotations
 
-import re
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,24 +35,6 @@ from vulnspark.streaming.common import (
     utc_day,
 )
 
-# Buckets of the upsert state within each id year: a hash of cve_id, so one
-# batch rewrites only the (year, bucket) partitions it touches.  A store keeps
-# its bucket count for life; `buckets_for` sizes it from the export.
-STATE_BUCKETS = 64
-BYTES_PER_BUCKET = 256 * 1024 * 1024
-MAX_BUCKETS = 1024
-
-
-def buckets_for(export_bytes: int) -> int:
-    """Bucket count giving about BYTES_PER_BUCKET of export per bucket (1 to MAX_BUCKETS)."""
-    return max(1, min(MAX_BUCKETS, -(-export_bytes // BYTES_PER_BUCKET)))
-
-# Partition columns of the version store and its two silver tables.  Record
-# ids carry the year they were reserved in (CVE-2024-1234); changes cluster
-# on recent records, so most batches leave older years' files untouched.
-PARTITIONS = ["id_year", "bucket"]
-
-
 def _delivery_rows(deltas: DataFrame) -> DataFrame:
     parsed = parse_documents(deltas.select("delta_id", "fetched_at", "change_type", "json_data"))
     return parsed.select(
@@ -150,64 +132,68 @@ def delta_hourly_volume(
 
 
 class VersionStore:
-    """Current version of every record, kept as one partitioned parquet table.
+    """Current version of every record: a snapshot, and the changes since.
 
     Each stored row is a record's current version (VERSION_COLUMNS) with its
-    derived silver row and affected entries (PAYLOAD_COLUMNS), partitioned by
-    the id's year and a hash bucket.  The core and affected_products tables
-    are projections of it, so they can never disagree with the versions.
-    Applying a batch parses only the incoming documents and rewrites only the
-    partitions they touch, each of which keeps at least the incoming record;
-    because the choice of current version is a max, applying the same
-    versions twice, or in another order, gives the same table.
+    derived silver row and affected entries (PAYLOAD_COLUMNS).  The core and
+    affected_products tables are projections of it, so they can never
+    disagree with the versions.
+
+    A batch of changes goes to a folder of its own, so applying it parses only
+    the incoming documents and never touches stored ones; a batch that runs
+    again replaces its own folder.  `compact` folds the changes into a new
+    snapshot.  Snapshots are numbered, each with its changes beside it; the
+    last complete one counts, so a stop while one is written changes nothing.
+    Because the choice of current version is a max, applying the same
+    versions twice, or in another order, gives the same table.  Seeding and
+    compacting must not run at the same time as other writes.
     """
 
-    def __init__(self, spark: SparkSession, root: str, year: int = 2024, buckets: int = STATE_BUCKETS):
+    def __init__(self, spark: SparkSession, root: str, year: int = 2024):
         self.spark = spark
         self.root = root
         self.year = year
-        # A store keeps the bucket count it was created with (it is part of
-        # the folder name), so reopening it never re-hashes records.
-        self.buckets = self._existing_buckets() or buckets
+        no_deltas = spark.createDataFrame([], DELTA_SCHEMA)
+        self.schema = current_versions(delta_versions(no_deltas, payload=True)).schema
 
-    def _existing_buckets(self) -> int | None:
+    def _folder(self, number: int) -> str:
+        return f"{self.root}/{number:06d}"
+
+    def _current(self) -> int:
+        """Number of the last complete snapshot; 0 before the first."""
         fs, path = hadoop_path(self.spark, self.root)
-        if not fs.exists(path):
-            return None
-        for status in fs.listStatus(path):
-            match = re.fullmatch(r"records-([0-9]+)-buckets", status.getPath().getName())
-            if match:
-                return int(match.group(1))
-        return None
-
-    @property
-    def path(self) -> str:
-        return f"{self.root}/records-{self.buckets}-buckets"
-
-    def _partition(self, df: DataFrame) -> DataFrame:
-        year = F.regexp_extract(F.col("cve_id"), r"^[A-Za-z]+-([0-9]{4})-", 1)
-        return df.withColumn("id_year", F.when(year != "", year).otherwise(F.lit("other"))).withColumn(
-            "bucket", F.pmod(F.xxhash64("cve_id"), F.lit(self.buckets)).cast("int")
-        )
+        names = [status.getPath().getName() for status in fs.listStatus(path)] if fs.exists(path) else []
+        complete = (int(n) for n in names if location_exists(self.spark, f"{self.root}/{n}/snapshot/_SUCCESS"))
+        return max(complete, default=0)
+
+    def _write_snapshot(self, records: DataFrame) -> None:
+        records.write.mode("overwrite").parquet(f"{self._folder(self._current() + 1)}/snapshot")
+
+    def _read(self, path: str) -> DataFrame:
+        if not location_exists(self.spark, path):
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).option("recursiveFileLookup", True).parquet(path)
 
     def seed(self, feed: DataFrame) -> None:
-        """Start the store from an export (replaces any earlier store)."""
-        current = current_versions(export_versions(feed, payload=True))
-        overwrite_partitions(self._partition(current), self.path, PARTITIONS, mode="static")
-
-    def apply(self, deltas: DataFrame) -> None:
-        """Upsert the versions carried by a batch of change-feed rows."""
-        incoming = self._partition(delta_versions(deltas, payload=True))
-        touched = incoming.select(*PARTITIONS).distinct()
-        if location_exists(self.spark, self.path):
-            stored = self.spark.read.parquet(self.path).join(touched, PARTITIONS, "left_semi")
-            merged = apply_versions(stored.drop(*PARTITIONS), incoming.drop(*PARTITIONS))
-        else:
-            merged = current_versions(incoming.drop(*PARTITIONS))
-        overwrite_partitions(self._partition(merged), self.path, PARTITIONS)
+        """Start the store from an export (replaces any earlier content)."""
+        self._write_snapshot(current_versions(export_versions(feed, payload=True)))
+
+    def apply(self, deltas: DataFrame, batch: str | None = None) -> None:
+        """Upsert the versions carried by change-feed rows; `batch` names them for a repeated run."""
+        incoming = current_versions(delta_versions(deltas, payload=True))
+        incoming.write.mode("overwrite").parquet(f"{self._folder(self._current())}/changes/{batch or uuid.uuid4().hex}")
+
+    def compact(self) -> None:
+        """Fold all changes into a new snapshot, which makes later reads cheaper."""
+        self._write_snapshot(self.records())
 
     def records(self) -> DataFrame:
-        return self.spark.read.parquet(self.path).drop(*PARTITIONS)
+        """All current versions; only records with changes are compared and shuffled whole."""
+        folder = self._folder(self._current())
+        snapshot, changes = self._read(f"{folder}/snapshot"), self._read(f"{folder}/changes")
+        changed = changes.select("cve_id").distinct()
+        touched = apply_versions(snapshot.join(changed, "cve_id", "left_semi"), changes)
+        return snapshot.join(changed, "cve_id", "left_anti").unionByName(touched)
 
     def versions(self) -> DataFrame:
         return self.records().select(*VERSION_COLUMNS)
@@ -231,6 +217,7 @@ def apply_change_feed(
     stream = file_stream(spark, source_folder, DELTA_SCHEMA, glob, max_files_per_trigger)
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        store.apply(batch)
+        stream_id = spark.read.json(f"{checkpoint}/metadata").first()["id"]
+        store.apply(batch, f"{stream_id}-{batch_id}")
 
     run_to_completion(stream.writeStream.foreachBatch(each_batch), checkpoint)
