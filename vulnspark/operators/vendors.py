@@ -9,11 +9,12 @@ keeps a vendor named by a tenth of all rows from landing on one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vulnspark.functions.dates import utc_month, utc_year
 from vulnspark.functions.numbers import half_up_mean, thousandths
+from vulnspark.operators.analytics import vendor_counts
 from vulnspark.operators.layers_sql import SILVER_TABLES_SQL, mean_sql
 
 
@@ -152,3 +153,24 @@ VENDOR_NAME_VARIANTS_SQL = SILVER_TABLES_SQL + """
 SELECT vendor_key, vendor, rows, cves FROM per_vendor
 WHERE vendor_key IN (SELECT vendor_key FROM per_vendor GROUP BY vendor_key HAVING count(*) > 1)
 """
+
+
+def vendor_alias_ranking(affected: DataFrame, n: int = 25) -> DataFrame:
+    """The n top vendors with case and outer white space folded, beside their best exact spelling.
+
+    Only the n spellings shown are placed in the exact ranking, each by
+    counting the spellings up to it, so nothing is ranked as a whole.
+    """
+    folded = F.lower(F.regexp_replace("vendor", r"(?U)\A\s+|\s+\z", ""))
+    merged = vendor_counts(affected.withColumn("vendor", folded))
+    order = [F.desc("vulnerability_count"), F.asc("vendor")]
+    top = merged.orderBy(*order).limit(n).withColumn("position", F.row_number().over(Window.orderBy(*order)))
+
+    exact = vendor_counts(affected).select(F.struct((-F.col("vulnerability_count")).alias("rank"), "vendor").alias("place"), folded.alias("alias"))
+    best = exact.groupBy("alias").agg(F.min("place").alias("best"), F.count("*").alias("spellings"))
+    shown = best.join(F.broadcast(top), best["alias"] == top["vendor"])  # n rows
+    placed = exact.select("place").join(F.broadcast(shown), F.col("place") <= F.col("best"))
+    columns = ["position", "vendor", "vulnerability_count", "affected_products_count", "spellings", "best"]
+    return placed.groupBy(*columns).agg(F.count("*").cast("int").alias("exact_position")).select(
+        *columns[:-1], F.col("best.vendor").alias("exact_vendor"), "exact_position", (-F.col("best.rank")).alias("exact_count")
+    ).orderBy("position")

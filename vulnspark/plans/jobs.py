@@ -462,3 +462,7 @@ def assigner_latency_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 
 def delta_lag_by_hour(spark: SparkSession, folder: str) -> DataFrame:
     return versions.delta_lag_by_hour(read_deltas(spark, folder))
+
+
+def vendor_alias_ranking(spark: SparkSession, folder: str) -> DataFrame:
+    return vendors.vendor_alias_ranking(_affected(spark, folder))
