@@ -17,29 +17,47 @@ from vulnspark.llm.similar_documents import keep_one_of_each_group
 from vulnspark.llm.token_files import default_tokenizer, tokenize
 from vulnspark.sources.workspace import fresh_location
 
+BATCH_ROWS = 1000
+
+
+def send_few_texts(spark: SparkSession) -> None:
+    """Let Spark hand at most ``BATCH_ROWS`` texts at a time to Python.
+
+    Every core holds a batch in the JVM and one in Python, and texts are long.
+    A lower setting of the session stays.
+    """
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(spark.conf.get(name)) <= BATCH_ROWS:
+        spark.conf.set(name, str(BATCH_ROWS))
+
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that the quality rules reject."""
+    send_few_texts(spark)
     return keep_good(docs)
 
 
 def drop_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of similar ones."""
+    send_few_texts(spark)
     return keep_one_of_each_group(docs)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold passages of the benchmark."""
+    send_few_texts(spark)
     return remove_leaks(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat and sample documents until each source has its target size."""
+    send_few_texts(spark)
     return mix(docs)
 
 
 def write_token_files(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Write the documents as token files and return the index of these files."""
+    send_few_texts(spark)
     return tokenize(spark, docs, default_tokenizer())
 
 
