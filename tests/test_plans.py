@@ -71,7 +71,7 @@ def _nodes_parsing_records(df) -> list[str]:
     found = []
     for line in df._jdf.queryExecution().optimizedPlan().toString().split("\n"):
         node = line.strip(" :+-")
-        if "from_json(StructField(cveMetadata" in node:
+        if "from_json(" in node and "StructField(cveMetadata" in node:
             found.append(node.split(" ")[0])
     return found
 

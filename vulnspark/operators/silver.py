@@ -77,15 +77,19 @@ def core_and_affected_from_feed(
     """Both silver tables straight from a raw feed.
 
     With `materialize`, each document is parsed once into a narrow per-record
-    projection (core columns and the affected entries) that is checkpointed
-    to the shared checkpoint folder; both tables are then read from it.  Use
+    projection that is checkpointed to the shared checkpoint folder; both
+    tables are then read from it, without `description` and `versions`, by far
+    the longest fields, since Spark cannot prune a checkpoint.  Use
     it when a plan reads both tables, as a join does: otherwise each side of
     the plan scans and parses the raw documents on its own.
     """
     bronze = bronze_from_parsed(parse_feed(feed), year, keep_doc=True)
     if not materialize:
         return silver_core(bronze), silver_affected_products(bronze)
-    records = bronze.select(F.struct(*core_columns()).alias("core"), cna("affected").alias("affected"))
+    records = bronze.select(
+        F.struct(*core_columns()).dropFields("description").alias("core"),
+        F.transform(cna("affected"), lambda entry: entry.dropFields("versions")).alias("affected"),
+    )
     records = records.checkpoint(eager=True)
     core = records.select("core.*")
     entries = records.select(F.col("core.cve_id").alias("cve_id"), F.explode("affected").alias("entry"))
@@ -93,7 +97,6 @@ def core_and_affected_from_feed(
         "cve_id",
         F.col("entry.vendor").alias("vendor"),
         F.col("entry.product").alias("product"),
-        F.col("entry.versions").alias("versions"),
     )
     return core, affected
 
