@@ -18,6 +18,8 @@ from vulnspark.llm.token_files import default_tokenizer, tokenize
 from vulnspark.sources.workspace import fresh_location
 
 BATCH_ROWS = 1000
+SHINGLE_WORDS, SIMILAR = 5, (80, 100)
+"""Documents that share four fifths of their runs of five words are near copies."""
 
 
 def send_few_texts(spark: SparkSession) -> None:
@@ -40,7 +42,7 @@ def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 def drop_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of similar ones."""
     send_few_texts(spark)
-    return keep_one_of_each_group(docs)
+    return keep_one_of_each_group(docs, SHINGLE_WORDS, SIMILAR)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

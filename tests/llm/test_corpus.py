@@ -12,6 +12,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from vulnspark.llm import decontamination, elias_fano, licenses, mixing, personal_data, quality_classifier, quality_rules, secrets, similar_documents, statistics, token_files, url_filter
 from vulnspark.llm.spans import digest
 
@@ -106,6 +107,23 @@ def test_similar_groups_match_brute_force(spark):
     assert found == {i: (len(sets[i]), group[i]) for i in range(len(sets))} | {1000: (0, 1000), 1001: (0, 1001)}
 
 
+def test_pipeline_drops_near_copies_from_four_fifths_on(spark):
+    words = [f"w{i}" for i in range(96)]
+    # Two changed words leave 82 of 102 runs of five words in common, but only 85 of 101 runs of four.
+    near = [*words[:30], "x", *words[31:70], "y", *words[71:]]
+    far = [*words[:20], "x", *words[21:50], "y", *words[51:80], "z", *words[81:]]
+    frame = spark.createDataFrame([(1, " ".join(words)), (2, " ".join(near)), (3, " ".join(far))], "doc_id long, text string")
+    assert {r.doc_id for r in corpus_pipeline.drop_similar(spark, frame, "").collect()} == {1, 3}
+    assert similar_documents.keep_one_of_each_group(frame).count() == 3
+
+
+def test_bands_miss_as_few_pairs_at_any_similarity():
+    assert similar_documents.band_shape((85, 100)) == (40, 6)
+    for percent in range(5, 101, 5):
+        bands, length = similar_documents.band_shape((percent, 100))
+        assert (1 - (percent / 100) ** length) ** bands <= similar_documents.MISSED
+
+
 def test_elias_fano_round_trip():
     random_numbers = np.random.default_rng(6)
     for count, top in [(0, 1), (1, 5), (700, 3), (700, 10**12)]:

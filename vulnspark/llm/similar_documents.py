@@ -1,16 +1,17 @@
 """Groups of documents that share most of their word shingles.
 
-A document's set holds its distinct runs of four words, A to Z in lower case.
-Two documents link when the Jaccard similarity of their sets is 0.85 or more;
-groups are the connected components of the links.  A document without words
-links with nothing, and neither does a null text.
+A document's set holds its distinct runs of some words (``width``, four unless
+given), A to Z in lower case.  Two documents link when the Jaccard similarity
+of their sets is at least ``wanted`` (0.85 unless given); groups are the
+connected components of the links.  A document without words links with
+nothing, and neither does a null text.
 
 1. Every text is read once and leaves a few numbers: the size of its set, a
-   hash of the set, and 40 band hashes, each made of six minimum hashes.
+   hash of the set, and some band hashes, each made of a few minimum hashes.
    Copies have equal hashes and go on as one set.
-2. Sets that share a band hash belong to one cluster.  Two sets with a
-   similarity of 0.85 share none with a chance of 6 in a billion; unrelated
-   sets hardly ever share one.
+2. Sets that share a band hash belong to one cluster.  Two sets that are just
+   similar enough share none with a chance of at most 6 in a billion, whatever
+   similarity is wanted; unrelated sets hardly ever share one.
 3. Each cluster is searched for links with a signature tree, token by token
    where the tree can't exclude a pair.  Clusters over ``BLOCK_TOKENS`` are
    cut into blocks, and every pair of blocks is searched by a task of its own.
@@ -20,6 +21,8 @@ Nothing about single documents passes through the driver.
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -34,21 +37,41 @@ SHINGLE_WORDS = 4
 WANTED = (85, 100)
 """Least similarity, as a fraction."""
 
-BANDS, BAND_HASHES = 40, 6
+MISSED = 6e-9
+"""Highest chance that two sets with the least similarity share no band."""
+HASHES = 240
+"""Minimum hashes of a set, unless single ones in more bands are needed."""
 BLOCK_TOKENS = 2_000_000
 
-_SLOPES = (np.random.default_rng(11).integers(0, 1 << 31, BANDS * BAND_HASHES, dtype=np.uint32) * np.uint32(2) + np.uint32(1))[:, None]
 _STEP = 512
 
 
-def band_hashes(tokens: np.ndarray) -> np.ndarray:
-    """One hash for each band of minimum hashes of a set."""
+def band_shape(wanted: tuple[int, int]) -> tuple[int, int]:
+    """How many bands there are and how many minimum hashes each has.
+
+    Longer bands bring fewer unrelated sets together, so they are as long as
+    ``MISSED`` allows.
+    """
+    similarity = min(wanted[0] / wanted[1], 0.99)
+    for length in range(HASHES, 0, -1):
+        if (1 - similarity**length) ** (HASHES // length) <= MISSED:
+            return HASHES // length, length
+    return math.ceil(math.log(MISSED) / math.log1p(-similarity)), 1
+
+
+def slopes(count: int) -> np.ndarray:
+    """The odd factors of the minimum hashes."""
+    return (np.random.default_rng(11).integers(0, 1 << 31, count, dtype=np.uint32) * np.uint32(2) + np.uint32(1))[:, None]
+
+
+def band_hashes(tokens: np.ndarray, factors: np.ndarray, count: int) -> np.ndarray:
+    """One hash for each of ``count`` bands of minimum hashes of a set."""
     short = (tokens >> np.uint64(32)).astype(np.uint32)
-    least = np.full(len(_SLOPES), 0xFFFFFFFF, np.uint32)
+    least = np.full(len(factors), 0xFFFFFFFF, np.uint32)
     for start in range(0, len(short), _STEP):
-        np.minimum(least, (_SLOPES * short[None, start : start + _STEP]).min(axis=1), out=least)
-    bands = np.arange(BANDS, dtype=np.uint64)
-    for column in least.reshape(BANDS, BAND_HASHES).T:
+        np.minimum(least, (factors * short[None, start : start + _STEP]).min(axis=1), out=least)
+    bands = np.arange(count, dtype=np.uint64)
+    for column in least.reshape(count, -1).T:
         bands = mix(bands + column)
     return mix(bands)
 
@@ -60,8 +83,10 @@ def shingle_sets(column: pa.Array, width: int):
             yield np.unique(runs)
 
 
-def sketch(text: Column, width: int = SHINGLE_WORDS) -> Column:
+def sketch(text: Column, width: int = SHINGLE_WORDS, wanted: tuple[int, int] = WANTED) -> Column:
     """Struct of n_shingles, set (a hash of the whole set) and bands for each text."""
+    count, length = band_shape(wanted)
+    factors = slopes(count * length)
 
     @F.arrow_udf("struct<n_shingles: bigint, set: bigint, bands: array<bigint>>")
     def sketches(column: pa.Array) -> pa.Array:
@@ -70,7 +95,7 @@ def sketch(text: Column, width: int = SHINGLE_WORDS) -> Column:
             sizes.append(len(tokens))
             whole = mix(mix(tokens).sum(keepdims=True) + np.uint64(len(tokens))) if len(tokens) else np.zeros(1, np.uint64)
             sets.append(whole.view(np.int64)[0])
-            bands.append(band_hashes(tokens).view(np.int64) if len(tokens) else np.empty(0, np.int64))
+            bands.append(band_hashes(tokens, factors, count).view(np.int64) if len(tokens) else np.empty(0, np.int64))
         ends = np.cumsum([0, *map(len, bands)]).astype(np.int32)
         flat = pa.array(np.concatenate([np.empty(0, np.int64), *bands]))
         arrays = [pa.array(sizes, pa.int64()), pa.array(sets, pa.int64()), pa.ListArray.from_arrays(pa.array(ends), flat)]
@@ -96,18 +121,18 @@ def clusters(sets: DataFrame) -> DataFrame:
     return connected_components(banded.join(shared.select("band", "head"), "band").select("set", "head").distinct())
 
 
-def search_cluster(table: pa.Table) -> pa.Table:
+def search_cluster(table: pa.Table, wanted: tuple[int, int] = WANTED) -> pa.Table:
     """The links that connect the sets of one cluster, or of two blocks of one."""
     sets = table.column("set").to_numpy()
     kept = np.sort(np.unique(sets, return_index=True)[1])  # repeated rows bring their set twice
     own = table.column("tokens").cast(pa.large_binary())
     own = (own if len(kept) == len(sets) else own.take(pa.array(kept))).combine_chunks()
     sizes = np.diff(np.frombuffer(own.buffers()[1], np.int64)[: len(own) + 1]) // 8
-    tree = SignatureTree(np.frombuffer(own.buffers()[2], np.uint64)[: sizes.sum()], sizes, WANTED)
+    tree = SignatureTree(np.frombuffer(own.buffers()[2], np.uint64)[: sizes.sum()], sizes, wanted)
     return pa.table({"a": sets[kept], "b": sets[kept][tree.components()]})
 
 
-def linked_sets(documents: DataFrame, sets: DataFrame) -> DataFrame:
+def linked_sets(documents: DataFrame, sets: DataFrame, width: int, wanted: tuple[int, int]) -> DataFrame:
     """node and component of all sets that link with another.
 
     ``sets`` has set, n_shingles, bands and first (doc_id and key of a document
@@ -122,26 +147,33 @@ def linked_sets(documents: DataFrame, sets: DataFrame) -> DataFrame:
     members = sized(stored(members))
     texts = documents.join(members, same(documents, members, {"key": "of_key", "doc_id": "of_id"}))
     pairs = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")
-    dealt = texts.select("set", "cluster", "block", tokens_of(F.col("text")).alias("tokens"), "blocks").select("*", pairs)
+    dealt = texts.select("set", "cluster", "block", tokens_of(F.col("text"), width).alias("tokens"), "blocks").select("*", pairs)
     dealt = dealt.select("set", "tokens", "cluster", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
-    return connected_components(dealt.groupBy("cluster", "low", "high").applyInArrow(search_cluster, "a bigint, b bigint"))
 
+    def search(table: pa.Table) -> pa.Table:
+        return search_cluster(table, wanted)
+
+    return connected_components(dealt.groupBy("cluster", "low", "high").applyInArrow(search, "a bigint, b bigint"))
 
-def similar_groups(documents: DataFrame) -> DataFrame:
+
+def similar_groups(documents: DataFrame, width: int = SHINGLE_WORDS, wanted: tuple[int, int] = WANTED) -> DataFrame:
     """doc_id, key, n_shingles, component_id and first of every document.
 
+    Sets hold runs of ``width`` words; ``wanted`` is the least similarity of a
+    link, as a fraction.
+
     ``key`` is a hash of the text.  ``component_id`` is the least doc_id of the
     document's group and ``first`` the struct of doc_id and key of one document
     of the group with that id (of the document itself, if it links with nothing).
     """
     keyed = documents.select("doc_id", "text", F.xxhash64("text").alias("key"))
-    rows = stored(keyed.select("doc_id", "key", sketch(F.col("text")).alias("s")).select("doc_id", "key", "s.*"))
+    rows = stored(keyed.select("doc_id", "key", sketch(F.col("text"), width, wanted).alias("s")).select("doc_id", "key", "s.*"))
     # Documents without an id come last, so that a group is named by an id if it has one.
     named = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "key")
     sets = rows.where("n_shingles > 0").groupBy("set").agg(
         F.min(named).alias("first"), F.any_value("n_shingles").alias("n_shingles"), F.any_value("bands").alias("bands")
     )
-    links = linked_sets(keyed, sets)
+    links = linked_sets(keyed, sets, width, wanted)
     firsts = rows.where("n_shingles > 0").groupBy("set").agg(F.min(named).alias("own"))
     linked = firsts.join(links, firsts["set"] == links["node"]).select("set", "component", "own")
     least = linked.groupBy("component").agg(F.min("own").alias("first"))
@@ -152,12 +184,12 @@ def similar_groups(documents: DataFrame) -> DataFrame:
     return worded.unionByName(alone).select("doc_id", "key", "n_shingles", F.col("first.doc_id").alias("component_id"), "first")
 
 
-def keep_one_of_each_group(documents: DataFrame) -> DataFrame:
+def keep_one_of_each_group(documents: DataFrame, width: int = SHINGLE_WORDS, wanted: tuple[int, int] = WANTED) -> DataFrame:
     """The documents without those that are similar to a kept one.
 
     Of repeated rows one stays.  Documents without words stay as well.
     """
-    groups = similar_groups(documents)
+    groups = similar_groups(documents, width, wanted)
     firsts = groups.where(F.col("doc_id").eqNullSafe(F.col("first.doc_id")) & (F.col("key") == F.col("first.key")))
     kept = stored(firsts.select(F.col("doc_id").alias("kept_id"), F.col("key").alias("kept_key")).distinct())
     row, key = free_name(documents, "row"), free_name(documents, "key")
