@@ -169,6 +169,31 @@ def test_leaks_are_found_with_a_few_edits(spark):
     assert {r.doc_id for r in decontamination.remove_leaks(documents, benchmark).collect()} == {3, 4, 5}
 
 
+def test_excerpts_leak_wherever_they_start():
+    def fewest_edits(region: str, text: str) -> int:
+        row = [0] * (len(text) + 1)
+        for i, letter in enumerate(region, 1):
+            new = [i]
+            for j, other in enumerate(text, 1):
+                new.append(min(row[j - 1] + (letter != other), row[j] + 1, new[-1] + 1))
+            row = new
+        return min(row)
+
+    chosen = random.Random(9)
+    item = "".join(chosen.choice("abcdefghij klmnop") for _ in range(330)).replace("  ", " x").strip()
+    index = decontamination.build_index([(7, item)])
+    texts = [f"some other words {item[start : start + 100]}" for start in range(len(item) - 99)]
+    assert all(leaks and leaks[0]["edits"] == 0 for leaks in index.matches(pa.array(texts)))
+    for edits in (3, 5, 7):
+        part = list(item[40:150])
+        for place in chosen.sample(range(3, 107), edits):
+            part[place] = chosen.choice(["", "#", part[place] + "#"])
+        text = "before " + "".join(part) + " after"
+        counts = [fewest_edits(item[start : start + 100], text) for start in range(len(item) - 99)]
+        near = [count for count in counts if count <= 5]
+        assert index.matches(pa.array([text])) == [[{"item": 7, "regions": len(near), "edits": min(near)}] if near else []]
+
+
 def test_page_rules_and_reputation(spark):
     urls = ["http://a.example.NET/en/1", "http://example.net/de/", "https://x.org/fr/?q", "http://bad.test/1", "nothing", None, "http://notnet/en/"]
     rows = [(i, url, True) for i, url in enumerate(urls)] + [(100 + i, "http://bad.test/x", False) for i in range(60)] + [(200 + i, f"http://h{i % 9}.ok/x", True) for i in range(90)]

@@ -1,15 +1,18 @@
 """Find passages of a benchmark in documents, also where they were edited a little.
 
 Both sides are compared as UTF-8 with A to Z in lower case and every run of
-white space as one space.  The items of the benchmark are cut into overlapping
-regions of about 100 characters; a document leaks an item when it holds one of
-the item's regions with at most ``EDIT_SHARE`` of its length in edits.
+white space as one space.  A region is any stretch of ``REGION`` bytes of a
+benchmark item, or the whole item if that is shorter; a document leaks an item
+when it holds one of the item's regions with at most ``EDIT_SHARE`` of its
+length in edits.  So an excerpt is found wherever in the item it starts.
 
 A region of length n that occurs with at most e edits shares at least
 n + 1 - q * (e + 1) of its q-grams with the document, and they all lie on
-neighbouring diagonals (the q-gram lemma).  So the shared q-grams are counted
-in overlapping bands of diagonals, bands with too few are dropped, and the
-others are verified by an alignment that stays inside the band.
+neighbouring diagonals (the q-gram lemma).  So the q-grams that a document
+shares with an item are gathered in overlapping bands of diagonals, and only
+regions with enough of them in one band are verified: by counting the
+differences along each diagonal and, where that doesn't decide, by an
+alignment that stays near the band.
 
 The benchmark goes to the executors in blocks of at most ``BLOCK_BYTES``;
 the documents are read once for each block and never shuffled.  Null and empty
@@ -19,6 +22,7 @@ match nothing.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -34,6 +38,8 @@ REGION = 100
 EDIT_SHARE = 0.05
 LEAST_ITEM = 32
 BLOCK_BYTES = 4 << 20
+TOGETHER = 4096
+"""Regions of an item that are verified together."""
 _TABLE_BITS = 22
 
 
@@ -57,32 +63,49 @@ def grams(data: np.ndarray) -> np.ndarray:
     return mix(mix(eight[:count]) + eight[Q - 8 : Q - 8 + count])
 
 
-def edits(region: np.ndarray, text: np.ndarray, first: int, width: int) -> int:
-    """Least edits that turn ``region`` into a part of ``text``.
+def edits(item: np.ndarray, starts: np.ndarray, length: int, text: np.ndarray, first: int, width: int, budget: int) -> np.ndarray:
+    """Least edits that turn the region from each of ``starts`` into a part of ``text``.
 
     Only alignments on the ``width`` diagonals from ``first`` on count; a
-    diagonal is a position of the text less one of the region.
+    diagonal is a position of the text less one of the item.  If a region
+    occurs unchanged, the others' numbers may be too high, but not over
+    ``budget`` if the least is not.
     """
-    far = len(region) + 1
-    lane = np.arange(width)
-    starts = first + lane
-    row = np.where((starts >= 0) & (starts <= len(text)), 0, far)
-    padded = np.concatenate([text, [0]])
-    for i, letter in enumerate(region):
-        at = starts + i
-        inside = (at >= 0) & (at < len(text))
-        same = inside & (padded[np.where(inside, at, -1)] == letter)
-        row = np.minimum(np.where(inside, row + ~same, far), np.append(row[1:], far) + 1)
-        row = np.minimum.accumulate(row - lane) + lane  # letters that only the text has
-    return int(row.min())
+    own = starts - starts[0]
+    letters = item[starts[0] : starts[-1] + length]
+    lane = np.arange(width)[:, None]
+    at = starts[0] + first + lane + np.arange(len(letters))
+    inside = (at >= 0) & (at < len(text))
+    differs = ~inside | (text[np.clip(at, 0, len(text) - 1)] != letters)
+    total = np.concatenate([np.zeros((width, 1), np.int32), np.cumsum(differs, axis=1, dtype=np.int32)], axis=1)
+    least = (total[:, own + length] - total[:, own]).min(axis=0)
+    unsure = np.flatnonzero(least > (0 if least.min() else budget))
+    if not len(unsure):
+        return least
+    own, far = own[unsure], length + 1
+    costs = np.where(inside, differs, far).astype(np.int16)
+    begin = starts[unsure] + first + lane
+    lane = lane.astype(np.int16)
+    row = np.where((begin >= 0) & (begin <= len(text)), 0, far).astype(np.int16)
+    for i in range(length):
+        moved = row + costs[:, own + i]
+        np.minimum(moved[:-1], row[1:] + 1, out=moved[:-1])
+        row = np.minimum.accumulate(moved - lane, axis=0) + lane  # letters that only the text has
+    least[unsure] = np.minimum(least[unsure], row.min(axis=0))
+    return least
 
 
 @dataclass
 class Index:
-    """The regions of some benchmark items and their q-grams, sorted."""
+    """Some benchmark items and their q-grams, sorted.
 
-    items: np.ndarray
-    regions: list[np.ndarray]
+    ``lengths``, ``budgets`` and ``needed`` hold the length of each item's
+    regions, the edits they may have and the q-grams they must share.
+    """
+
+    ids: list[int | None]
+    items: list[np.ndarray]
+    lengths: np.ndarray
     budgets: np.ndarray
     needed: np.ndarray
     grams: np.ndarray
@@ -95,22 +118,36 @@ class Index:
         found: list[list[dict]] = []
         for data, offsets in pieces(column):
             data, offsets = plain(data, offsets)
-            leaks: list[dict] = [{} for _ in offsets[1:]]
-            for text, region, band in zip(*(x.tolist() for x in self._bands(data, offsets))):
-                step = int(self.budgets[region]) + 1
+            held: list[dict] = [{} for _ in offsets[1:]]
+            for text, item, band, places in self._bands(data, offsets):
                 own = data[offsets[text] : offsets[text + 1]]
-                first = band * step - int(offsets[text])
-                low = max(0, first - step)
-                part = own[low : first + 3 * step + len(self.regions[region])]
-                count = edits(self.regions[region], part, first - low - step, 4 * step)
-                if count <= self.budgets[region]:
-                    item = leaks[text].setdefault(int(self.items[region]), {})
-                    item[region] = min(count, item.get(region, count))
-            found += [[{"item": i, "regions": len(r), "edits": min(r.values())} for i, r in sorted(own.items())] for own in leaks]
+                for starts, counts in self._verified(item, places, own, band * (int(self.budgets[item]) + 1) - int(offsets[text])):
+                    regions = held[text].setdefault(item, {})
+                    regions.update((start, min(count, regions.get(start, count))) for start, count in zip(starts, counts))
+            for items in held:
+                leaks: dict = {}
+                for item, regions in items.items():
+                    leak = leaks.setdefault(self.ids[item], {"item": self.ids[item], "regions": 0, "edits": REGION})
+                    leak["regions"] += len(regions)
+                    leak["edits"] = min(leak["edits"], *regions.values())
+                found.append(list(leaks.values()))
         return found
 
-    def _bands(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """(text, region, band) with as many shared q-grams as the lemma asks for."""
+    def _verified(self, item: int, places: np.ndarray, text: np.ndarray, first: int) -> Iterator[tuple[list[int], list[int]]]:
+        """Starts and edits of the regions that a text holds near a band with shared q-grams at ``places``."""
+        length, budget = int(self.lengths[item]), int(self.budgets[item])
+        starts = np.arange(len(self.items[item]) - length + 1)
+        shared = np.searchsorted(places, starts + length - Q, "right") - np.searchsorted(places, starts)
+        starts = starts[shared >= self.needed[item]]
+        for some in np.split(starts, np.flatnonzero(np.diff(starts // TOGETHER)) + 1):
+            if len(some):
+                counts = edits(self.items[item], some, length, text, first - budget - 1, 4 * (budget + 1), budget)
+                kept = counts <= budget
+                if kept.any():
+                    yield some[kept].tolist(), counts[kept].tolist()
+
+    def _bands(self, data: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[int, int, int, np.ndarray]]:
+        """text, item, band and the sorted places in the item of the q-grams shared there, if they may be enough."""
         own = grams(data)
         at = np.flatnonzero(self.table[(own >> np.uint64(64 - _TABLE_BITS)).astype(np.int64)])
         low, high = np.searchsorted(self.grams, own[at], "left"), np.searchsorted(self.grams, own[at], "right")
@@ -118,44 +155,43 @@ class Index:
         hit = np.repeat(low - np.cumsum(times) + times, times) + np.arange(times.sum())
         at = np.repeat(at, times)
         text = np.searchsorted(offsets, at, "right") - 1
-        region = self.owners[hit]
-        band = (at - self.places[hit]) // (self.budgets[region] + 1)
+        item, place = self.owners[hit], self.places[hit]
+        band = (at - place) // (self.budgets[item] + 1)
         # A band covers two steps of diagonals, so every run of e + 1 of them lies in one.
-        keys = np.concatenate([np.stack([text, region, band]), np.stack([text, region, band - 1])], axis=1)
+        keys = np.concatenate([np.stack([text, item, band]), np.stack([text, item, band - 1])], axis=1)
         order = np.lexsort(keys[::-1])
-        keys = keys[:, order]
+        keys, place = keys[:, order], np.tile(place, 2)[order]
         heads = np.flatnonzero(np.append(True, (keys[:, 1:] != keys[:, :-1]).any(axis=0))) if keys.shape[1] else order
-        counts = np.diff(np.append(heads, keys.shape[1]))
-        text, region, band = keys[:, heads]
-        enough = counts >= self.needed[region]
-        return text[enough], region[enough], band[enough]
+        ends = np.append(heads[1:], keys.shape[1])[: len(heads)]
+        enough = ends - heads >= self.needed[keys[1, heads]]
+        for head, end in zip(heads[enough].tolist(), ends[enough].tolist()):
+            yield *keys[:, head].tolist(), np.sort(place[head:end])
 
 
-def build_index(items: list[tuple[int, str]]) -> Index:
-    """Index the regions of benchmark items, given as id and text."""
-    owners, regions = [], []
-    for item, text in items:
+def build_index(rows: list[tuple[int | None, str]]) -> Index:
+    """Index benchmark items, given as id and text."""
+    ids, items = [], []
+    for item, text in rows:
         data = np.frombuffer((text or "").strip().encode(), np.uint8)
         data, _ = plain(data, np.array([0, len(data)]))
-        if len(data) < LEAST_ITEM:
-            continue
-        starts = np.unique(np.linspace(0, max(0, len(data) - REGION), 1 + -(-max(0, len(data) - REGION) // (REGION // 2))).astype(int))
-        regions += [data[start : start + REGION] for start in starts]
-        owners += [item] * len(starts)
-    lengths = np.array([len(region) for region in regions], np.int64)
+        if len(data) >= LEAST_ITEM:
+            ids.append(item)
+            items.append(data)
+    lengths = np.array([min(len(item), REGION) for item in items], np.int64)
     budgets = (lengths * EDIT_SHARE).astype(np.int64)
-    found = [grams(region) for region in regions]
+    found = [grams(item) for item in items]
     values = np.concatenate([np.empty(0, np.uint64), *found])
     order = np.argsort(values, kind="stable")
     table = np.zeros(1 << _TABLE_BITS, bool)
     table[(values >> np.uint64(64 - _TABLE_BITS)).astype(np.int64)] = True
     return Index(
-        items=np.array(owners, np.int64),
-        regions=regions,
+        ids=ids,
+        items=items,
+        lengths=lengths,
         budgets=budgets,
         needed=lengths + 1 - Q * (budgets + 1),
         grams=values[order],
-        owners=np.repeat(np.arange(len(regions)), list(map(len, found)))[order].astype(np.int64),
+        owners=np.repeat(np.arange(len(items)), list(map(len, found)))[order].astype(np.int64),
         places=np.concatenate([np.empty(0, np.int64), *(np.arange(len(g)) for g in found)])[order].astype(np.int64),
         table=table,
     )
