@@ -72,6 +72,17 @@ def test_personal_data_matches_the_plain_patterns():
     assert [s[0] for s in personal_data.find_spans("IBAN GB82 WEST 1234 5698 7654 32")] == ["iban"]
 
 
+def test_bank_accounts_end_where_their_country_says():
+    # Published sample numbers, not real accounts.
+    accounts = ["BE68 5390 0754 7034", "AT61 1904 3002 3457 3201", "ES91 2100 0418 4502 0005 1332", "DE89 3704 0044 0532 0130 00", "SE4550000000058398257466"]
+    for account in accounts:
+        for after in ("", " BIC: GKCCBEBB", " EUR", " ABCD EFGH", ", ok", f" {accounts[0]}"):
+            found = [(s, e) for k, s, e, _ in personal_data.find_spans(f"IBAN: {account}{after}") if k == "iban"]
+            ends = [(6, 6 + len(account))] + [(7 + len(account), 7 + len(account + accounts[0]))] * (after[1:] == accounts[0])
+            assert found == ends, (account, after)
+    assert not personal_data.find_spans("IBAN: BE68 5390 0754 7035 BIC: GKCCBEBB")
+
+
 def test_secrets_match_the_plain_patterns(spark):
     # Made-up pieces of credentials.
     texts = [*made_up_texts(4, ["a", "1", "f", " ", "=", ":", '"', "é", "Token", "password", "API_KEY", "AKIA", "ABCDEF123", "deadbeef00112233"], 800), "", None]

@@ -38,10 +38,19 @@ _DIGIT = re.compile(r"[0-9]")
 _IP = re.compile(r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-_IBAN = re.compile(r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?![A-Za-z0-9])")
+# Looks ahead only, because an account number may be followed by words, or by another one, in the same form.
+_IBAN = re.compile(r"(?<![A-Za-z0-9])(?=([A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?)(?![A-Za-z0-9]))")
 _SSN = re.compile(r"(?<![0-9-])(?!000|666|9)[0-9]{3}-(?!00)[0-9]{2}-(?!0000)[0-9]{4}(?![0-9-])")
 _LOCAL_PHONE = re.compile(r"(?<![0-9+(-])(?:\([0-9]{3}\) ?|[0-9]{3}[-.])[0-9]{3}[-.][0-9]{4}(?![0-9-])")
 
+_IBAN_LENGTHS = {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "LY PT ST", 26: "IS TR", 27: "BI DJ FR GR IT MC MR SM", 28: "AL AZ BY CY DO GT HN HU LB NI PL SV",
+    29: "BR EG PS QA UA", 30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU",
+}
+_COUNTRY_LENGTH = {country: length for length, countries in _IBAN_LENGTHS.items() for country in countries.split()}
+
 #: Pattern, score without context, and words that raise it.
 _SCORED = {
     "iban": (_IBAN, 0.8, re.compile(r"\b(?:iban|account|konto|compte|cuenta|bank)", re.I)),
@@ -67,6 +76,21 @@ def mod97(account: str) -> bool:
     return 15 <= len(plain) <= 34 and int("".join(str(int(c, 36)) for c in plain[4:] + plain[:4])) % 97 == 1
 
 
+def _accounts(text: str) -> Iterator[tuple[int, int]]:
+    """Bank accounts, as long as their country has them.
+
+    Of a country without a known length the longest number that passes counts.
+    """
+    last = 0
+    for m in _IBAN.finditer(text):
+        length = _COUNTRY_LENGTH.get(m[1][:2])
+        ends = [i for i in range(len(m[1]), 0, -1) if m[1][i : i + 1] in ("", " ")]
+        fitting = (i for i in ends if length in (None, i - m[1].count(" ", 0, i)) and mod97(m[1][:i]))
+        if m.start() >= last and (end := next(fitting, 0)):
+            last = m.start() + end
+            yield m.start(), last
+
+
 def _emails(text: str) -> Iterator[tuple[int, int]]:
     """From each at sign, back over the local part and on over the domain."""
     last, at = 0, text.find("@")
@@ -97,13 +121,11 @@ def find_spans(text: str | None) -> list[tuple[str, int, int, float]]:
         found += [("phone", m.start(), m.end(), 1.0) for m in _PHONE.finditer(text) if 9 <= len(digits_of(m[0])) <= 15]
         base = list(found)
         for kind, (pattern, score, context) in _SCORED.items():
-            for m in pattern.finditer(text):
-                if kind == "iban" and not mod97(m[0]):
-                    continue
-                near = context.search(text, max(0, m.start() - NEAR), m.start())
+            for first, last in _accounts(text) if kind == "iban" else map(re.Match.span, pattern.finditer(text)):
+                near = context.search(text, max(0, first - NEAR), first)
                 own = min(1.0, score + _RAISE * bool(near))
-                if own >= LEAST_SCORE and not any(start < m.end() and m.start() < end for _, start, end, _ in base):
-                    found.append((kind, m.start(), m.end(), own))
+                if own >= LEAST_SCORE and not any(start < last and first < end for _, start, end, _ in base):
+                    found.append((kind, first, last, own))
     return sorted(found, key=lambda span: (span[1], KINDS.index(span[0])))
 
 
