@@ -97,6 +97,15 @@ def test_secrets_match_the_plain_patterns(spark):
         assert [s for s in row.spans.split(",") if s and not s.startswith("entropy")] == [s for _, _, s in sorted(found)]
 
 
+def test_random_letters_are_secrets_and_words_are_not(spark):
+    # Made-up keys.
+    keys = ["qWzKxRtYpLmNbVcDsFgHjEuIoAaTZkQX", "QWZKXRTYPLMNBVCDSFGHJEUIOATZKQXW"]
+    words = ["Content-Security-Policy-Report-Only", "MAXIMUM_QUEUE_LENGTH_BY_FORK_", "getElementsByClassNameOfParent", "quickbrownfoxjumpsthelazydog", "YOUR-qWzKxRtYpLmNbVcDsFgH", "A-" * 4_000]
+    frame = spark.createDataFrame([(i, f"see {text} here") for i, text in enumerate(keys + words)], "doc_id long, text string")
+    found = {r.doc_id: [(s.kind, s.start, s.end) for s in r.spans] for r in secrets.find_secrets(frame).collect()}
+    assert found == {i: [("entropy", 4, 36)] * (i < len(keys)) for i in range(len(keys + words))}
+
+
 def test_similar_groups_match_brute_force(spark):
     chosen = random.Random(5)
     bases = [[str(chosen.randint(0, 400)) for _ in range(chosen.randint(1, 60))] for _ in range(30)]

@@ -40,8 +40,16 @@ CLASSES = {
     r"^.*$": 3.8,
 }
 
-ALLOWED = r"(?i)example|placeholder|changeme|your[-_]|xxxx|0123456|abcdefg|^[-=_]|^[a-z_-]+$|^(?:[a-z0-9_-]{0,14}/)+[a-z0-9_-]{0,14}$"
-"""Placeholders, alphabets, rulers, words joined by dashes, and paths."""
+_WORD = "(?:[A-Z]?[a-z]+|[A-Z]+)"
+ALLOWED = (
+    r"(?i:example|placeholder|changeme|your[-_]|xxxx|0123456|abcdefg)|^[-=_]|^[a-z_-]+$"
+    rf"|^{_WORD}(?:[_-]+{_WORD})++[_-]*$|^(?i:(?:[a-z0-9_-]{{0,14}}/)+[a-z0-9_-]{{0,14}})$"
+)
+"""Placeholders, alphabets, rulers, lower-case letters, words joined by dashes, and paths.
+
+Words are in lower or upper case or have one capital in front; other strings
+of letters are judged by their entropy.
+"""
 
 _FOUND = "array<struct<start: int, end: int, value: string, part: string>>"
 
