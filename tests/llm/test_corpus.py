@@ -229,6 +229,15 @@ def test_licence_notices(spark):
     assert [(r.doc_id, r.paragraph, r.family) for r in found] == [(1, 1, "MIT")]
 
 
+def test_notices_are_found_with_any_punctuation(spark):
+    notices = [(family, text) for family, texts in licenses.NOTICES.items() if family != licenses.UNKNOWN for text in texts]
+    notices += [("MIT", "of this software and associated documentation files"), ("Creative Commons", "Released under CC-BY-SA 4.0.")]
+    changed = [re.sub("[^A-Za-z0-9]+", between, text) for between in (" ", "-", " * ", "_/") for _, text in notices]
+    frame = spark.createDataFrame(list(enumerate([text for _, text in notices] + changed)), "doc_id long, text string")
+    found = {r.doc_id: r.family for r in licenses.find_licenses(frame).collect()}
+    assert found == {i: notices[i % len(notices)][0] for i in range(5 * len(notices))}
+
+
 def test_classifier_separates_held_out_documents(spark):
     chosen = random.Random(8)
     rows = []

@@ -8,13 +8,16 @@ paragraphs that the regression has not seen: it is the lowest one at which no
 unknown example is accepted.  A named paragraph counts only if it also shares
 enough word pairs with a notice of that family.
 
-A paragraph without an anchor has no features and is unknown by definition, so
-such lines are dropped before anything else is computed.  Null and empty texts
-have no notices.
+A paragraph that shares no word pair around an anchor with any notice has none
+of the features that the regression knows, and is unknown by definition, so
+such lines are dropped before anything else is computed.  Between the words of
+a pair any other characters may stand.  Null and empty texts have no notices.
 """
 
 from __future__ import annotations
 
+import re
+
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizer
 from pyspark.ml.functions import vector_to_array
@@ -88,12 +91,20 @@ NOTICES = {
     ],
 }
 
-ANCHORS = ("licen[sc]", "copyright", "permission", "warrant", "reserved", "redistribut", "gnu", "gpl", "apache", "bsd", "creative", "cc by")
+ANCHORS = ("licen[sc]", "copyright", "permission", "warrant", "reserved", "redistribut", "gnu", "gpl", "apache", "bsd", "creative", "software", "mit(?![a-z0-9])", "cc(?![a-z0-9])")
 """How the words begin that mark a line as a possible notice."""
 
 _CUE = r"(?i)(?<![a-z0-9])(?:" + "|".join(ANCHORS) + ")"
 
 
+def known_pairs() -> str:
+    """A pattern for the word pairs around an anchor in ``NOTICES``, whatever stands between the words."""
+    texts = [re.findall("[a-z0-9]+", text.lower()) for texts in NOTICES.values() for text in texts]
+    pairs = {pair for words in texts for pair in zip(words, words[1:]) if re.search(_CUE, " ".join(pair))}
+    follow = {first: "|".join(sorted(b for a, b in pairs if a == first)) for first, _ in pairs}
+    return r"(?i)(?<![a-z0-9])(?:" + "|".join(f"{first}[^a-z0-9]+(?:{follow[first]})" for first in sorted(follow)) + ")(?![a-z0-9])"
+
+
 def words_of(paragraph: Column) -> Column:
     return F.filter(F.split(F.lower(paragraph), r"[^a-z0-9]+"), lambda word: word != "")
 
@@ -154,7 +165,9 @@ def find_licenses(documents: DataFrame) -> DataFrame:
     """doc_id, paragraph (line number from 0), family, probability, closeness and text of every notice."""
     model = LicenseModel(documents.sparkSession)
     lines = F.transform(F.split("text", "\n"), lambda line, i: F.struct(i.alias("paragraph"), line.alias("notice")))
-    told = documents.where(F.col("text").rlike(_CUE)).select("doc_id", F.explode(F.filter(lines, lambda x: x["notice"].rlike(_CUE))).alias("line"))
+    pairs = known_pairs()
+    possible = F.filter(lines, lambda x: x["notice"].rlike(_CUE) & x["notice"].rlike(pairs))
+    told = documents.where(F.col("text").rlike(_CUE)).select("doc_id", F.explode(possible).alias("line"))
     paragraphs = told.select("doc_id", "line.*").withColumn("words", words_of(F.col("notice")))
     named = model.classify(paragraphs).where(F.col("family") != UNKNOWN)
     confirmed = named.withColumn("closeness", closeness(F.col("words"), F.col("family"))).where(F.col("closeness") >= LEAST_SHARED)
