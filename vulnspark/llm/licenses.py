@@ -37,12 +37,14 @@ NOTICES = {
         "This project is licensed under the terms of the MIT license.",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files",
         "The above copyright notice and this permission notice shall be included in all copies or substantial portions of the Software.",
+        "SPDX-License-Identifier: MIT",
     ],
     "Apache-2.0": [
         "Licensed under the Apache License, Version 2.0.",
         "Licensed under the Apache License, Version 2.0 (the License); you may not use this file except in compliance with the License.",
         "This project is released under the Apache License 2.0.",
         "You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0",
+        "SPDX-License-Identifier: Apache-2.0",
     ],
     "GPL": [
         "This work is licensed under the GNU General Public License, version 3.",
@@ -50,12 +52,18 @@ NOTICES = {
         "Released under the GNU GPL version 2 or later.",
         "You should have received a copy of the GNU General Public License along with this program.",
         "Licensed under the GNU Lesser General Public License, version 2.1.",
+        "SPDX-License-Identifier: GPL-2.0-only",
+        "SPDX-License-Identifier: GPL-3.0-or-later",
+        "SPDX-License-Identifier: LGPL-2.1-or-later",
+        "SPDX-License-Identifier: AGPL-3.0-only",
     ],
     "BSD": [
         "Released under the BSD 3-Clause License.",
         "Licensed under the BSD license.",
         "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met",
         "Use of this source code is governed by a BSD-style license that can be found in the LICENSE file.",
+        "SPDX-License-Identifier: BSD-2-Clause",
+        "SPDX-License-Identifier: BSD-3-Clause",
     ],
     "Creative Commons": [
         "Licensed under CC BY-NC 4.0.",
@@ -63,11 +71,15 @@ NOTICES = {
         "This work is licensed under a Creative Commons Attribution 4.0 International License.",
         "Text is available under the Creative Commons Attribution-ShareAlike License.",
         "Released under CC BY-SA 4.0.",
+        "SPDX-License-Identifier: CC-BY-4.0",
+        "SPDX-License-Identifier: CC-BY-SA-4.0",
+        "SPDX-License-Identifier: CC0-1.0",
     ],
     "proprietary": [
         "All rights reserved.",
         "Copyright 2020 the authors. All rights reserved.",
         "No part of this publication may be reproduced without the prior written permission of the publisher. All rights reserved.",
+        "SPDX-License-Identifier: LicenseRef-Proprietary",
     ],
     UNKNOWN: [
         "A driving license is needed to rent a car.",
@@ -88,10 +100,14 @@ NOTICES = {
         "Human rights were reserved for the last chapter.",
         "The new version of the license fee law was debated.",
         "A gnu is a large antelope.",
+        "SPDX-License-Identifier: ISC",
+        "SPDX-License-Identifier: Zlib",
+        "SPDX-License-Identifier: MPL-2.0",
+        "SPDX-License-Identifier: Unlicense",
     ],
 }
 
-ANCHORS = ("licen[sc]", "copyright", "permission", "warrant", "reserved", "redistribut", "gnu", "gpl", "apache", "bsd", "creative", "software", "mit(?![a-z0-9])", "cc(?![a-z0-9])")
+ANCHORS = ("licen[sc]", "copyright", "permission", "warrant", "reserved", "redistribut", "gnu", "[al]?gpl", "apache", "bsd", "creative", "software", "mit(?![a-z0-9])", "cc0?(?![a-z0-9])")
 """How the words begin that mark a line as a possible notice."""
 
 _CUE = r"(?i)(?<![a-z0-9])(?:" + "|".join(ANCHORS) + ")"
