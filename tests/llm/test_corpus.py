@@ -189,6 +189,14 @@ def test_leaks_are_found_with_a_few_edits(spark):
     assert {r.doc_id for r in decontamination.remove_leaks(documents, benchmark).collect()} == {3, 4, 5}
 
 
+def test_items_without_an_id_leak_too(spark):
+    passage = "A passage of a benchmark row that has lost its number but must not stay in any document."
+    benchmark = spark.createDataFrame([(None, passage)], "item_id long, text string")
+    documents = spark.createDataFrame([(1, f"before {passage}"), (2, "another text")], "doc_id long, text string")
+    assert [(r.doc_id, r.item_id) for r in decontamination.find_leaks(documents, benchmark).collect()] == [(1, None)]
+    assert [r.doc_id for r in decontamination.remove_leaks(documents, benchmark).collect()] == [2]
+
+
 def test_excerpts_leak_wherever_they_start():
     def fewest_edits(region: str, text: str) -> int:
         row = [0] * (len(text) + 1)

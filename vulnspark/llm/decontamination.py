@@ -203,7 +203,7 @@ def indexes(benchmark: DataFrame):
     blocks = -(-2 * size // BLOCK_BYTES)  # half full on average, so that chance overfills none by much
     for block in range(blocks):
         own = benchmark.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block)
-        rows = own.where("item_id is not null").select("item_id", "text").collect()
+        rows = own.select("item_id", "text").collect()
         yield benchmark.sparkSession.sparkContext.broadcast(build_index([tuple(row) for row in rows]))
 
 
@@ -219,8 +219,11 @@ def leaked_items(text: Column, index) -> Column:
 
 
 def find_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """doc_id, item_id, regions (found) and edits (fewest of a region) of every leak."""
-    found = documents.select("doc_id", F.lit(0).cast("bigint").alias("item_id"), F.lit(0).alias("regions"), F.lit(0).alias("edits")).where("false")
+    """doc_id, item_id, regions (found) and edits (fewest of a region) of every leak.
+
+    Items without an id are reported with a null ``item_id``.
+    """
+    found = documents.select("doc_id", F.lit(None).cast("bigint").alias("item_id"), F.lit(0).alias("regions"), F.lit(0).alias("edits")).where("false")
     for index in indexes(benchmark):
         leaks = documents.select("doc_id", F.explode(leaked_items(F.col("text"), index)).alias("leak"))
         found = found.union(leaks.select("doc_id", "leak.*"))
