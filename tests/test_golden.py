@@ -156,6 +156,7 @@ def test_only_single_objects_are_documents(spark):
     record = '{"dataType": "CVE_RECORD", "cveMetadata": {"cveId": "CVE-2024-1"}}'
     good = [record, f"\n{record}\r\n", f"\t{record}\t"]
     bad = [f"{record} junk }}", f"{record}{record}", f"{record},{record}", record.replace('"', "'"), "", "[]", "1", record[:-1], None]
+    bad += [f"{record}]", f"{record}] junk", f"{record}] }}", f"{record}}}", f"{record}][{record}", f"[{record}]", '{"a": NaN}']
     rows = parse_documents(spark.createDataFrame([(d,) for d in good + bad], "json_data string")).collect()
     assert [r.malformed for r in rows] == [False] * len(good) + [True] * len(bad)
     assert all(r.doc.cveMetadata.cveId == "CVE-2024-1" for r in rows[: len(good)])

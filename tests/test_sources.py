@@ -65,3 +65,13 @@ def test_silver_jobs_replace_the_table_at_their_target(spark, scratch):
     assert first > 0
     assert jobs.silver_core(spark, folder, f"{scratch}/core").count() == first
     assert spark.read.parquet(f"{scratch}/core").count() == first
+
+
+def test_json_lines_scan_accepts_only_single_objects(spark, scratch):
+    # Made-up lines with something around the object, or an object given as text.
+    record = '{"cveMetadata": {"cveId": "CVE-2024-1"}}'
+    lines = [f"{record} junk }}", record + record, f"{record}}}", "{'a':1}", f"[{record}]", record, '{"cveMetadata": "none"}', "{}"]
+    spark.createDataFrame([(line,) for line in lines], "value string").coalesce(1).write.text(f"{scratch}/lines")
+    rows = feed_io.json_lines_scan(spark, f"{scratch}/lines").collect()
+    assert [r.corrupt for r in rows] == [True] * 5 + [False] * 3
+    assert [r.cve_id for r in rows] == [None] * 5 + ["CVE-2024-1", None, None]

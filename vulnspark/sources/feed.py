@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from vulnspark.functions.documents import parse_whole, whole_object
 from vulnspark.sources.workspace import ensure_checkpoint_dir, fresh_location, remove_own_folder
 
 DOCUMENT_COLUMN = "json_data"
@@ -63,14 +64,11 @@ def json_lines_scan(
     """
     inferred = schema or _inferred_schema(spark, path, sampling_ratio)
     wanted = T.StructType([f for f in inferred.fields if f.name == "cveMetadata"])
-    schema = T.StructType(wanted.fields + [T.StructField("_corrupt_record", T.StringType())])
     text = F.col("value")
-    parsed = spark.read.text(path).where(text.rlike(r"\S")).select(
-        text, F.from_json(text, schema, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record"}).alias("p")
-    )
-    corrupt = F.col("p").isNull() | F.col("p._corrupt_record").isNotNull() | ~text.rlike(r"^\s*\{") | ~text.rlike(r"\}\s*$")
+    lines = spark.read.text(path).where(text.rlike(r"\S")).select(parse_whole(text, wanted).alias("parsed"))
+    objects = lines.select(whole_object(F.col("parsed")).alias("p"))
     cve_id = _field_or_null(wanted, ["cveMetadata", "cveId"], "p")
-    return parsed.select(F.when(~corrupt, cve_id).alias("cve_id"), corrupt.alias("corrupt"))
+    return objects.select(cve_id.alias("cve_id"), F.col("p").isNull().alias("corrupt"))
 
 
 def _inferred_schema(spark: SparkSession, path: str, sampling_ratio: float) -> T.StructType:
@@ -85,8 +83,14 @@ def _inferred_schema(spark: SparkSession, path: str, sampling_ratio: float) -> T
 
 
 def _field_or_null(schema: T.StructType, path: list[str], prefix: str):
+    """A nested field as text; null where no document has it.
+
+    An object that other documents give as plain text is inferred, and read, as its JSON text.
+    """
     dtype = schema
-    for name in path:
+    for depth, name in enumerate(path):
+        if depth and isinstance(dtype, T.StringType):
+            return F.get_json_object(".".join([prefix] + path[:depth]), ".".join(["$"] + path[depth:]))
         if not isinstance(dtype, T.StructType) or name not in dtype.fieldNames():
             return F.lit(None).cast("string")
         dtype = dtype[name].dataType
