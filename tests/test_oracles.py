@@ -13,7 +13,7 @@ import os
 import pytest
 
 from tests.conftest import data_root, duck, duck_rows, sort_key, spark_rows
-from vulnspark.operators import analytics, bronze, profile, quality, silver, vendors, versions
+from vulnspark.operators import analytics, bronze, history, profile, quality, silver, threats, vendors, versions
 from vulnspark.plans import jobs
 
 # (job, DuckDB statement, whether row order is part of the result)
@@ -74,6 +74,13 @@ CASES = {
     "delta_lag_by_hour": (jobs.delta_lag_by_hour, versions.DELTA_LAG_BY_HOUR_SQL, False),
     "vendor_name_variants": (jobs.vendor_name_variants, vendors.VENDOR_NAME_VARIANTS_SQL, False),
     "version_ranges_per_product": (jobs.version_ranges_per_product, silver.VERSION_RANGES_PER_PRODUCT_SQL, False),
+    "attack_profile": (jobs.attack_profile, threats.ATTACK_PROFILE_SQL, False),
+    "vendor_exploitation": (jobs.vendor_exploitation, threats.VENDOR_EXPLOITATION_SQL, False),
+    "weakness_ranking": (jobs.weakness_ranking, threats.WEAKNESS_RANKING_SQL, True),
+    "severity_cube": (jobs.severity_cube, threats.SEVERITY_CUBE_SQL, False),
+    "vendor_shared_cves": (jobs.vendor_shared_cves, vendors.VENDOR_SHARED_CVES_SQL, False),
+    "core_history": (jobs.core_history, history.CORE_HISTORY_SQL, False),
+    "unscored_backlog": (jobs.unscored_backlog, history.UNSCORED_BACKLOG_SQL, False),
     "top_vendors_current": (jobs.top_vendors_current, versions.TOP_VENDORS_CURRENT_SQL, True),
 }
 

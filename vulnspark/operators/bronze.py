@@ -9,19 +9,21 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from vulnspark.functions.dates import in_utc_year, parse_timestamp
 from vulnspark.functions.documents import DOC, MALFORMED, cna, metadata, parse_documents
 from vulnspark.operators.layers_sql import SILVER_TABLES_SQL, YEAR_END_SQL, YEAR_START_SQL, utc_timestamp_sql
+from vulnspark.schema import RECORD
 
 DEFAULT_YEAR = 2024
 
 DATE_FIELDS = ["datePublished", "dateReserved", "dateUpdated"]
 
 
-def parse_feed(feed: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+def parse_feed(feed: DataFrame, keep: tuple[str, ...] = (), schema: T.StructType = RECORD) -> DataFrame:
     """json_data (and `keep` columns) plus the parsed `doc`, `malformed` and publication time."""
-    parsed = parse_documents(feed.select("json_data", *keep))
+    parsed = parse_documents(feed.select("json_data", *keep), schema=schema)
     return parsed.withColumn("date_published", parse_timestamp(metadata("datePublished")))
 
 

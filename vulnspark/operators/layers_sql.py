@@ -51,7 +51,7 @@ parsed AS (
 bronze AS (
   SELECT cve_id, state, date_published, published_raw, json_data, doc
   FROM parsed
-  WHERE ok AND date_published >= {YEAR_START} AND date_published < {YEAR_END}
+  WHERE ok{in_year}
 ),
 core AS (
   SELECT cve_id, state, date_published,
@@ -87,7 +87,7 @@ affected AS (
 
 
 def _expand(template: str) -> str:
-    """Replace {TS:expr} with the UTC timestamp parse of expr, and the year bounds."""
+    """Replace {TS:expr} with the UTC timestamp parse of expr."""
     out, rest = [], template
     while "{TS:" in rest:
         head, tail = rest.split("{TS:", 1)
@@ -98,12 +98,16 @@ def _expand(template: str) -> str:
         out += [head, utc_timestamp_sql(tail[: i - 1])]
         rest = tail[i:]
     out.append(rest)
-    return "".join(out).replace("{YEAR_START}", YEAR_START_SQL).replace("{YEAR_END}", YEAR_END_SQL)
+    return "".join(out)
 
 
-def layers_sql(source: str = "cve_feed", before: str = "") -> str:
-    """The layer CTEs over `source` (a relation with json_data); `before` adds CTEs ahead."""
-    return _expand(_LAYERS_TEMPLATE).replace("{before}", before).replace("{source}", source)
+def layers_sql(source: str = "cve_feed", before: str = "", all_years: bool = False) -> str:
+    """The layer CTEs over `source` (a relation with json_data); `before` adds CTEs ahead.
+
+    With `all_years` the layers hold every parseable document, undated ones too.
+    """
+    in_year = "" if all_years else f" AND date_published >= {YEAR_START_SQL} AND date_published < {YEAR_END_SQL}"
+    return _expand(_LAYERS_TEMPLATE).replace("{before}", before).replace("{source}", source).replace("{in_year}", in_year)
 
 
 SILVER_TABLES_SQL = layers_sql()

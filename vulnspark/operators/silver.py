@@ -8,15 +8,16 @@ still attached, and parse only when they must.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from vulnspark.functions.cvss import best_metric_score, first_metric_score, later_element_scored
-from vulnspark.functions.dates import parse_timestamp
+from vulnspark.functions.dates import in_utc_year, parse_timestamp
 from vulnspark.functions.documents import DOC, MALFORMED, cna, metadata, parse_documents
 from vulnspark.operators.bronze import bronze_from_parsed, parse_feed
 from vulnspark.operators.layers_sql import SILVER_TABLES_SQL
-from vulnspark.schema import AFFECTED_COLUMNS, CORE_COLUMNS
+from vulnspark.schema import AFFECTED_COLUMNS, CORE_COLUMNS, RECORD
 
 
 def with_doc(bronze: DataFrame) -> DataFrame:
@@ -101,25 +102,30 @@ def core_and_affected_from_feed(
     return core, affected
 
 
-def core_dedup_latest(feed: DataFrame, year: int = 2024) -> DataFrame:
-    """Core from an ungated load: one row per id, the one updated last.
+def latest_records(
+    feed: DataFrame, columns: list[Column], year: int | None = 2024, schema: T.StructType = RECORD
+) -> DataFrame:
+    """`columns` of the newest version of each record id, from a load that may repeat ids.
 
-    Ordering per id: latest parsed dateUpdated (null lowest), then the greater
-    json_data; identical rows are one.  Implemented as a max aggregate over a
-    struct that carries the finished core row, so partial aggregation
+    Only records published in `year` take part, or all, also undated ones,
+    if it is None.  Ordering per id: latest parsed dateUpdated (null lowest),
+    then the greater json_data; identical rows are one.  It is a max aggregate
+    over a struct that carries the finished columns, so partial aggregation
     collapses repeats before the shuffle and a hot id cannot overload a task.
     """
-    bronze = bronze_from_parsed(parse_feed(feed), year, keep_doc=True).where(F.col("cve_id").isNotNull())
-    ranked = bronze.select(
-        F.col("cve_id").alias("__key"),
-        F.struct(
-            parse_timestamp(metadata("dateUpdated")).alias("updated"),
-            F.col("json_data"),
-            F.struct(*core_columns()).alias("row"),
-        ).alias("__rank"),
+    parsed = parse_feed(feed, schema=schema).where(~F.col(MALFORMED) & metadata("cveId").isNotNull())
+    if year is not None:
+        parsed = parsed.where(in_utc_year(F.col("date_published"), year))
+    updated = parse_timestamp(metadata("dateUpdated")).alias("updated")
+    ranked = parsed.select(
+        metadata("cveId").alias("__key"), F.struct(updated, "json_data", F.struct(*columns).alias("row")).alias("__rank")
     )
-    latest = ranked.groupBy("__key").agg(F.max("__rank").alias("__winner"))
-    return latest.select("__winner.row.*")
+    return ranked.groupBy("__key").agg(F.max("__rank").alias("__winner")).select("__winner.row.*")
+
+
+def core_dedup_latest(feed: DataFrame, year: int = 2024) -> DataFrame:
+    """Core from an ungated load: one row per id, the one updated last."""
+    return latest_records(feed, core_columns(), year)
 
 
 def cvss_best_metric(bronze: DataFrame) -> DataFrame:

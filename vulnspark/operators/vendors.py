@@ -77,6 +77,32 @@ def cve_vendor_fanout(core: DataFrame, affected: DataFrame) -> DataFrame:
     return with_v.groupBy("vendors_per_cve").agg(F.count(F.lit(1)).alias("cves")).orderBy("vendors_per_cve")
 
 
+VENDORS_PER_TASK = 100
+"""Vendors of one record that are paired with all its vendors by one task."""
+
+
+def vendor_shared_cves(affected: DataFrame) -> DataFrame:
+    """Every pair of vendors that some record names together, with shared and own record counts.
+
+    Records with one vendor pair nothing and drop out first.  A record with
+    many vendors makes as many pairs as their number squared, so its vendors
+    are dealt to groups of about VENDORS_PER_TASK; each group meets all vendors of
+    the record in a task of its own.  Pairs are counted before they are shuffled.
+    """
+    pairs = vendor_cve_pairs(affected.where(F.col("cve_id").isNotNull()))
+    several = pairs.groupBy("cve_id").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    groups = F.ceil(F.col("n") / VENDORS_PER_TASK).cast("int")
+    named = pairs.join(several, "cve_id").withColumn("groups", groups)
+    first = named.select("cve_id", F.col("vendor").alias("vendor_a"), F.pmod(F.xxhash64("vendor"), "groups").cast("int").alias("part"))
+    second = named.select("cve_id", F.col("vendor").alias("vendor_b"), F.explode(F.sequence(F.lit(0), F.col("groups") - 1)).alias("part"))
+    together = first.join(second, ["cve_id", "part"]).where("vendor_a < vendor_b")
+    shared = together.groupBy("vendor_a", "vendor_b").agg(F.count(F.lit(1)).alias("shared_cves"))
+    totals = pairs.groupBy("vendor").agg(F.count(F.lit(1)).alias("cves"))
+    for side in ("a", "b"):
+        shared = shared.join(totals.select(F.col("vendor").alias(f"vendor_{side}"), F.col("cves").alias(f"cves_{side}")), f"vendor_{side}")
+    return shared.select("vendor_a", "vendor_b", "shared_cves", "cves_a", "cves_b")
+
+
 def duplicate_affected_entries(affected: DataFrame) -> DataFrame:
     """(cve_id, vendor, product) groups listed more than once; nulls group together."""
     grouped = affected.groupBy("cve_id", "vendor", "product").agg(F.count(F.lit(1)).alias("rows"))
@@ -94,6 +120,16 @@ FROM pairs p JOIN core c ON p.cve_id = c.cve_id WHERE c.cvss_severity IS NOT NUL
 GROUP BY p.vendor, c.cvss_severity
 """
 
+VENDOR_SHARED_CVES_SQL = SILVER_TABLES_SQL + _PAIRS + """
+, totals AS (SELECT vendor, count(cve_id) AS cves FROM pairs GROUP BY vendor),
+shared AS (
+  SELECT a.vendor AS vendor_a, b.vendor AS vendor_b, count(*) AS shared_cves
+  FROM pairs a JOIN pairs b ON a.cve_id = b.cve_id AND a.vendor < b.vendor GROUP BY 1, 2
+)
+SELECT vendor_a, vendor_b, shared_cves, a.cves AS cves_a, b.cves AS cves_b
+FROM shared JOIN totals a ON a.vendor = vendor_a JOIN totals b ON b.vendor = vendor_b
+"""
+
 VENDOR_MONTHLY_COUNTS_SQL = SILVER_TABLES_SQL + _PAIRS + """
 SELECT p.vendor, CAST(year(c.date_published) AS INTEGER) AS year, CAST(month(c.date_published) AS INTEGER) AS month,
        count(DISTINCT p.cve_id) AS cve_count

@@ -137,7 +137,7 @@ deliveries AS (
 
 _UPDATED = utc_timestamp_sql("json_extract_string(doc, '$.cveMetadata.dateUpdated')")
 
-_CURRENT_VERSIONS = _DELIVERIES + f"""
+ALL_VERSIONS_SQL = _DELIVERIES + f"""
 export_docs AS (
   SELECT json_data, ok, CASE WHEN ok THEN json_data END AS doc
   FROM (SELECT json_data, COALESCE(CASE WHEN json_valid(json_data) THEN json_type(json_data) = 'OBJECT' END, false) AS ok FROM cve_feed)
@@ -153,6 +153,9 @@ all_versions AS (
          1, fetched_at, delta_id, json_data
   FROM deliveries WHERE ok
 ),
+"""
+
+_CURRENT_VERSIONS = ALL_VERSIONS_SQL + """
 current_versions AS (
   SELECT json_data FROM all_versions WHERE cve_id IS NOT NULL
   QUALIFY row_number() OVER (

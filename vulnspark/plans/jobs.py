@@ -15,7 +15,19 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vulnspark.operators import analytics, approx, bronze, profile, quality, silver, vendors, versions
+from vulnspark.operators import (
+    analytics,
+    approx,
+    bronze,
+    exposure,
+    history,
+    profile,
+    quality,
+    silver,
+    threats,
+    vendors,
+    versions,
+)
 from vulnspark.plans import pipeline
 from vulnspark.sources import feed as feed_io
 from vulnspark.sources import tables
@@ -466,3 +478,49 @@ def delta_lag_by_hour(spark: SparkSession, folder: str) -> DataFrame:
 
 def vendor_alias_ranking(spark: SparkSession, folder: str) -> DataFrame:
     return vendors.vendor_alias_ranking(_affected(spark, folder))
+
+
+# How records are attacked, and what they hit.
+
+
+def attack_profile(spark: SparkSession, folder: str) -> DataFrame:
+    return threats.attack_profile(read_feed(spark, folder), YEAR)
+
+
+def vendor_exploitation(spark: SparkSession, folder: str) -> DataFrame:
+    return threats.vendor_exploitation(read_feed(spark, folder), YEAR)
+
+
+def weakness_ranking(spark: SparkSession, folder: str) -> DataFrame:
+    return threats.weakness_ranking(read_feed(spark, folder), YEAR)
+
+
+def severity_cube(spark: SparkSession, folder: str) -> DataFrame:
+    return threats.severity_cube(read_feed(spark, folder))
+
+
+def vendor_shared_cves(spark: SparkSession, folder: str) -> DataFrame:
+    return vendors.vendor_shared_cves(_silver(spark, folder, shared=True)[1])
+
+
+def release_exposure(spark: SparkSession, folder: str) -> DataFrame:
+    ensure_checkpoint_dir(spark)
+    return exposure.release_exposure(_affected(spark, folder))
+
+
+# Past states of the records.
+
+
+def core_history(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Write the history table to `target`, replacing an earlier one, and return it."""
+    target = target or fresh_location(spark, "core_history")
+    tables.path_sink(history.core_history(read_feed(spark, folder), read_deltas(spark, folder), YEAR), target)
+    return tables.path_scan(spark, target)
+
+
+def unscored_backlog(spark: SparkSession, folder: str) -> DataFrame:
+    return history.unscored_backlog(core_history(spark, folder))
+
+
+def field_changes(spark: SparkSession, folder: str) -> DataFrame:
+    return history.field_changes(read_feed(spark, folder), read_deltas(spark, folder))

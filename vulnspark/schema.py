@@ -70,6 +70,51 @@ RECORD = T.StructType(
     ]
 )
 
+
+def _with_vector(cvss: T.StructType) -> T.StructType:
+    return T.StructType(cvss.fields + [T.StructField("vectorString", STRING)])
+
+
+_THREAT_METRIC = T.StructType(
+    [
+        T.StructField("cvssV3_1", _with_vector(CVSS_V3)),
+        T.StructField("cvssV3_0", _with_vector(CVSS_V3)),
+        T.StructField("cvssV2_0", CVSS_V2),
+    ]
+)
+
+_WEAKNESSES = T.StructType([T.StructField("descriptions", T.ArrayType(T.StructType(_strings("cweId"))))])
+
+_ASSESSMENT = T.StructType(_strings("type") + [T.StructField("content", T.StructType(_strings("exploitation")))])
+
+# What other parties add to a record.
+_ENRICHMENT = T.StructType([T.StructField("metrics", T.ArrayType(T.StructType([T.StructField("other", _ASSESSMENT)])))])
+
+# The parts of a record that tell how, and how much, it is attacked.
+THREAT_RECORD = T.StructType(
+    [
+        T.StructField("cveMetadata", T.StructType(_strings("cveId", "datePublished", "dateUpdated"))),
+        T.StructField(
+            "containers",
+            T.StructType(
+                [
+                    T.StructField(
+                        "cna",
+                        T.StructType(
+                            [
+                                T.StructField("metrics", T.ArrayType(_THREAT_METRIC)),
+                                T.StructField("affected", T.ArrayType(T.StructType(_strings("vendor")))),
+                                T.StructField("problemTypes", T.ArrayType(_WEAKNESSES)),
+                            ]
+                        ),
+                    ),
+                    T.StructField("adp", T.ArrayType(_ENRICHMENT)),
+                ]
+            ),
+        ),
+    ]
+)
+
 # Column layouts of the stored layers.
 BRONZE_COLUMNS = ["cve_id", "state", "date_published", "json_data"]
 
