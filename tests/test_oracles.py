@@ -15,6 +15,7 @@ import pytest
 from tests.conftest import data_root, duck, duck_rows, sort_key, spark_rows
 from vulnspark.operators import analytics, bronze, history, profile, quality, silver, threats, vendors, versions
 from vulnspark.plans import jobs
+from vulnspark.streaming import alerts, bursts
 
 # (job, DuckDB statement, whether row order is part of the result)
 CASES = {
@@ -81,6 +82,8 @@ CASES = {
     "vendor_shared_cves": (jobs.vendor_shared_cves, vendors.VENDOR_SHARED_CVES_SQL, False),
     "core_history": (jobs.core_history, history.CORE_HISTORY_SQL, False),
     "unscored_backlog": (jobs.unscored_backlog, history.UNSCORED_BACKLOG_SQL, False),
+    "critical_alerts": (jobs.critical_alerts, alerts.CRITICAL_ALERTS_SQL, False),
+    "delivery_bursts": (jobs.delivery_bursts, bursts.DELIVERY_BURSTS_SQL, False),
     "top_vendors_current": (jobs.top_vendors_current, versions.TOP_VENDORS_CURRENT_SQL, True),
 }
 

@@ -17,6 +17,7 @@ import pytest
 from tests.conftest import data_root, duck, duck_rows, sort_key, spark_rows
 from vulnspark.operators import versions
 from vulnspark.operators.layers_sql import SILVER_TABLES_SQL
+from vulnspark.streaming import alerts, bursts
 from vulnspark.streaming import bronze as bronze_stream
 from vulnspark.streaming import deltas as delta_stream
 
@@ -207,3 +208,80 @@ def test_a_store_accepts_any_id_and_survives_stops(spark, scratch):
     assert ids(reopened) == seeded + ["GHSA-abcd"]
     latest = reopened.versions().where("cve_id = 'CVE-2024-0001'").first()
     assert '2024-05-03' in latest.json_data
+
+
+STREAMS = {
+    "deduplicated": (delta_stream.delta_dedup_stream, versions.DELTA_DEDUP_SQL),
+    "hourly": (delta_stream.delta_hourly_volume, versions.DELTA_HOURLY_VOLUME_SQL),
+    "bursts": (bursts.delivery_bursts, bursts.DELIVERY_BURSTS_SQL),
+    "alerts": (None, alerts.CRITICAL_ALERTS_SQL),
+}
+
+
+def starter(spark, name, source, target, checkpoint, feed):
+    def start():
+        where = (spark, source, target, checkpoint)
+        files = {"glob": "part-*.parquet", "max_files_per_trigger": 1}
+        if name == "alerts":
+            return alerts.critical_alerts(spark, feed, *where[1:], **files)
+        return STREAMS[name][0](*where, **files)
+
+    return start
+
+
+@pytest.mark.parametrize("name", ["bursts", "alerts"])
+@pytest.mark.parametrize("reverse", [False, True])
+def test_watching_survives_restarts_in_any_order(spark, scratch, sf001, name, reverse):
+    source = f"{scratch}/src"
+    files = split_table(os.path.join(sf001, "cve_deltas.parquet"), source, 4)
+    if reverse:
+        for i, path in enumerate(reversed(files)):
+            os.utime(path, (1_800_000_000 + i * 60, 1_800_000_000 + i * 60))
+        files = list(reversed(files))
+    feed = spark.read.parquet(os.path.join(sf001, "cve_feed.parquet"))
+    start = starter(spark, name, source, f"{scratch}/out", f"{scratch}/ckpt", feed)
+    run_in_steps(files, start)
+    uncommit_last_batch(f"{scratch}/ckpt")
+    got = sorted(spark_rows(start()), key=sort_key)
+    assert got == sorted(duck_rows(duck(sf001), STREAMS[name][1]), key=sort_key)
+
+
+@pytest.mark.parametrize("name", sorted(STREAMS))
+def test_streams_start_over_a_first_write_that_stopped(spark, scratch, sf001, name):
+    source = f"{scratch}/src"
+    publish(split_table(os.path.join(sf001, "cve_deltas.parquet"), source, 1))
+    # A stop during the first write leaves folders without any data file.
+    for folder in ("", "deliveries/", "hourly/", "raised/", "known/"):
+        os.makedirs(f"{scratch}/out/{folder}_temporary/0")
+    start = starter(spark, name, source, f"{scratch}/out", f"{scratch}/ckpt", spark.read.parquet(os.path.join(sf001, "cve_feed.parquet")))
+    assert sorted(spark_rows(start()), key=sort_key) == sorted(duck_rows(duck(sf001), STREAMS[name][1]), key=sort_key)
+
+
+@pytest.mark.parametrize("name", sorted(STREAMS))
+def test_streams_of_an_empty_feed(spark, scratch, sf001, name):
+    source = f"{scratch}/src"
+    os.makedirs(source)
+    empty = pq.read_table(os.path.join(sf001, "cve_deltas.parquet")).slice(0, 0)
+    pq.write_table(empty, f"{source}/part-000.parquet")
+    feed = spark.createDataFrame([], "json_data string")
+    assert starter(spark, name, source, f"{scratch}/out", f"{scratch}/ckpt", feed)().collect() == []
+
+
+def test_bronze_stream_starts_over_a_first_write_that_stopped(spark, scratch, sf001):
+    source, target = f"{scratch}/src", f"{scratch}/bronze"
+    publish(split_table(os.path.join(sf001, "cve_feed.parquet"), source, 1))
+    os.makedirs(f"{target}/_temporary/0")
+    result = bronze_stream.bronze_stream_ingest(spark, source, target, f"{scratch}/ckpt", glob="part-*.parquet")
+    ids = duck(sf001).execute(SILVER_TABLES_SQL + "SELECT count(DISTINCT cve_id) FROM bronze").fetchone()
+    assert result.count() == ids[0] > 0
+
+
+def test_bursts_join_and_end_at_the_gap(spark):
+    # Deliveries made up for the test: hours after the first of January.
+    start = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
+    hours = [("a", 0, "x"), ("a", 5, "y"), ("a", 11, "x"), ("a", 17.001, "x"), (None, 3, None), (None, 3, "z"), ("b", 3, None)]
+    rows = [(i, start + dt.timedelta(hours=h), org, cve) for i, (org, h, cve) in enumerate(hours)]
+    found = bursts.bursts(spark.createDataFrame(rows, bursts.DELIVERY_SCHEMA)).collect()
+    hour = dt.timedelta(hours=1)
+    spans = {(r.assigner_org_id, (r.first_fetched.astimezone(dt.timezone.utc) - start) / hour, r.deliveries, r.records) for r in found}
+    assert spans == {("a", 0.0, 3, 2), ("a", 17.001, 1, 1), (None, 3.0, 2, 1), ("b", 3.0, 1, 0)}

@@ -127,7 +127,7 @@ def delta_quarantine(deltas: DataFrame) -> DataFrame:
 
 
 # DuckDB statements of the change-feed results, over `cve_feed` and `cve_deltas` views.
-_DELIVERIES = """
+DELIVERIES_SQL = """
 deliveries AS (
   SELECT delta_id, timezone('UTC', fetched_at) AS fetched_at, change_type, json_data, ok,
          CASE WHEN ok THEN json_data END AS doc
@@ -137,7 +137,7 @@ deliveries AS (
 
 _UPDATED = utc_timestamp_sql("json_extract_string(doc, '$.cveMetadata.dateUpdated')")
 
-ALL_VERSIONS_SQL = _DELIVERIES + f"""
+ALL_VERSIONS_SQL = DELIVERIES_SQL + f"""
 export_docs AS (
   SELECT json_data, ok, CASE WHEN ok THEN json_data END AS doc
   FROM (SELECT json_data, COALESCE(CASE WHEN json_valid(json_data) THEN json_type(json_data) = 'OBJECT' END, false) AS ok FROM cve_feed)
@@ -180,7 +180,7 @@ FROM affected WHERE vendor IS NOT NULL GROUP BY vendor
 ORDER BY vulnerability_count DESC, vendor LIMIT 25
 """
 
-RECORD_VERSION_HISTORY_SQL = "WITH " + _DELIVERIES + f"""
+RECORD_VERSION_HISTORY_SQL = "WITH " + DELIVERIES_SQL + f"""
 export_ids AS (
   SELECT DISTINCT json_extract_string(doc, '$.cveMetadata.cveId') AS cve_id
   FROM (SELECT CASE WHEN COALESCE(CASE WHEN json_valid(json_data) THEN json_type(json_data) = 'OBJECT' END, false)
@@ -198,7 +198,7 @@ FROM changed c LEFT JOIN export_ids e ON e.cve_id = c.cve_id
 WHERE c.cve_id IS NOT NULL GROUP BY c.cve_id
 """
 
-DELTA_QUARANTINE_SQL = "WITH " + _DELIVERIES + """
+DELTA_QUARANTINE_SQL = "WITH " + DELIVERIES_SQL + """
 flagged AS (
   SELECT DISTINCT delta_id, fetched_at, json_data,
          CASE WHEN NOT ok THEN 'malformed'
@@ -208,14 +208,14 @@ flagged AS (
 SELECT * FROM flagged WHERE reason IS NOT NULL
 """
 
-DELTA_DEDUP_SQL = "WITH " + _DELIVERIES + """
+DELTA_DEDUP_SQL = "WITH " + DELIVERIES_SQL + """
 unique_deliveries AS (SELECT DISTINCT delta_id, fetched_at, change_type, json_data, ok, doc FROM deliveries)
 SELECT delta_id, fetched_at, change_type,
        CASE WHEN ok THEN json_extract_string(doc, '$.cveMetadata.cveId') END AS cve_id, json_data
 FROM unique_deliveries
 """
 
-DELTA_HOURLY_VOLUME_SQL = "WITH " + _DELIVERIES + """
+DELTA_HOURLY_VOLUME_SQL = "WITH " + DELIVERIES_SQL + """
 ids AS (
   SELECT delta_id, fetched_at,
          CASE WHEN ok THEN json_extract_string(doc, '$.cveMetadata.cveId') END AS cve_id
@@ -249,7 +249,7 @@ def delta_lag_by_hour(deltas: DataFrame) -> DataFrame:
     )
 
 
-DELTA_LAG_BY_HOUR_SQL = "WITH " + _DELIVERIES + f"""
+DELTA_LAG_BY_HOUR_SQL = "WITH " + DELIVERIES_SQL + f"""
 lags AS (
   SELECT DISTINCT delta_id, fetched_at, {_UPDATED} AS updated FROM deliveries WHERE ok
 ),

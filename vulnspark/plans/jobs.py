@@ -32,7 +32,9 @@ from vulnspark.plans import pipeline
 from vulnspark.sources import feed as feed_io
 from vulnspark.sources import tables
 from vulnspark.sources.workspace import ensure_checkpoint_dir, fresh_location, remove_own_folder
+from vulnspark.streaming import alerts
 from vulnspark.streaming import bronze as bronze_stream
+from vulnspark.streaming import bursts as burst_stream
 from vulnspark.streaming import deltas as delta_stream
 from vulnspark.streaming.common import stream_source
 
@@ -524,3 +526,18 @@ def unscored_backlog(spark: SparkSession, folder: str) -> DataFrame:
 
 def field_changes(spark: SparkSession, folder: str) -> DataFrame:
     return history.field_changes(read_feed(spark, folder), read_deltas(spark, folder))
+
+
+# Watching the change feed.
+
+
+def critical_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    work = fresh_location(spark, "critical_alerts")
+    source, glob = stream_source(spark, table_path(folder, DELTAS))
+    return alerts.critical_alerts(spark, read_feed(spark, folder), source, f"{work}/alerts", f"{work}/checkpoint", glob=glob)
+
+
+def delivery_bursts(spark: SparkSession, folder: str) -> DataFrame:
+    work = fresh_location(spark, "delivery_bursts")
+    source, glob = stream_source(spark, table_path(folder, DELTAS))
+    return burst_stream.delivery_bursts(spark, source, f"{work}/deliveries", f"{work}/checkpoint", glob=glob)

@@ -58,7 +58,12 @@ def bronze_stream_ingest(
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         rows = bronze_from_parsed(parse_feed(batch, keep=(ORDER,)), year, keep=(ORDER,))
-        append_new(first_rows_per_id(rows.where(F.col("cve_id").isNotNull())), target, ["cve_id"])
+        # Read twice: for the ids to look up, and for what is then appended.
+        first = first_rows_per_id(rows.where(F.col("cve_id").isNotNull())).persist()
+        try:
+            append_new(first, target, ["cve_id"], BRONZE_SCHEMA)
+        finally:
+            first.unpersist()
 
     run_to_completion(stream.writeStream.foreachBatch(each_batch), checkpoint)
     return read_or_empty(spark, target, BRONZE_SCHEMA).select(*BRONZE_COLUMNS)

@@ -15,6 +15,8 @@ lives in the target table itself, so it never grows a separate state store.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -58,9 +60,13 @@ def stream_source(spark: SparkSession, table_path: str) -> tuple[str, str | None
 
 
 def read_or_empty(spark: SparkSession, target: str, schema: T.StructType) -> DataFrame:
-    """The parquet table at target, or an empty one when no batch has written it yet."""
+    """The parquet table at target, or an empty one when no batch has written it yet.
+
+    The schema is given, not read from a file: a stop during the first write,
+    or batches without rows, leave a folder without any.
+    """
     if location_exists(spark, target):
-        return spark.read.parquet(target)
+        return spark.read.schema(schema).parquet(target)
     return spark.createDataFrame([], schema)
 
 
@@ -68,30 +74,33 @@ def utc_day(ts: Column) -> Column:
     return utc_date(ts)
 
 
-def append_new(batch: DataFrame, target: str, keys: list[str], partition_by: list[str] | None = None) -> None:
-    """Append the rows of batch whose keys are not in target yet.
+def append_new(
+    batch: DataFrame,
+    target: str,
+    keys: list[str],
+    schema: T.StructType,
+    partition_by: list[str] | None = None,
+    finish: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+) -> None:
+    """Append the rows of batch whose keys are not in target yet; `finish` turns them into rows of target.
 
     The target is probed with a semi-join against the batch's own keys, so
     adaptive execution can broadcast the (bounded) batch side and scan the
     target's key columns without shuffling them; when the partition columns
     are among the keys, only the target partitions the batch touches are
-    read (dynamic partition pruning).  The batch is persisted for the probe
-    and the append, and released afterwards.
+    read (dynamic partition pruning).  `schema` is that of the target.
     """
-    spark = batch.sparkSession
-    fresh = batch
-    if location_exists(spark, target):
-        batch = batch.persist()
-        batch_keys = batch.select(*keys).distinct()
-        present = spark.read.parquet(target).select(*keys).join(batch_keys, keys, "left_semi")
-        fresh = batch.join(present, keys, "left_anti")
-    writer = fresh.write.mode("append")
+    held = read_or_empty(batch.sparkSession, target, schema).select(*keys)
+    present = held.join(batch.select(*keys).distinct(), keys, "left_semi")
+    writer = finish(batch.join(present, keys, "left_anti")).write.mode("append")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    try:
-        writer.parquet(target)
-    finally:
-        batch.unpersist()
+    writer.parquet(target)
+
+
+def stream_batch_name(spark: SparkSession, checkpoint: str, batch_id: int) -> str:
+    """A name for a micro-batch that stays the same when the batch runs again after a stop."""
+    return f"{spark.read.json(f'{checkpoint}/metadata').first()['id']}-{batch_id}"
 
 
 def overwrite_partitions(df: DataFrame, target: str, partition_by: list[str], mode: str = "dynamic") -> None:

@@ -9,6 +9,7 @@ batch's anti-join only reads the days it touches.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,26 +33,32 @@ from vulnspark.streaming.common import (
     overwrite_partitions,
     read_or_empty,
     run_to_completion,
+    stream_batch_name,
     utc_day,
 )
 
-def _delivery_rows(deltas: DataFrame) -> DataFrame:
-    parsed = parse_documents(deltas.select("delta_id", "fetched_at", "change_type", "json_data"))
-    return parsed.select(
-        "delta_id",
-        "fetched_at",
-        "change_type",
-        metadata("cveId").alias("cve_id"),
-        "json_data",
-        utc_day(F.col("fetched_at")).alias("day"),
-    )
 
+DAY = T.StructField("day", T.DateType())
+
+
+def store_deliveries(
+    batch: DataFrame, target: str, schema: T.StructType, describe: Callable[[DataFrame], DataFrame]
+) -> None:
+    """Append the deliveries of a batch that `target` does not hold yet, one row per delta_id.
+
+    `describe` makes the stored rows (of `schema`, without the day) from change-feed
+    rows.  It is handed new deliveries only, so repeated ones are never parsed.
+    """
+    dated = batch.withColumn("day", utc_day(F.col("fetched_at")))
 
-def dedup_deliveries(spark: SparkSession, batch: DataFrame, target: str) -> DataFrame:
-    """Append first deliveries of a batch to target; returns the batch's touched days."""
-    rows = _delivery_rows(batch).dropDuplicates(["delta_id"])
-    append_new(rows, target, ["day", "delta_id"], ["day"])
-    return rows.select("day").distinct()
+    def finish(fresh: DataFrame) -> DataFrame:
+        return describe(fresh.dropDuplicates(["delta_id"])).withColumn("day", utc_day(F.col("fetched_at")))
+
+    append_new(dated, target, ["day", "delta_id"], T.StructType(schema.fields + [DAY]), ["day"], finish)
+
+
+def _with_id(deltas: DataFrame) -> DataFrame:
+    return parse_documents(deltas).select("delta_id", "fetched_at", "change_type", metadata("cveId").alias("cve_id"), "json_data")
 
 
 def delta_dedup_stream(
@@ -66,7 +73,7 @@ def delta_dedup_stream(
     stream = file_stream(spark, source_folder, DELTA_SCHEMA, glob, max_files_per_trigger)
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        dedup_deliveries(spark, batch, target)
+        store_deliveries(batch, target, DEDUPLICATED_SCHEMA, _with_id)
 
     run_to_completion(stream.writeStream.foreachBatch(each_batch), checkpoint)
     return read_deduplicated(spark, target)
@@ -91,8 +98,13 @@ HOURLY_SCHEMA = T.StructType(
 )
 
 
+def read_deliveries(spark: SparkSession, target: str, schema: T.StructType = DEDUPLICATED_SCHEMA) -> DataFrame:
+    """The deliveries that `store_deliveries` keeps, with their day."""
+    return read_or_empty(spark, target, T.StructType(schema.fields + [DAY]))
+
+
 def read_deduplicated(spark: SparkSession, target: str) -> DataFrame:
-    return read_or_empty(spark, target, DEDUPLICATED_SCHEMA).select(*DEDUPLICATED_SCHEMA.fieldNames())
+    return read_deliveries(spark, target).select(*DEDUPLICATED_SCHEMA.fieldNames())
 
 
 def hourly_volume(deliveries: DataFrame) -> DataFrame:
@@ -122,13 +134,15 @@ def delta_hourly_volume(
     stream = file_stream(spark, source_folder, DELTA_SCHEMA, glob, max_files_per_trigger)
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        days = dedup_deliveries(spark, batch, deliveries_path)
-        touched = spark.read.parquet(deliveries_path).join(days, "day", "left_semi")
+        store_deliveries(batch, deliveries_path, DEDUPLICATED_SCHEMA, _with_id)
+        days = batch.select(utc_day(F.col("fetched_at")).alias("day")).distinct()
+        touched = read_deliveries(spark, deliveries_path).join(days, "day", "left_semi")
         counts = hourly_volume(touched).withColumn("day", utc_day(F.col("window_start")))
         overwrite_partitions(counts, hourly_path, ["day"])
 
     run_to_completion(stream.writeStream.foreachBatch(each_batch), checkpoint)
-    return read_or_empty(spark, hourly_path, HOURLY_SCHEMA).select(*HOURLY_SCHEMA.fieldNames())
+    hourly = read_or_empty(spark, hourly_path, T.StructType(HOURLY_SCHEMA.fields + [DAY]))
+    return hourly.select(*HOURLY_SCHEMA.fieldNames())
 
 
 class VersionStore:
@@ -217,7 +231,6 @@ def apply_change_feed(
     stream = file_stream(spark, source_folder, DELTA_SCHEMA, glob, max_files_per_trigger)
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        stream_id = spark.read.json(f"{checkpoint}/metadata").first()["id"]
-        store.apply(batch, f"{stream_id}-{batch_id}")
+        store.apply(batch, stream_batch_name(spark, checkpoint, batch_id))
 
     run_to_completion(stream.writeStream.foreachBatch(each_batch), checkpoint)
