@@ -33,6 +33,8 @@ def micros(value):
         ("24/03/2024", None),
         ("2024", None),
         ("2024-3-1", None),
+        ("20240501T000000Z", None),
+        ("2024-W18-3", None),
         ("", None),
         ("N/A", None),
         (None, None),

@@ -168,3 +168,55 @@ def test_a_repeated_record_counts_once_in_the_average_score(spark):
     core = spark.createDataFrame([("a", 2.0), ("a", 2.0), ("b", 4.0)], "cve_id string, cvss_base_score double")
     affected = spark.createDataFrame([("a", "v"), ("b", "v")], "cve_id string, vendor string")
     assert [(r.scored_cves, r.avg_score) for r in vendor_avg_score(core, affected).collect()] == [(2, 3.0)]
+    rescored = spark.createDataFrame([("a", 2.0), ("a", 6.0), ("b", 4.0)], core.schema)
+    assert [(r.scored_cves, r.avg_score) for r in vendor_avg_score(rescored, affected).collect()] == [(2, 5.0)]
+
+
+def test_of_versions_updated_together_the_greater_document_counts(spark):
+    # Made-up versions of three records; only the first has different documents at its latest update.
+    def version(cve_id, state, day):
+        dates = f'"datePublished":"2024-01-01T00:00:00Z","dateUpdated":"2024-02-{day:02d}T00:00:00Z"'
+        return (f'{{"cveMetadata":{{"cveId":"{cve_id}",{dates},"state":"{state}"}}}}',)
+
+    rows = [version("a", state, 2) for state in ("K", "Z", "B", "Z")] + [version("a", "ZZ", 1)]
+    rows += [version("b", "X", 3), version("b", "X", 3), version("b", "Y", 2), version("c", "Q", 1)]
+    found = silver.core_dedup_latest(spark.createDataFrame(rows, "json_data string")).collect()
+    assert sorted((r.cve_id, r.state) for r in found) == [("a", "Z"), ("b", "X"), ("c", "Q")]
+
+
+def test_gold_analysis_holds_the_nine_results(spark, scratch):
+    import json
+
+    from tests.edge_feed import edge_feed
+    from vulnspark.operators import analytics
+    from vulnspark.plans import jobs
+
+    edge_feed(spark).write.parquet(f"{scratch}/cve_feed.parquet")
+    found = {}
+    for row in jobs.gold_analysis(spark, scratch).collect():
+        name, result = row[0], json.loads(row[-1])
+        found.setdefault(name, []).append(result)
+    assert len(found) == 9
+    core, affected = silver.core_and_affected_from_feed(edge_feed(spark))
+    for name, table in {
+        "yearly_counts": analytics.yearly_counts(core),
+        "risk_distribution": analytics.risk_distribution(core),
+        "top_vendors": analytics.top_vendors(affected),
+        "monthly_trends": analytics.monthly_trends(core, 2024),
+        "vendor_concentration": analytics.vendor_concentration(affected),
+    }.items():
+        want = [json.loads(text) for text in table.toJSON().collect()]
+        plain = [{k: v for k, v in row.items() if v is not None} for row in found[name]]
+        assert sorted(map(str, plain)) == sorted(map(str, want)), name
+
+
+def test_version_ranges_of_affected_entries(spark):
+    from vulnspark.schema import VERSIONS
+
+    versions = [("1.0", "affected", "semver", "2.0", None, [("1.5", "unaffected")]), ("3", "unaffected", None, None, "4", None)]
+    rows = [("a", "v", "p", versions), ("b", "v", None, []), ("c", None, "p", None)]
+    table = spark.createDataFrame(rows, f"cve_id string, vendor string, product string, versions {VERSIONS.simpleString()}")
+    assert [tuple(r) for r in silver.affected_version_ranges(table).collect()] == [
+        ("a", "v", "p", 0, "1.0", "affected", "semver", "2.0", None, 1),
+        ("a", "v", "p", 1, "3", "unaffected", None, None, "4", None),
+    ]

@@ -78,12 +78,19 @@ def _nodes_parsing_records(df) -> list[str]:
 
 def test_documents_are_parsed_once(spark):
     folder = os.path.join(data_root(), "sf0.001")
-    for df in (bronze.bronze_records(jobs.read_feed(spark, folder)), jobs.core_dedup_latest(spark, folder)):
+    for df in (bronze.bronze_records(jobs.read_feed(spark, folder)), jobs.yearly_counts(spark, folder)):
         assert _nodes_parsing_records(df) == ["Generate"]
 
 
-def test_joins_of_core_and_affected_read_one_checkpointed_parse(spark):
+@pytest.mark.parametrize("job", [jobs.vendor_severity_breakdown, jobs.core_dedup_latest])
+def test_what_needs_documents_twice_reads_one_checkpointed_parse(spark, job):
     folder = os.path.join(data_root(), "sf0.001")
-    df = jobs.vendor_severity_breakdown(spark, folder)
+    df = job(spark, folder)
     assert _nodes_parsing_records(df) == []
     assert "json_data" not in df._jdf.queryExecution().optimizedPlan().toString()
+
+
+@pytest.mark.parametrize("job", [jobs.layer_counts, jobs.vendor_name_variants])
+def test_one_scan_of_the_feed(spark, job):
+    plan = job(spark, os.path.join(data_root(), "sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Relation [") == 1

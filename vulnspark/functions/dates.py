@@ -31,7 +31,9 @@ MONTH_LABELS = ["Jan", "Feb", "Mar", "Apr", "May", "Jun", "Jul", "Aug", "Sep", "
 def parse_timestamp(value: Column) -> Column:
     """ISO-8601 string -> TIMESTAMP; null when missing, unparseable or impossible.
 
-    An offset is applied; a string without a zone is read as UTC.
+    An offset is applied; a string without a zone is read as UTC.  Spaces around
+    the string don't matter.  Only the extended form with separators is read:
+    20240501T000000Z, week dates and ordinal dates are unparseable.
     """
     text = F.trim(value.cast("string"))
     zoned = text.try_cast("timestamp")

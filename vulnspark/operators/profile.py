@@ -11,6 +11,7 @@ from vulnspark.functions.numbers import format_count, half_up_ratio, one_decimal
 from vulnspark.operators.layers_sql import SILVER_TABLES_SQL, mean_sql
 from vulnspark.operators.analytics import latency_population
 from vulnspark.operators.silver import core_columns, with_doc
+from vulnspark.schema import AFFECTED_RECORD
 
 
 def core_profile(core: DataFrame) -> DataFrame:
@@ -65,6 +66,17 @@ def layer_counts(bronze: DataFrame, core: DataFrame, affected: DataFrame) -> Dat
     )
 
 
+def expected_layer_counts(bronze: DataFrame) -> DataFrame:
+    """The rows that each layer holds once it is built from bronze, from one pass over it."""
+    entries = F.filter(cna("affected"), lambda e: e["vendor"].isNotNull() | e["product"].isNotNull())
+    totals = with_doc(bronze, AFFECTED_RECORD).agg(
+        F.count(F.lit(1)).alias("records"), F.coalesce(F.sum(F.size(F.coalesce(entries, F.array()))), F.lit(0)).alias("entries")
+    )
+    layers = {"Bronze": "records", "Silver Core": "records", "Silver Products": "entries"}
+    rows = [F.struct(F.lit(layer).alias("layer"), F.col(count).alias("rows")) for layer, count in layers.items()]
+    return totals.select(F.inline(F.array(*rows)))
+
+
 def bronze_preview(bronze: DataFrame, n: int = 10) -> DataFrame:
     """The first n bronze rows by id, raw publication string and state."""
     projected = with_doc(bronze).select(

@@ -17,14 +17,15 @@ from vulnspark.functions.dates import in_utc_year, parse_timestamp
 from vulnspark.functions.documents import DOC, MALFORMED, cna, metadata, parse_documents
 from vulnspark.operators.bronze import bronze_from_parsed, parse_feed
 from vulnspark.operators.layers_sql import SILVER_TABLES_SQL
-from vulnspark.schema import AFFECTED_COLUMNS, CORE_COLUMNS, RECORD
+from vulnspark.schema import AFFECTED_COLUMNS, AFFECTED_RECORD, CORE_COLUMNS, CORE_RECORD, RECORD
+from vulnspark.sources.workspace import ensure_checkpoint_dir
 
 
-def with_doc(bronze: DataFrame) -> DataFrame:
-    """Bronze with its parsed record, parsing json_data only when needed."""
+def with_doc(bronze: DataFrame, schema: T.StructType = RECORD) -> DataFrame:
+    """Bronze with its parsed record, parsing json_data only when needed, and then only the fields of `schema`."""
     if DOC in bronze.columns:
         return bronze
-    return parse_documents(bronze).drop(MALFORMED)
+    return parse_documents(bronze, schema=schema).drop(MALFORMED)
 
 
 METRIC_POLICIES = ("first", "best")
@@ -56,12 +57,12 @@ def core_columns(metric_policy: str = "first") -> list:
 
 def silver_core(bronze: DataFrame, metric_policy: str = "first") -> DataFrame:
     """One flat row per bronze record: dates, one CVSS score and severity, first description."""
-    return with_doc(bronze).select(*core_columns(metric_policy))
+    return with_doc(bronze, CORE_RECORD).select(*core_columns(metric_policy))
 
 
 def silver_affected_products(bronze: DataFrame) -> DataFrame:
     """One row per affected entry that names a vendor or a product; repeats kept."""
-    exploded = with_doc(bronze).select(
+    exploded = with_doc(bronze, AFFECTED_RECORD).select(
         metadata("cveId").alias("cve_id"), F.explode(cna("affected")).alias("entry")
     )
     return exploded.where(F.col("entry.vendor").isNotNull() | F.col("entry.product").isNotNull()).select(
@@ -84,9 +85,12 @@ def core_and_affected_from_feed(
     it when a plan reads both tables, as a join does: otherwise each side of
     the plan scans and parses the raw documents on its own.
     """
-    bronze = bronze_from_parsed(parse_feed(feed), year, keep_doc=True)
     if not materialize:
-        return silver_core(bronze), silver_affected_products(bronze)
+        core, affected = (
+            bronze_from_parsed(parse_feed(feed, schema=schema), year, keep_doc=True) for schema in (CORE_RECORD, AFFECTED_RECORD)
+        )
+        return silver_core(core), silver_affected_products(affected)
+    bronze = bronze_from_parsed(parse_feed(feed), year, keep_doc=True)
     records = bronze.select(
         F.struct(*core_columns()).dropFields("description").alias("core"),
         F.transform(cna("affected"), lambda entry: entry.dropFields("versions")).alias("affected"),
@@ -109,23 +113,40 @@ def latest_records(
 
     Only records published in `year` take part, or all, also undated ones,
     if it is None.  Ordering per id: latest parsed dateUpdated (null lowest),
-    then the greater json_data; identical rows are one.  It is a max aggregate
-    over a struct that carries the finished columns, so partial aggregation
-    collapses repeats before the shuffle and a hot id cannot overload a task.
+    then the greater json_data; identical rows are one.
+
+    The newest version is a max aggregate over a struct that carries the
+    finished columns, so partial aggregation collapses repeats before the
+    shuffle and a hot id cannot overload a task.  A hash stands for the
+    document there.  Only ids whose newest update time comes with different
+    documents are read again, to compare the documents themselves.
     """
     parsed = parse_feed(feed, schema=schema).where(~F.col(MALFORMED) & metadata("cveId").isNotNull())
     if year is not None:
         parsed = parsed.where(in_utc_year(F.col("date_published"), year))
-    updated = parse_timestamp(metadata("dateUpdated")).alias("updated")
-    ranked = parsed.select(
-        metadata("cveId").alias("__key"), F.struct(updated, "json_data", F.struct(*columns).alias("row")).alias("__rank")
+    versions = parsed.select(
+        metadata("cveId").alias("__key"),
+        parse_timestamp(metadata("dateUpdated")).alias("updated"),
+        "json_data",
+        F.struct(*columns).alias("row"),
+    )
+    digest = F.xxhash64("json_data")
+    newest = versions.groupBy("__key").agg(
+        F.max(F.struct("updated", digest.alias("digest"), "row")).alias("top"),
+        F.max(F.struct("updated", F.bitwise_not(digest).alias("least"))).alias("other"),
     )
-    return ranked.groupBy("__key").agg(F.max("__rank").alias("__winner")).select("__winner.row.*")
+    ensure_checkpoint_dir(feed.sparkSession)
+    newest = newest.select("__key", "top.row", (F.col("top.digest") != F.bitwise_not("other.least")).alias("tied")).checkpoint()
+    clear, tied = newest.where("not tied").select("row.*"), newest.where("tied").select("__key")
+    if tied.isEmpty():
+        return clear
+    compared = versions.join(tied, "__key", "left_semi").groupBy("__key").agg(F.max(F.struct("updated", "json_data", "row")).alias("top"))
+    return clear.unionByName(compared.select("top.row.*"))
 
 
 def core_dedup_latest(feed: DataFrame, year: int = 2024) -> DataFrame:
     """Core from an ungated load: one row per id, the one updated last."""
-    return latest_records(feed, core_columns(), year)
+    return latest_records(feed, core_columns(), year, CORE_RECORD)
 
 
 def cvss_best_metric(bronze: DataFrame) -> DataFrame:

@@ -40,8 +40,9 @@ def vendor_monthly_counts(core: DataFrame, affected: DataFrame) -> DataFrame:
 
 
 def vendor_avg_score(core: DataFrame, affected: DataFrame) -> DataFrame:
-    """Per vendor, over its distinct scored CVEs; a CVE repeated in core counts once for each different score."""
-    scored = core.where(F.col("cvss_base_score").isNotNull()).select("cve_id", "cvss_base_score").distinct()
+    """Per vendor, over its distinct scored CVEs; one that core repeats counts once, with its highest score."""
+    scores = core.where(F.col("cvss_base_score").isNotNull())
+    scored = scores.groupBy("cve_id").agg(F.max("cvss_base_score").alias("cvss_base_score"))
     joined = vendor_cve_pairs(affected).join(scored, "cve_id")
     grouped = joined.groupBy("vendor").agg(
         F.count_distinct("cve_id").alias("scored_cves"),
@@ -141,7 +142,7 @@ VENDOR_AVG_SCORE_SQL = SILVER_TABLES_SQL + _PAIRS + f"""
 SELECT p.vendor, count(DISTINCT p.cve_id) AS scored_cves,
        {mean_sql('sum(CAST(round(c.cvss_base_score * 1000) AS BIGINT))', 'count(*)', 1000)} AS avg_score,
        max(c.cvss_base_score) AS max_score
-FROM pairs p JOIN (SELECT DISTINCT cve_id, cvss_base_score FROM core) c ON p.cve_id = c.cve_id
+FROM pairs p JOIN (SELECT cve_id, max(cvss_base_score) AS cvss_base_score FROM core GROUP BY cve_id) c ON p.cve_id = c.cve_id
 WHERE c.cvss_base_score IS NOT NULL GROUP BY p.vendor
 """
 
@@ -177,8 +178,8 @@ def vendor_name_variants(affected: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("rows"), F.count_distinct("cve_id").alias("cves"))
         .withColumn("vendor_key", F.lower(F.trim(F.col("vendor"))))
     )
-    spellings = per_vendor.groupBy("vendor_key").agg(F.count(F.lit(1)).alias("spellings")).where(F.col("spellings") > 1)
-    return per_vendor.join(spellings, "vendor_key", "left_semi").select("vendor_key", "vendor", "rows", "cves")
+    spellings = F.count(F.lit(1)).over(Window.partitionBy("vendor_key"))
+    return per_vendor.withColumn("spellings", spellings).where("spellings > 1").select("vendor_key", "vendor", "rows", "cves")
 
 
 VENDOR_NAME_VARIANTS_SQL = SILVER_TABLES_SQL + """

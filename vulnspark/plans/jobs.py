@@ -207,8 +207,7 @@ def sql_over_view(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def layer_counts(spark: SparkSession, folder: str) -> DataFrame:
-    b = _bronze(spark, folder)
-    return profile.layer_counts(b, silver.silver_core(b), silver.silver_affected_products(b))
+    return profile.expected_layer_counts(_bronze(spark, folder))
 
 
 # Profiles of the silver tables.

@@ -7,9 +7,8 @@ Order of work:
    check fails the job raises before writing anything, so earlier tables
    stay as they were.
 3. Write bronze, replacing the earlier table.
-4. Read the stored bronze back, parse each document once (the parse is
-   persisted so both silver tables share it), and write core and
-   affected_products.
+4. Read the stored bronze back and write core and affected_products.  Each
+   parses only the fields it is made of, so no parsed documents are kept.
 5. Count each written table from its files.
 
 Silver reads the stored bronze, not the in-memory plan, which cuts the
@@ -23,14 +22,13 @@ import logging
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from vulnspark.operators.analytics import severity_counts, vendor_profile
 from vulnspark.operators.bronze import DEFAULT_YEAR, bronze_records, ingest_audit
 from vulnspark.operators.profile import core_profile, explode_fanout, layer_counts, silver_summary
 from vulnspark.operators.quality import DEFAULT_MINIMUM, gate_checks, raise_on_failure
-from vulnspark.operators.silver import silver_affected_products, silver_core, with_doc
+from vulnspark.operators.silver import silver_affected_products, silver_core
 from vulnspark.sources.feed import require_document_column
 from vulnspark.sources.tables import DEFAULT_FORMAT, path_scan, path_sink
 
@@ -100,12 +98,8 @@ def silver_normalize(
 ) -> DataFrame:
     """Write core and affected_products from stored bronze, print their profiles, return the summary."""
     bronze = path_scan(spark, bronze_path, fmt)
-    parsed = with_doc(bronze).select("date_published", "doc").persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        path_sink(silver_core(parsed, metric_policy), core_path, fmt)
-        path_sink(silver_affected_products(parsed), affected_path, fmt)
-    finally:
-        parsed.unpersist()
+    path_sink(silver_core(bronze, metric_policy), core_path, fmt)
+    path_sink(silver_affected_products(bronze), affected_path, fmt)
     core = path_scan(spark, core_path, fmt)
     affected = path_scan(spark, affected_path, fmt)
     _report_profile(report, "core profile", core_profile(core))

@@ -71,6 +71,20 @@ RECORD = T.StructType(
 )
 
 
+
+def _record(metadata: list[str], *cna: T.StructField) -> T.StructType:
+    """RECORD with only some of its fields, for jobs that need no others."""
+    inner = T.StructType([T.StructField("cna", T.StructType(list(cna)))])
+    return T.StructType([T.StructField("cveMetadata", T.StructType(_strings(*metadata))), T.StructField("containers", inner)])
+
+
+# What the core and the affected-products table are made of.
+CORE_RECORD = _record(
+    ["cveId", "state", "dateReserved", "datePublished", "dateUpdated"], CNA["descriptions"], CNA["metrics"]
+)
+AFFECTED_RECORD = _record(["cveId", "state", "datePublished"], CNA["affected"])
+
+
 def _with_vector(cvss: T.StructType) -> T.StructType:
     return T.StructType(cvss.fields + [T.StructField("vectorString", STRING)])
 
