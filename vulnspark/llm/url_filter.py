@@ -147,8 +147,13 @@ def reputation_verdict() -> Column:
 
 
 def page_text(html: Column) -> Column:
-    """The words of a page without scripts, styles and tags."""
-    return F.regexp_replace(html, r"(?is)<(script|style)\b.*?</\1\s*>|<!--.*?-->|<[^>]*>", " ")
+    """The words of a page without scripts, styles, comments and tags.
+
+    What is never closed ends with the page, as in a browser, so the page is
+    read once from left to right however broken it is.
+    """
+    ended = r"(?is)<(script|style)\b.*?(?:</\1\s*>|\z)|<!--.*?(?:-->|\z)|<[a-z/!?][^>]*(?:>|\z)"
+    return F.regexp_replace(html, ended, " ")
 
 
 def page_outcome(html: Column) -> Column:
