@@ -249,7 +249,7 @@ def test_notices_are_found_with_any_punctuation(spark):
 def test_spdx_lines_name_their_family(spark):
     names = {"MIT": "MIT", "Apache-2.0": "Apache-2.0", "GPL-2.0-only": "GPL", "GPL-3.0-or-later": "GPL", "GPL-2.0": "GPL", "LGPL-2.1-or-later": "GPL", "AGPL-3.0-only": "GPL"}
     names |= {"BSD-3-Clause": "BSD", "BSD-2-Clause": "BSD", "CC-BY-4.0": "Creative Commons", "CC-BY-NC-4.0": "Creative Commons", "CC0-1.0": "Creative Commons"}
-    names |= {"LicenseRef-Proprietary": "proprietary", "Zlib": None, "BSL-1.0": None, "EPL-2.0": None}
+    names |= {"LicenseRef-Proprietary": "proprietary", "Zlib": "Zlib", "BSL-1.0": None, "EPL-2.0": "EPL"}
     lines = [(f"{mark}SPDX-License-Identifier: {name}", family) for name, family in names.items() for mark in ("", "// ")]
     frame = spark.createDataFrame([(i, f"{line}\nint x;") for i, (line, _) in enumerate(lines)], "doc_id long, text string")
     found = {r.doc_id: r.family for r in licenses.find_licenses(frame).collect()}
