@@ -3,7 +3,8 @@
 Each stage takes the documents that the one before it kept and returns them
 with the same columns; the last one writes token files and returns their
 index.  ``run`` writes every stage's result to the shared folder and reads it
-again, so a failure repeats one stage at most.
+again, so a lost executor never sets the work back by more than one stage.  A
+new call starts from the first stage.
 """
 
 from __future__ import annotations
