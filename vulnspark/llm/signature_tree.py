@@ -4,13 +4,11 @@ Every set has a signature, a bitmap with a bit for each of its tokens.  Sets
 are the leaves of a tree whose nodes hold the OR of the signatures below them
 and the range of the set sizes.  Two nodes are compared by the largest overlap
 that any two sets below them can have; if that is too small for the wanted
-similarity, no pair below is looked at.  Only pairs of sets that pass this
-test themselves are compared token by token.
+similarity, no pair below is looked at.  Pairs of sets that pass this test
+themselves are compared token by token, one set with all its candidates at once.
 
-What is wanted are the connected components, so pairs already connected are
-skipped.  Before the traversal a few sets are compared with all others, which
-connects most of a large group of near copies at once; nodes are then filled
-with connected sets, and pairs of such nodes are skipped whole.
+Sets are ordered by their least token, which similar sets mostly share, so that
+nodes hold sets that are alike.
 """
 
 from __future__ import annotations
@@ -18,58 +16,59 @@ from __future__ import annotations
 import numpy as np
 
 FANOUT = 16
-HUBS = 8
 SLICE = 2048
 """Node pairs that are expanded together."""
-TOKENS = 1 << 16
-"""Tokens that are looked up together."""
 
 
 class SignatureTree:
     """``tokens`` holds the sorted distinct tokens of each set, end to end.
 
-    Sets link when ``wanted[1] * intersection >= wanted[0] * union``.
+    Sets link when ``wanted[1] * intersection >= wanted[0] * union``.  Each set
+    stands for ``copies`` equal ones.  Sets of the same ``side`` are not
+    compared, except for those of a negative one.
     """
 
-    def __init__(self, tokens: np.ndarray, sizes: np.ndarray, wanted: tuple[int, int]) -> None:
+    def __init__(self, tokens: np.ndarray, sizes: np.ndarray, copies: np.ndarray, side: np.ndarray, wanted: tuple[int, int]) -> None:
         self.tokens, self.sizes, self.wanted = tokens, sizes.astype(np.int64), wanted
-        self.starts = np.concatenate([[0], np.cumsum(self.sizes)])
-        self.parent = list(range(len(sizes)))
+        self.copies, self.side = copies, side
+        self.starts = np.cumsum(self.sizes) - self.sizes
+        distinct, self.ranks = np.unique(tokens, return_inverse=True)
+        self.held = np.zeros(len(distinct), bool)
+        self.parent = np.arange(len(sizes))
+        self.links = np.zeros(len(sizes), np.int64)
+        """For each set, how many sets of others link with it, copies included."""
+        self._traverse(np.lexsort((self.sizes, tokens[self.starts], side)))
 
-    def set(self, i: int) -> np.ndarray:
-        return self.tokens[self.starts[i] : self.starts[i + 1]]
+    def components(self) -> np.ndarray:
+        """For each set the number of the first set connected with it."""
+        return self._roots(np.arange(len(self.parent)))
 
-    def root(self, i: int) -> int:
-        while self.parent[i] != i:
-            self.parent[i] = self.parent[self.parent[i]]
-            i = self.parent[i]
-        return i
+    def _roots(self, sets: np.ndarray) -> np.ndarray:
+        roots = self.parent[sets]
+        while (roots != self.parent[roots]).any():
+            roots = self.parent[roots]
+        return roots
 
-    def _enough(self, overlap: np.ndarray | int, total: np.ndarray | int) -> np.ndarray | bool:
+    def _enough(self, overlap: np.ndarray, total: np.ndarray) -> np.ndarray:
         return overlap * (self.wanted[0] + self.wanted[1]) >= self.wanted[0] * total
 
-    def _compare(self, i: int, j: int) -> None:
-        """Connect two sets if they are similar."""
-        a, b = self.root(i), self.root(j)
-        if a == b:
+    def _compare(self, one: int, others: np.ndarray) -> None:
+        """Link a set with those of ``others`` that are similar to it."""
+        own = self.ranks[self.starts[one] : self.starts[one] + self.sizes[one]]
+        sizes = self.sizes[others]
+        heads = np.cumsum(sizes) - sizes
+        places = np.repeat(self.starts[others] - heads, sizes) + np.arange(sizes.sum())
+        self.held[own] = True
+        shared = np.add.reduceat(self.held[self.ranks[places]], heads, dtype=np.int64)
+        self.held[own] = False
+        linked = others[self._enough(shared, sizes + len(own))]
+        if not len(linked):
             return
-        small, large = sorted((self.set(i), self.set(j)), key=len)
-        place = np.minimum(np.searchsorted(large, small), len(large) - 1)
-        if self._enough(int(np.count_nonzero(large[place] == small)), len(small) + len(large)):
-            self.parent[max(a, b)] = min(a, b)
-
-    def _compare_with_all(self, hub: int) -> None:
-        """Connect a set with all that are similar to it."""
-        own = self.set(hub)
-        held = np.empty(len(self.tokens), bool)
-        for start in range(0, len(held), TOKENS):
-            some = self.tokens[start : start + TOKENS]
-            place = np.minimum(np.searchsorted(own, some), len(own) - 1)
-            np.equal(own[place], some, out=held[start : start + TOKENS])
-        shared = np.add.reduceat(held, self.starts[:-1], dtype=np.int64)
-        for other in np.flatnonzero(self._enough(shared, self.sizes + len(own))).tolist():
-            a, b = self.root(hub), self.root(other)
-            self.parent[max(a, b)] = min(a, b)
+        self.links[one] += self.copies[linked].sum()
+        self.links[linked] += self.copies[one]
+        joined = np.append(linked, one)
+        roots = self._roots(joined)
+        self.parent[roots] = self.parent[joined] = roots.min()
 
     def _signatures(self, order: np.ndarray) -> np.ndarray:
         bits = int(min(1 << 16, max(256, 1 << int(2 * np.median(self.sizes)).bit_length())))
@@ -77,59 +76,47 @@ class SignatureTree:
         found = np.empty((len(order), bits // 64), np.uint64)
         for row, i in enumerate(order.tolist()):
             flags = np.zeros(bits, bool)
-            flags[(self.set(i) >> shift).astype(np.int64)] = True
+            flags[(self.tokens[self.starts[i] : self.starts[i] + self.sizes[i]] >> shift).astype(np.int64)] = True
             found[row] = np.packbits(flags).view(np.uint64)
         return found
 
-    def components(self) -> np.ndarray:
-        """For each set the number of the first set connected with it."""
-        count = len(self.sizes)
-        if count > 2 * FANOUT:
-            for _ in range(HUBS):
-                roots = np.array([self.root(i) for i in range(count)])
-                members = np.flatnonzero(roots == np.bincount(roots).argmax())
-                self._compare_with_all(int(members[len(members) * 5 // 8]))
-        roots = np.array([self.root(i) for i in range(count)])
-        if (roots != roots[0]).any():
-            self._traverse(np.lexsort((self.sizes, roots)), roots)
-        return np.array([self.root(i) for i in range(count)])
-
-    def _traverse(self, order: np.ndarray, roots: np.ndarray) -> None:
+    def _traverse(self, order: np.ndarray) -> None:
         signatures, sizes = self._signatures(order), self.sizes[order]
         # A set's tokens outnumber its bits by those that share a bit.
         hidden = sizes - np.bitwise_count(signatures).sum(axis=1, dtype=np.int64)
-        levels = [(signatures, sizes, sizes, hidden, roots[order])]
+        levels = [(signatures, sizes, sizes, hidden, self.side[order])]
         while len(levels[-1][1]) > FANOUT:
-            bitmap, low, high, extra, group = levels[-1]
+            bitmap, low, high, extra, side = levels[-1]
             heads = np.arange(0, len(low), FANOUT)
-            first, last = np.minimum.reduceat(group, heads), np.maximum.reduceat(group, heads)
+            first, last = np.minimum.reduceat(side, heads), np.maximum.reduceat(side, heads)
             levels.append((
                 np.bitwise_or.reduceat(bitmap, heads, axis=0),
                 np.minimum.reduceat(low, heads),
                 np.maximum.reduceat(high, heads),
                 np.maximum.reduceat(extra, heads),
-                np.where(first == last, first, -1 - np.arange(len(heads))),  # mixed nodes equal no other
+                np.where(first == last, first, -1),
             ))
         top = np.arange(len(levels[-1][1]))
-        work = [(len(levels) - 1, *(side.ravel() for side in np.meshgrid(top, top)))]
+        work = [(len(levels) - 1, *(part.ravel() for part in np.meshgrid(top, top, indexing="ij")))]
         while work:
             depth, a, b = work.pop()
-            bitmap, low, high, extra, group = levels[depth]
-            a, b = a[a <= b], b[a <= b]
-            apart = (group[a] != group[b]) | (group[a] < 0)
-            a, b = a[apart], b[apart]
+            bitmap, low, high, extra, side = levels[depth]
+            wanted = (a <= b if depth else a < b) & ((side[a] != side[b]) | (side[a] < 0))
+            a, b = a[wanted], b[wanted]
             shared = np.bitwise_count(bitmap[a] & bitmap[b]).sum(axis=1, dtype=np.int64)
             most = np.minimum(shared + np.minimum(extra[a], extra[b]), np.minimum(high[a], high[b]))
             possible = self._enough(most, low[a] + low[b])
             a, b = a[possible], b[possible]
             if depth == 0:
-                for i, j in zip(order[a].tolist(), order[b].tolist()):
-                    self._compare(i, j)
+                by_set = np.argsort(a, kind="stable")
+                ones, heads = np.unique(a[by_set], return_index=True)
+                for one, others in zip(order[ones].tolist(), np.split(order[b[by_set]], heads[1:])):
+                    self._compare(one, others)
                 continue
             below = len(levels[depth - 1][1])
             for k in range(0, len(a), SLICE // FANOUT):
                 left = (a[k : k + SLICE // FANOUT, None] * FANOUT + np.arange(FANOUT))[:, :, None]
                 right = (b[k : k + SLICE // FANOUT, None] * FANOUT + np.arange(FANOUT))[:, None, :]
-                left, right = (side.ravel() for side in np.broadcast_arrays(left, right))
+                left, right = (part.ravel() for part in np.broadcast_arrays(left, right))
                 there = (left < below) & (right < below)
                 work.append((depth - 1, left[there], right[there]))

@@ -15,6 +15,7 @@ nothing, and neither does a null text.
 3. Each cluster is searched for links with a signature tree, token by token
    where the tree can't exclude a pair.  Clusters over ``BLOCK_TOKENS`` are
    cut into blocks, and every pair of blocks is searched by a task of its own.
+   All links are counted, those of copies through the number of their copies.
 
 Nothing about single documents passes through the driver.
 """
@@ -122,42 +123,51 @@ def clusters(sets: DataFrame) -> DataFrame:
 
 
 def search_cluster(table: pa.Table, wanted: tuple[int, int] = WANTED) -> pa.Table:
-    """The links that connect the sets of one cluster, or of two blocks of one."""
+    """Connected sets and numbers of links, within a block of a cluster or between two.
+
+    Each row has a set, one that is connected with it (or itself) and how many
+    documents of other sets link with it.
+    """
     sets = table.column("set").to_numpy()
     kept = np.sort(np.unique(sets, return_index=True)[1])  # repeated rows bring their set twice
     own = table.column("tokens").cast(pa.large_binary())
     own = (own if len(kept) == len(sets) else own.take(pa.array(kept))).combine_chunks()
     sizes = np.diff(np.frombuffer(own.buffers()[1], np.int64)[: len(own) + 1]) // 8
-    tree = SignatureTree(np.frombuffer(own.buffers()[2], np.uint64)[: sizes.sum()], sizes, wanted)
-    return pa.table({"a": sets[kept], "b": sets[kept][tree.components()]})
+    copies, block, low, high = (table.column(name).to_numpy()[kept] for name in ["copies", "block", "low", "high"])
+    side = np.where(low == high, -1, block)
+    tree = SignatureTree(np.frombuffer(own.buffers()[2], np.uint64)[: sizes.sum()], sizes, copies, side, wanted)
+    return pa.table({"a": sets[kept], "b": sets[kept][tree.components()], "links": tree.links})
 
 
 def linked_sets(documents: DataFrame, sets: DataFrame, width: int, wanted: tuple[int, int]) -> DataFrame:
-    """node and component of all sets that link with another.
+    """node, component and links of all sets that link with another.
 
-    ``sets`` has set, n_shingles, bands and first (doc_id and key of a document
-    with that set); ``documents`` has doc_id, text and key.
+    ``links`` is the number of documents with other sets that link with the node.
+    ``sets`` has set, n_shingles, copies, bands and first (doc_id and key of a
+    document with that set); ``documents`` has doc_id, text and key.
     """
     found = clusters(sets)
-    members = found.join(sets.select("set", "n_shingles", "first"), found["node"] == sets["set"])
-    members = members.select("set", F.col("component").alias("cluster"), "n_shingles", F.col("first.doc_id").alias("of_id"), F.col("first.key").alias("of_key"))
+    members = found.join(sets.select("set", "n_shingles", "copies", "first"), found["node"] == sets["set"])
+    members = members.select("set", F.col("component").alias("cluster"), "n_shingles", "copies", F.col("first.doc_id").alias("of_id"), F.col("first.key").alias("of_key"))
     members = stored(members)
     blocks = members.groupBy("cluster").agg(F.ceil(F.sum("n_shingles") / BLOCK_TOKENS).cast("int").alias("blocks"))
     members = members.join(blocks, "cluster").withColumn("block", F.pmod(F.xxhash64("set"), F.col("blocks")).cast("int"))
     members = sized(stored(members))
     texts = documents.join(members, same(documents, members, {"key": "of_key", "doc_id": "of_id"}))
     pairs = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")
-    dealt = texts.select("set", "cluster", "block", tokens_of(F.col("text"), width).alias("tokens"), "blocks").select("*", pairs)
-    dealt = dealt.select("set", "tokens", "cluster", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
+    dealt = texts.select("set", "cluster", "copies", "block", tokens_of(F.col("text"), width).alias("tokens"), "blocks").select("*", pairs)
+    dealt = dealt.select("set", "tokens", "cluster", "copies", "block", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
 
     def search(table: pa.Table) -> pa.Table:
         return search_cluster(table, wanted)
 
-    return connected_components(dealt.groupBy("cluster", "low", "high").applyInArrow(search, "a bigint, b bigint"))
+    searched = stored(dealt.groupBy("cluster", "low", "high").applyInArrow(search, "a bigint, b bigint, links bigint"))
+    links = searched.groupBy(F.col("a").alias("node")).agg(F.sum("links").alias("links"))
+    return connected_components(searched.select("a", "b")).join(links, "node")
 
 
 def similar_groups(documents: DataFrame, width: int = SHINGLE_WORDS, wanted: tuple[int, int] = WANTED) -> DataFrame:
-    """doc_id, key, n_shingles, component_id and first of every document.
+    """doc_id, key, n_shingles, component_id, n_links and first of every document.
 
     Sets hold runs of ``width`` words; ``wanted`` is the least similarity of a
     link, as a fraction.
@@ -165,23 +175,29 @@ def similar_groups(documents: DataFrame, width: int = SHINGLE_WORDS, wanted: tup
     ``key`` is a hash of the text.  ``component_id`` is the least doc_id of the
     document's group and ``first`` the struct of doc_id and key of one document
     of the group with that id (of the document itself, if it links with nothing).
+    ``n_links`` is the number of other rows that link with the document, copies
+    and repeated rows included.
     """
     keyed = documents.select("doc_id", "text", F.xxhash64("text").alias("key"))
     rows = stored(keyed.select("doc_id", "key", sketch(F.col("text"), width, wanted).alias("s")).select("doc_id", "key", "s.*"))
     # Documents without an id come last, so that a group is named by an id if it has one.
     named = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "key")
     sets = rows.where("n_shingles > 0").groupBy("set").agg(
-        F.min(named).alias("first"), F.any_value("n_shingles").alias("n_shingles"), F.any_value("bands").alias("bands")
+        F.min(named).alias("first"),
+        F.any_value("n_shingles").alias("n_shingles"),
+        F.any_value("bands").alias("bands"),
+        F.count("*").alias("copies"),
     )
     links = linked_sets(keyed, sets, width, wanted)
-    firsts = rows.where("n_shingles > 0").groupBy("set").agg(F.min(named).alias("own"))
-    linked = firsts.join(links, firsts["set"] == links["node"]).select("set", "component", "own")
+    firsts = rows.where("n_shingles > 0").groupBy("set").agg(F.min(named).alias("own"), F.count("*").alias("copies"))
+    linked = firsts.join(links, firsts["set"] == links["node"]).select("set", "component", "own", "links")
     least = linked.groupBy("component").agg(F.min("own").alias("first"))
-    moved = linked.join(least, "component").select(F.col("set").alias("linked_set"), "first")
-    groups = firsts.join(moved, firsts["set"] == moved["linked_set"], "left").select("set", F.coalesce("first", "own").alias("first"))
+    moved = linked.join(least, "component").select(F.col("set").alias("linked_set"), "first", "links")
+    n_links = (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links")
+    groups = firsts.join(moved, firsts["set"] == moved["linked_set"], "left").select("set", F.coalesce("first", "own").alias("first"), n_links)
     worded = rows.where("n_shingles > 0").select("doc_id", "key", "n_shingles", "set").join(groups, "set").drop("set")
-    alone = rows.where("n_shingles = 0").select("doc_id", "key", "n_shingles", named.alias("first"))
-    return worded.unionByName(alone).select("doc_id", "key", "n_shingles", F.col("first.doc_id").alias("component_id"), "first")
+    alone = rows.where("n_shingles = 0").select("doc_id", "key", "n_shingles", named.alias("first"), F.lit(0).cast("bigint").alias("n_links"))
+    return worded.unionByName(alone).select("doc_id", "key", "n_shingles", F.col("first.doc_id").alias("component_id"), "n_links", "first")
 
 
 def keep_one_of_each_group(documents: DataFrame, width: int = SHINGLE_WORDS, wanted: tuple[int, int] = WANTED) -> DataFrame:
@@ -199,5 +215,5 @@ def keep_one_of_each_group(documents: DataFrame, width: int = SHINGLE_WORDS, wan
 
 
 def document_groups(spark: SparkSession, folder: str) -> DataFrame:
-    """doc_id, n_shingles and component_id of the table ``documents`` in a folder."""
-    return similar_groups(spark.read.parquet(f"{folder}/documents.parquet")).select("doc_id", "n_shingles", "component_id")
+    """doc_id, n_shingles, component_id and n_links of the table ``documents`` in a folder."""
+    return similar_groups(spark.read.parquet(f"{folder}/documents.parquet")).select("doc_id", "n_shingles", "component_id", "n_links")
