@@ -2,9 +2,11 @@
 
 import random
 
+import numpy as np
 import pytest
 
 from vulnspark.llm import similar_documents
+from vulnspark.llm.signature_tree import SignatureTree
 
 
 def invented_texts():
@@ -48,3 +50,26 @@ def test_repeated_rows_link_with_each_other(spark):
     frame = spark.createDataFrame([(1, "a b c d e")] * 3 + [(None, "a b c d e"), (2, "")], "doc_id bigint, text string")
     found = sorted((row.n_links, row.component_id) for row in similar_documents.similar_groups(frame).collect())
     assert found == [(0, 2), (3, 1), (3, 1), (3, 1), (3, 1)]
+
+
+@pytest.mark.parametrize("words", [40, 4_000])
+def test_tree_counts_links_with_short_and_long_signatures(words):
+    """Few words give each token a bit of its own, many don't."""
+    dice = np.random.default_rng(words)
+    sets = []
+    for _ in range(40):
+        base = dice.integers(0, words, 30, dtype=np.uint64)
+        for _ in range(10):
+            base[dice.integers(0, 30, 2)] = dice.integers(0, words, 2, dtype=np.uint64)
+            sets.append(np.unique(base))
+    sizes = np.array([len(own) for own in sets])
+    copies, side = dice.integers(1, 4, len(sets)), dice.integers(0, 2, len(sets))
+    plain = [set(own.tolist()) for own in sets]
+    for sides in (side, np.full(len(sets), -1)):
+        expected = np.zeros(len(sets), int)
+        for i, a in enumerate(plain):
+            for j, b in enumerate(plain):
+                if i != j and (sides[i] != sides[j] or sides[i] < 0) and 5 * len(a & b) >= 4 * len(a | b):
+                    expected[i] += copies[j]
+        assert expected.any()
+        assert SignatureTree(np.concatenate(sets), sizes, copies, sides, (4, 5)).links.tolist() == expected.tolist()

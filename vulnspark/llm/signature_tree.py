@@ -1,11 +1,13 @@
 """Link similar sets with a signature tree.
 
-Every set has a signature, a bitmap with a bit for each of its tokens.  Sets
-are the leaves of a tree whose nodes hold the OR of the signatures below them
+Every set has a signature, a bitmap with a bit for each of its tokens that
+another set has as well.  Sets are the leaves of a tree whose nodes hold the OR of the signatures below them
 and the range of the set sizes.  Two nodes are compared by the largest overlap
 that any two sets below them can have; if that is too small for the wanted
-similarity, no pair below is looked at.  Pairs of sets that pass this test
-themselves are compared token by token, one set with all its candidates at once.
+similarity, no pair below is looked at.  Where the signatures are long enough to
+give each token a bit of its own, those of two sets tell their overlap exactly;
+otherwise pairs that pass the test are compared token by token, one set with all
+its candidates at once.
 
 Sets are ordered by their least token, which similar sets mostly share, so that
 nodes hold sets that are alike.
@@ -18,6 +20,18 @@ import numpy as np
 FANOUT = 16
 SLICE = 2048
 """Node pairs that are expanded together."""
+WORDS = 1 << 17
+"""Words of the signatures that are compared together."""
+
+
+def _overlaps(bitmap: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """How many bits rows ``a`` and ``b`` have in common, pair by pair."""
+    step = max(1, WORDS // bitmap.shape[1])
+    parts = [
+        np.bitwise_count(bitmap[a[i : i + step]] & bitmap[b[i : i + step]]).sum(axis=1, dtype=np.int64)
+        for i in range(0, len(a), step)
+    ]
+    return np.concatenate([np.zeros(0, np.int64), *parts])
 
 
 class SignatureTree:
@@ -32,8 +46,9 @@ class SignatureTree:
         self.tokens, self.sizes, self.wanted = tokens, sizes.astype(np.int64), wanted
         self.copies, self.side = copies, side
         self.starts = np.cumsum(self.sizes) - self.sizes
-        distinct, self.ranks = np.unique(tokens, return_inverse=True)
+        distinct, self.ranks, times = np.unique(tokens, return_inverse=True, return_counts=True)
         self.held = np.zeros(len(distinct), bool)
+        self.common = times > 1
         self.parent = np.arange(len(sizes))
         self.links = np.zeros(len(sizes), np.int64)
         """For each set, how many sets of others link with it, copies included."""
@@ -52,8 +67,8 @@ class SignatureTree:
     def _enough(self, overlap: np.ndarray, total: np.ndarray) -> np.ndarray:
         return overlap * (self.wanted[0] + self.wanted[1]) >= self.wanted[0] * total
 
-    def _compare(self, one: int, others: np.ndarray) -> None:
-        """Link a set with those of ``others`` that are similar to it."""
+    def _similar(self, one: int, others: np.ndarray) -> np.ndarray:
+        """Which of ``others`` are similar to a set, by their tokens."""
         own = self.ranks[self.starts[one] : self.starts[one] + self.sizes[one]]
         sizes = self.sizes[others]
         heads = np.cumsum(sizes) - sizes
@@ -61,29 +76,37 @@ class SignatureTree:
         self.held[own] = True
         shared = np.add.reduceat(self.held[self.ranks[places]], heads, dtype=np.int64)
         self.held[own] = False
-        linked = others[self._enough(shared, sizes + len(own))]
-        if not len(linked):
-            return
-        self.links[one] += self.copies[linked].sum()
-        self.links[linked] += self.copies[one]
-        joined = np.append(linked, one)
-        roots = self._roots(joined)
-        self.parent[roots] = self.parent[joined] = roots.min()
-
-    def _signatures(self, order: np.ndarray) -> np.ndarray:
-        bits = int(min(1 << 16, max(256, 1 << int(2 * np.median(self.sizes)).bit_length())))
-        shift = np.uint64(64 - bits.bit_length() + 1)
-        found = np.empty((len(order), bits // 64), np.uint64)
+        return self._enough(shared, sizes + len(own))
+
+    def _link(self, a: np.ndarray, b: np.ndarray) -> None:
+        """Count the links between pairs of similar sets and connect them."""
+        np.add.at(self.links, a, self.copies[b])
+        np.add.at(self.links, b, self.copies[a])
+        roots = np.stack([self._roots(a), self._roots(b)])
+        for pair in np.unique(roots[:, roots[0] != roots[1]], axis=1).T:
+            ends = self._roots(pair)
+            self.parent[ends] = ends.min()
+
+    def _signatures(self, order: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Signatures, and for each how many of its tokens share a bit with another.
+
+        They take no more memory than the tokens.
+        """
+        number = np.cumsum(self.common) - 1
+        bits = 64 * max(1, min(-(-int(self.common.sum()) // 64), len(self.tokens) // len(order)))
+        found, hidden = np.empty((len(order), bits // 64), np.uint64), np.empty(len(order), np.int64)
         for row, i in enumerate(order.tolist()):
+            own = self.ranks[self.starts[i] : self.starts[i] + self.sizes[i]]
+            own = number[own[self.common[own]]] % bits
             flags = np.zeros(bits, bool)
-            flags[(self.tokens[self.starts[i] : self.starts[i] + self.sizes[i]] >> shift).astype(np.int64)] = True
+            flags[own] = True
             found[row] = np.packbits(flags).view(np.uint64)
-        return found
+            hidden[row] = len(own) - np.count_nonzero(flags)
+        return found, hidden
 
     def _traverse(self, order: np.ndarray) -> None:
-        signatures, sizes = self._signatures(order), self.sizes[order]
-        # A set's tokens outnumber its bits by those that share a bit.
-        hidden = sizes - np.bitwise_count(signatures).sum(axis=1, dtype=np.int64)
+        signatures, hidden = self._signatures(order)
+        exact, sizes = 64 * signatures.shape[1] >= self.common.sum(), self.sizes[order]
         levels = [(signatures, sizes, sizes, hidden, self.side[order])]
         while len(levels[-1][1]) > FANOUT:
             bitmap, low, high, extra, side = levels[-1]
@@ -103,15 +126,21 @@ class SignatureTree:
             bitmap, low, high, extra, side = levels[depth]
             wanted = (a <= b if depth else a < b) & ((side[a] != side[b]) | (side[a] < 0))
             a, b = a[wanted], b[wanted]
-            shared = np.bitwise_count(bitmap[a] & bitmap[b]).sum(axis=1, dtype=np.int64)
+            shared = _overlaps(bitmap, a, b)
             most = np.minimum(shared + np.minimum(extra[a], extra[b]), np.minimum(high[a], high[b]))
             possible = self._enough(most, low[a] + low[b])
             a, b = a[possible], b[possible]
             if depth == 0:
-                by_set = np.argsort(a, kind="stable")
-                ones, heads = np.unique(a[by_set], return_index=True)
-                for one, others in zip(order[ones].tolist(), np.split(order[b[by_set]], heads[1:])):
-                    self._compare(one, others)
+                a, b = order[a], order[b]
+                if not exact:
+                    by_set = np.argsort(a, kind="stable")
+                    a, b = a[by_set], b[by_set]
+                    ones, heads = np.unique(a, return_index=True)
+                    parts = np.split(b, heads[1:]) if len(b) else []
+                    similar = [self._similar(one, others) for one, others in zip(ones.tolist(), parts)]
+                    similar = np.concatenate([np.zeros(0, bool), *similar])
+                    a, b = a[similar], b[similar]
+                self._link(a, b)
                 continue
             below = len(levels[depth - 1][1])
             for k in range(0, len(a), SLICE // FANOUT):
