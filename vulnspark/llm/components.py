@@ -5,13 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vulnspark.llm.tables import stored
+from vulnspark.llm.tables import join_totals, stored
 
 
-def _nearest(edges: DataFrame) -> DataFrame:
-    """Add to each row a, b the least neighbour of a, or a itself if it is less."""
-    least = edges.groupBy("a").agg(F.least("a", F.min("b")).alias("least"))
-    return edges.join(least, "a")
+def _nearest(edges: DataFrame, most: int) -> DataFrame:
+    """Add to each of at most ``most`` rows a, b the least neighbour of a, or a itself if it is less."""
+    least = edges.groupBy("a").agg(F.least("a", F.min("b")).alias("least"), F.count("*").alias("held"))
+    return join_totals(edges, least, "a", most)
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -22,7 +22,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     neighbours, then to its smaller ones.  Each keeps the graph connected while
     it turns into stars around the least nodes, in a number of rounds that
     grows with the logarithm of the graph's size.  Nodes with very many
-    neighbours are only ever grouped by partial minima.
+    neighbours are only ever grouped by partial minima, and their edges are not
+    brought together.
     """
     left, right = edges.columns
     ordered = edges.select(F.greatest(left, right).alias("a"), F.least(left, right).alias("b")).where("a != b").distinct()
@@ -35,7 +36,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
             )
         before = mark
         both = state.union(state.select("b", "a"))
-        large = _nearest(both).where("b > a").select(F.col("b").alias("a"), F.col("least").alias("b")).distinct()
-        spread = _nearest(large)
+        large = _nearest(both, 2 * mark[0]).where("b > a").select(F.col("b").alias("a"), F.col("least").alias("b")).distinct()
+        spread = _nearest(large, 2 * mark[0])
         small = spread.select(F.col("b").alias("a"), F.col("least").alias("b")).union(spread.select("a", "least"))
         state = stored(small.where("a != b").distinct())

@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 
 from vulnspark.llm.components import connected_components
 from vulnspark.llm.signature_tree import SignatureTree
-from vulnspark.llm.tables import free_name, same, sized, stored
+from vulnspark.llm.tables import free_name, join_totals, same, sized, stored
 from vulnspark.llm.words import find_words, mix, pieces
 
 SHINGLE_WORDS = 4
@@ -118,8 +118,10 @@ def tokens_of(text: Column, width: int = SHINGLE_WORDS) -> Column:
 def clusters(sets: DataFrame) -> DataFrame:
     """node and component for sets (set, bands) that may be similar to another."""
     banded = sets.select("set", F.explode("bands").alias("band"))
-    shared = banded.groupBy("band").agg(F.min("set").alias("head"), F.max("set").alias("last")).where("head != last")
-    return connected_components(banded.join(shared.select("band", "head"), "band").select("set", "head").distinct())
+    shared = banded.groupBy("band").agg(F.min("set").alias("head"), F.max("set").alias("last"), F.count("*").alias("held"))
+    shared = stored(shared.where("head != last").drop("last"))
+    most = shared.agg(F.coalesce(F.sum("held"), F.lit(0))).first()[0]
+    return connected_components(join_totals(banded, shared, "band", most).select("set", "head").distinct())
 
 
 def search_cluster(table: pa.Table, wanted: tuple[int, int] = WANTED) -> pa.Table:
@@ -150,8 +152,8 @@ def linked_sets(documents: DataFrame, sets: DataFrame, width: int, wanted: tuple
     members = found.join(sets.select("set", "n_shingles", "copies", "first"), found["node"] == sets["set"])
     members = members.select("set", F.col("component").alias("cluster"), "n_shingles", "copies", F.col("first.doc_id").alias("of_id"), F.col("first.key").alias("of_key"))
     members = stored(members)
-    blocks = members.groupBy("cluster").agg(F.ceil(F.sum("n_shingles") / BLOCK_TOKENS).cast("int").alias("blocks"))
-    members = members.join(blocks, "cluster").withColumn("block", F.pmod(F.xxhash64("set"), F.col("blocks")).cast("int"))
+    blocks = members.groupBy("cluster").agg(F.ceil(F.sum("n_shingles") / BLOCK_TOKENS).cast("int").alias("blocks"), F.count("*").alias("held"))
+    members = join_totals(members, blocks, "cluster", members.count()).withColumn("block", F.pmod(F.xxhash64("set"), F.col("blocks")).cast("int"))
     members = sized(stored(members))
     texts = documents.join(members, same(documents, members, {"key": "of_key", "doc_id": "of_id"}))
     pairs = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")
@@ -180,6 +182,7 @@ def similar_groups(documents: DataFrame, width: int = SHINGLE_WORDS, wanted: tup
     """
     keyed = documents.select("doc_id", "text", F.xxhash64("text").alias("key"))
     rows = stored(keyed.select("doc_id", "key", sketch(F.col("text"), width, wanted).alias("s")).select("doc_id", "key", "s.*"))
+    count = rows.count()
     # Documents without an id come last, so that a group is named by an id if it has one.
     named = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "key")
     sets = rows.where("n_shingles > 0").groupBy("set").agg(
@@ -190,12 +193,12 @@ def similar_groups(documents: DataFrame, width: int = SHINGLE_WORDS, wanted: tup
     )
     links = linked_sets(keyed, sets, width, wanted)
     firsts = rows.where("n_shingles > 0").groupBy("set").agg(F.min(named).alias("own"), F.count("*").alias("copies"))
-    linked = firsts.join(links, firsts["set"] == links["node"]).select("set", "component", "own", "links")
-    least = linked.groupBy("component").agg(F.min("own").alias("first"))
-    moved = linked.join(least, "component").select(F.col("set").alias("linked_set"), "first", "links")
+    linked = stored(firsts.join(links, firsts["set"] == links["node"]).select("set", "component", "own", "links"))
+    least = linked.groupBy("component").agg(F.min("own").alias("first"), F.count("*").alias("held"))
+    moved = join_totals(linked, least, "component", count).select(F.col("set").alias("linked_set"), "first", "links")
     n_links = (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links")
-    groups = firsts.join(moved, firsts["set"] == moved["linked_set"], "left").select("set", F.coalesce("first", "own").alias("first"), n_links)
-    worded = rows.where("n_shingles > 0").select("doc_id", "key", "n_shingles", "set").join(groups, "set").drop("set")
+    groups = firsts.join(moved, firsts["set"] == moved["linked_set"], "left").select("set", F.coalesce("first", "own").alias("first"), n_links, F.col("copies").alias("held"))
+    worded = join_totals(rows.where("n_shingles > 0").select("doc_id", "key", "n_shingles", "set"), stored(groups), "set", count).drop("set")
     alone = rows.where("n_shingles = 0").select("doc_id", "key", "n_shingles", named.alias("first"), F.lit(0).cast("bigint").alias("n_links"))
     return worded.unionByName(alone).select("doc_id", "key", "n_shingles", F.col("first.doc_id").alias("component_id"), "n_links", "first")
 
