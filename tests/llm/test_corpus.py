@@ -6,6 +6,7 @@ import random
 import re
 import zlib
 from collections import Counter
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
@@ -167,6 +168,22 @@ def test_token_files_hold_what_the_tokenizer_returns(spark, odd_documents):
     assert [r.doc_id or -1 for r in rows] == sorted(r.doc_id or -1 for r in rows)
 
 
+def test_words_that_come_back_are_encoded_once(monkeypatch):
+    encoder, encoded = token_files.WordEncoder(token_files.default_tokenizer()), []
+
+    def one_id_a_word(lines, add_special_tokens):
+        """Stands in for the tokenizer, which takes long for so many words."""
+        encoded.extend(word for line in lines for word in line.split())
+        spans = [[match.span() for match in re.finditer(r"\S+", line)] for line in lines]
+        return [SimpleNamespace(ids=[b - a for a, b in each], offsets=each) for each in spans]
+
+    monkeypatch.setattr(encoder, "tokenizer", SimpleNamespace(encode_batch=one_id_a_word))
+    texts = [" ".join(map(str, range(first, first + 20_000))).encode() for first in range(0, 400_000, 20_000)]
+    for text in texts * 2:
+        assert encoder.encode([text, b"", b" 7\n12 "])[1:] == [b"", b"\x01\x00\x02\x00"]
+    assert len(encoded) == len(set(encoded)) == 400_000
+
+
 def test_mixture_meets_its_targets(spark):
     chosen = random.Random(7)
     rows = [(i, "w " * chosen.randint(1, 80), chosen.choice("aaaaabbc")) for i in range(2000)]

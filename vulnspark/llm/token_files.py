@@ -27,6 +27,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow.fs import FileSystem
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -40,9 +41,10 @@ from vulnspark.sources.workspace import fresh_location
 END = 2
 _TAIL = "<QQQQ8s"  # bytes of ids, of ends, of document ids; documents without an id; name
 _NAME = b"TOKENS01"
-_CACHE_WORDS = 250_000
+_CACHE_WORDS = 500_000
 _GROUP = 20
 _BATCH = 200
+_PIECE_BYTES = 4 << 20
 
 
 class WordEncoder:
@@ -51,7 +53,8 @@ class WordEncoder:
     Such a tokenizer never joins characters across white space, so the ids of
     a text are those of its words in turn.  Words come back often; each is
     encoded once and then remembered.  When the memory is full, words not
-    used since it was last full are forgotten.
+    used since it was last full are forgotten.  Arrow splits the texts and puts
+    the ids together, so Python handles each different word of a piece only once.
     """
 
     def __init__(self, path: str) -> None:
@@ -62,39 +65,45 @@ class WordEncoder:
         self.recent: dict[bytes, bytes] = {}
         self.older: dict[bytes, bytes] = {}
 
-    def _learn(self, words: set[bytes]) -> None:
-        if len(self.recent) + len(words) > _CACHE_WORDS:
+    def _learn(self, words: list[bytes]) -> None:
+        """Bring all these different words into the recent memory."""
+        missing = [word for word in words if word not in self.recent]
+        if len(self.recent) + len(missing) > _CACHE_WORDS:
             self.older, self.recent = self.recent, {}
+            missing = words
         new = []
-        for word in words:
+        for word in missing:
             known = self.older.get(word)
             if known is None:
                 new.append(word)
             else:
                 self.recent[word] = known
-        groups = [new[i : i + _GROUP] for i in range(0, len(new), _GROUP)]
-        for i in range(0, len(groups), _BATCH):
-            self._encode_groups(groups[i : i + _BATCH])
-
-    def _encode_groups(self, groups: list[list[bytes]]) -> None:
-        """Encode some words as one text each; a token's place in it tells its word."""
-        lines = [b" ".join(group).decode() for group in groups]
-        for group, line, found in zip(groups, lines, self.tokenizer.encode_batch(lines, add_special_tokens=False)):
-            starts = np.cumsum([0] + [len(word) + 1 for word in line.split(" ")])
-            ids = np.array(found.ids, self.type)
-            owner = np.searchsorted(starts, [first for first, _ in found.offsets], "right") - 1
-            cuts = np.searchsorted(owner, np.arange(len(group) + 1))
-            for i, word in enumerate(group):
-                self.recent[word] = ids[cuts[i] : cuts[i + 1]].tobytes()
+        for i in range(0, len(new), _GROUP * _BATCH):
+            self._encode_words(new[i : i + _GROUP * _BATCH])
+
+    def _encode_words(self, words: list[bytes]) -> None:
+        """Encode words in lines of a few; a token's place in its line tells its word."""
+        lines = [b" ".join(words[i : i + _GROUP]).decode() for i in range(0, len(words), _GROUP)]
+        found = self.tokenizer.encode_batch(lines, add_special_tokens=False)
+        heads = np.cumsum([0] + [len(line) + 1 for line in lines]).tolist()
+        places = np.array([head + first for head, each in zip(heads, found) for first, _ in each.offsets], np.int64)
+        ids = np.array([number for each in found for number in each.ids], self.type)
+        ends = np.cumsum([len(word) + 1 for word in " ".join(lines).split(" ")])
+        cuts = (np.searchsorted(places, ends) * ids.itemsize).tolist()
+        data = ids.tobytes()
+        self.recent.update(zip(words, (data[a:b] for a, b in zip([0, *cuts], cuts))))
 
     def encode(self, texts: list[bytes]) -> list[bytes]:
         """The ids of each text as little-endian numbers."""
-        split = [text.split() for text in texts]
-        known = self.recent.keys()
-        missing = set().union(*split) - known
-        if missing:
-            self._learn(set().union(*split) if len(known) + len(missing) > _CACHE_WORDS else missing)
-        return [b"".join(map(self.recent.__getitem__, words)) for words in split]
+        split = pc.ascii_split_whitespace(pa.array(texts, pa.large_string()))
+        coded = split.flatten().dictionary_encode()
+        words = coded.dictionary.cast(pa.large_binary()).to_numpy(zero_copy_only=False).tolist()
+        self._learn(words)
+        ids = pa.array(map(self.recent.__getitem__, words), pa.large_binary(), size=len(words)).take(coded.indices)
+        _, where, data = ids.buffers()
+        bounds = np.frombuffer(where, np.int64)[split.offsets.to_numpy()].tolist() if len(ids) else [0] * (len(texts) + 1)
+        data = memoryview(data or b"")
+        return [bytes(data[a:b]) for a, b in zip(bounds, bounds[1:])]
 
 
 class TextEncoder:
@@ -174,7 +183,7 @@ def write_tokens(documents: DataFrame, tokenizer: str, location: str, by_word: b
             for batch in batches:
                 names.append(batch.column(0).drop_null().to_numpy(zero_copy_only=False).astype(np.int64))
                 unnamed += batch.column(0).null_count
-                for data, offsets in pieces(batch.column(1)):
+                for data, offsets in pieces(batch.column(1), _PIECE_BYTES):
                     data = data.tobytes()
                     for ids in own.encode([data[a:b] for a, b in zip(offsets[:-1].tolist(), offsets[1:].tolist())]):
                         out.write(ids + close)
