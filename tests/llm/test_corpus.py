@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import gc
 import random
 import re
+import tracemalloc
 import zlib
 from collections import Counter
 from types import SimpleNamespace
@@ -184,6 +186,30 @@ def test_words_that_come_back_are_encoded_once(monkeypatch):
     assert len(encoded) == len(set(encoded)) == 400_000
 
 
+def test_remembered_words_take_little_memory():
+    encoder = token_files.WordEncoder(token_files.default_tokenizer())
+    text = " ".join(map(str, range(100_000))).encode()
+    arrow = pa.total_allocated_bytes()
+    tracemalloc.start()
+    try:
+        encoder.encode([text])
+        gc.collect()
+        held = tracemalloc.get_traced_memory()[0] + pa.total_allocated_bytes() - arrow
+    finally:
+        tracemalloc.stop()
+    assert held < 60 * 100_000
+
+
+def test_forgotten_words_are_encoded_again(monkeypatch):
+    monkeypatch.setattr(token_files, "_CACHE_WORDS", 50)
+    encoder, plain = (kind(token_files.default_tokenizer()) for kind in (token_files.WordEncoder, token_files.TextEncoder))
+    chosen = random.Random(5)
+    for _ in range(30):
+        texts = [" ".join(str(int(chosen.paretovariate(0.4))) for _ in range(chosen.randint(0, 40))).encode() for _ in range(3)]
+        assert encoder.encode(texts) == plain.encode(texts)
+        assert len(encoder.words) == len(encoder.ids) == len(encoder.came_back) <= 50
+
+
 def test_mixture_meets_its_targets(spark):
     chosen = random.Random(7)
     rows = [(i, "w " * chosen.randint(1, 80), chosen.choice("aaaaabbc")) for i in range(2000)]

@@ -41,7 +41,7 @@ from vulnspark.sources.workspace import fresh_location
 END = 2
 _TAIL = "<QQQQ8s"  # bytes of ids, of ends, of document ids; documents without an id; name
 _NAME = b"TOKENS01"
-_CACHE_WORDS = 500_000
+_CACHE_WORDS = 1_000_000
 _GROUP = 20
 _BATCH = 200
 _PIECE_BYTES = 4 << 20
@@ -52,9 +52,11 @@ class WordEncoder:
 
     Such a tokenizer never joins characters across white space, so the ids of
     a text are those of its words in turn.  Words come back often; each is
-    encoded once and then remembered.  When the memory is full, words not
-    used since it was last full are forgotten.  Arrow splits the texts and puts
-    the ids together, so Python handles each different word of a piece only once.
+    encoded once and then remembered.  When the memory is full, words that have
+    not come back since it was last full are forgotten.
+
+    The memory stays while other tasks run in this process, so it is kept in
+    Arrow arrays: they take a tenth of the room that Python objects would.
     """
 
     def __init__(self, path: str) -> None:
@@ -62,44 +64,45 @@ class WordEncoder:
 
         self.tokenizer = Tokenizer.from_file(path)
         self.type = id_type(self.tokenizer.get_vocab_size())
-        self.recent: dict[bytes, bytes] = {}
-        self.older: dict[bytes, bytes] = {}
-
-    def _learn(self, words: list[bytes]) -> None:
-        """Bring all these different words into the recent memory."""
-        missing = [word for word in words if word not in self.recent]
-        if len(self.recent) + len(missing) > _CACHE_WORDS:
-            self.older, self.recent = self.recent, {}
-            missing = words
-        new = []
-        for word in missing:
-            known = self.older.get(word)
-            if known is None:
-                new.append(word)
-            else:
-                self.recent[word] = known
-        for i in range(0, len(new), _GROUP * _BATCH):
-            self._encode_words(new[i : i + _GROUP * _BATCH])
-
-    def _encode_words(self, words: list[bytes]) -> None:
+        self.words = pa.array([], pa.large_string())
+        self.ids = pa.array([], pa.large_binary())
+        self.came_back = np.empty(0, bool)
+
+    def _encode_words(self, words: list[str]) -> pa.Array:
         """Encode words in lines of a few; a token's place in its line tells its word."""
-        lines = [b" ".join(words[i : i + _GROUP]).decode() for i in range(0, len(words), _GROUP)]
+        lines = [" ".join(words[i : i + _GROUP]) for i in range(0, len(words), _GROUP)]
         found = self.tokenizer.encode_batch(lines, add_special_tokens=False)
         heads = np.cumsum([0] + [len(line) + 1 for line in lines]).tolist()
         places = np.array([head + first for head, each in zip(heads, found) for first, _ in each.offsets], np.int64)
         ids = np.array([number for each in found for number in each.ids], self.type)
-        ends = np.cumsum([len(word) + 1 for word in " ".join(lines).split(" ")])
-        cuts = (np.searchsorted(places, ends) * ids.itemsize).tolist()
-        data = ids.tobytes()
-        self.recent.update(zip(words, (data[a:b] for a, b in zip([0, *cuts], cuts))))
+        ends = np.cumsum([0] + [len(word) + 1 for word in words])
+        cuts = np.searchsorted(places, ends) * ids.itemsize
+        return pa.Array.from_buffers(pa.large_binary(), len(words), [None, pa.py_buffer(cuts), pa.py_buffer(ids)])
+
+    def _word_ids(self, words: pa.Array) -> pa.Array:
+        """The ids of these different words, which are remembered from now on."""
+        found = pc.index_in(words, value_set=self.words)
+        place = found.fill_null(-1).to_numpy().astype(np.int64)
+        is_new = place < 0
+        self.came_back[place[~is_new]] = True
+        new = words.filter(pa.array(is_new))
+        place[is_new] = np.arange(len(self.words), len(self.words) + len(new))
+        coded = [self._encode_words(new[i : i + _GROUP * _BATCH].to_pylist()) for i in range(0, len(new), _GROUP * _BATCH)]
+        self.words = pa.concat_arrays([self.words, new])
+        self.ids = pa.concat_arrays([self.ids, *coded])
+        self.came_back = np.append(self.came_back, np.zeros(len(new), bool))
+        ids = self.ids.take(pa.array(place))
+        if len(self.words) > _CACHE_WORDS:
+            kept = pa.array(self.came_back)
+            self.words, self.ids = self.words.filter(kept), self.ids.filter(kept)
+            self.came_back = np.zeros(len(self.words), bool)
+        return ids
 
     def encode(self, texts: list[bytes]) -> list[bytes]:
         """The ids of each text as little-endian numbers."""
         split = pc.ascii_split_whitespace(pa.array(texts, pa.large_string()))
         coded = split.flatten().dictionary_encode()
-        words = coded.dictionary.cast(pa.large_binary()).to_numpy(zero_copy_only=False).tolist()
-        self._learn(words)
-        ids = pa.array(map(self.recent.__getitem__, words), pa.large_binary(), size=len(words)).take(coded.indices)
+        ids = self._word_ids(coded.dictionary).take(coded.indices)
         _, where, data = ids.buffers()
         bounds = np.frombuffer(where, np.int64)[split.offsets.to_numpy()].tolist() if len(ids) else [0] * (len(texts) + 1)
         data = memoryview(data or b"")
@@ -192,6 +195,7 @@ def write_tokens(documents: DataFrame, tokenizer: str, location: str, by_word: b
             indexes = [elias_fano.encode(ends), elias_fano.encode(np.concatenate([np.empty(0, np.int64), *names]))]
             total = int(ends[-1]) if lengths else 0
             out.write(b"".join(indexes) + struct.pack(_TAIL, total * len(close), *map(len, indexes), unnamed, _NAME))
+        pa.default_memory_pool().release_unused()  # later tasks in this process may need other amounts
         if lengths:
             files.move(draft, final)
             row = {"file": place, "uri": f"{location}/part-{place:06d}.tokens", "documents": len(lengths), "tokens": total}
