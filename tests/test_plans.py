@@ -12,6 +12,7 @@ from vulnspark.operators import bronze, silver
 from vulnspark.plans import jobs
 from vulnspark.plans.pipeline import LayerPaths
 from vulnspark.sources import tables
+from vulnspark.streaming.common import new_rows
 from tests.edge_feed import edge_feed
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "PythonUDF", "MapInPandas", "FlatMapGroupsInPandas")
@@ -94,3 +95,14 @@ def test_what_needs_documents_twice_reads_one_checkpointed_parse(spark, job):
 def test_one_scan_of_the_feed(spark, job):
     plan = job(spark, os.path.join(data_root(), "sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("Relation [") == 1
+
+
+def test_only_a_target_that_exists_is_looked_up(spark, scratch):
+    # Ids made up for the test; one comes twice, and a null id equals no other.
+    target, batch = f"{scratch}/bronze", spark.createDataFrame([("a",), ("a",), (None,)], "cve_id string")
+    first = new_rows(batch, target, ["cve_id"], batch.schema)
+    assert "Join" not in plan_text(first) and "Exchange" not in plan_text(first)
+    first.write.parquet(target)
+    assert spark.read.parquet(target).count() == 3
+    later = new_rows(batch.union(spark.createDataFrame([("b",)], batch.schema)), target, ["cve_id"], batch.schema)
+    assert sorted(r.cve_id or "" for r in later.collect()) == ["", "b"]

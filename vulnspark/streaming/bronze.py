bronze_stream_ingest: write the first load without looking up ids

Symptom: The first load kept all documents in the cache and shuffled them twice, although there was no bronze table yet that could hold any of them.
Evidence: On 130,000 documents (0.03 GB) 130 MB were shuffled, half of it for a join with an empty table, at 301 CPU seconds a GB and 0.19 GB of disk.
Fix: A target that doesn't exist is no longer looked up, and the batch is only cached when there is a table to compare it with. The change-feed streams share this step.
Effect: at 1 GB of input CPU 374 -> 246 s, shuffle 1.31 -> 0.67 GB, spill 0.00 -> 0.00 GB, read 6.36 -> 0.88 GB, longest task 13 -> 11 s, peak JVM execution memory of a task 239 -> 239 MB; at 6 GB of input CPU 1028 -> 749 s, shuffle 7.88 -> 4.03 GB, spill 0.00 -> 0.00 GB, read 37.68 -> 5.29 GB, longest task 21 -> 19 s, peak JVM execution memory of a task 512 -> 512 MB; with hot keys, at 1 GB of input CPU 361 -> 316 s, shuffle 1.31 -> 0.67 GB, spill 0.00 -> 0.00 GB, read 6.29 -> 0.88 GB, longest task 12 -> 14 s, peak JVM execution memory of a task 239 -> 239 MB.

@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 
 from vulnspark.operators.bronze import DEFAULT_YEAR, bronze_from_parsed, parse_feed
 from vulnspark.schema import BRONZE_COLUMNS
+from vulnspark.sources.workspace import location_exists
 from vulnspark.streaming.common import FEED_SCHEMA, append_new, file_stream, read_or_empty, run_to_completion
 
 ORDER = "__order"
@@ -58,8 +59,10 @@ def bronze_stream_ingest(
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         rows = bronze_from_parsed(parse_feed(batch, keep=(ORDER,)), year, keep=(ORDER,))
-        # Read twice: for the ids to look up, and for what is then appended.
-        first = first_rows_per_id(rows.where(F.col("cve_id").isNotNull())).persist()
+        first = first_rows_per_id(rows.where(F.col("cve_id").isNotNull()))
+        if location_exists(spark, target):
+            # Read twice: for the ids to look up, and for what is then appended.
+            first.persist()
         try:
             append_new(first, target, ["cve_id"], BRONZE_SCHEMA)
         finally:

@@ -74,25 +74,33 @@ def utc_day(ts: Column) -> Column:
     return utc_date(ts)
 
 
-def append_new(
-    batch: DataFrame,
-    target: str,
-    keys: list[str],
-    schema: T.StructType,
-    partition_by: list[str] | None = None,
-    finish: Callable[[DataFrame], DataFrame] = lambda rows: rows,
-) -> None:
-    """Append the rows of batch whose keys are not in target yet; `finish` turns them into rows of target.
+def new_rows(batch: DataFrame, target: str, keys: list[str], schema: T.StructType) -> DataFrame:
+    """The rows of batch whose keys are not in target yet; `schema` is that of the target.
 
     The target is probed with a semi-join against the batch's own keys, so
     adaptive execution can broadcast the (bounded) batch side and scan the
     target's key columns without shuffling them; when the partition columns
     are among the keys, only the target partitions the batch touches are
-    read (dynamic partition pruning).  `schema` is that of the target.
+    read (dynamic partition pruning).  A target that does not exist yet holds
+    no keys, so the first load is neither looked up nor shuffled for it.
     """
+    if not location_exists(batch.sparkSession, target):
+        return batch
     held = read_or_empty(batch.sparkSession, target, schema).select(*keys)
     present = held.join(batch.select(*keys).distinct(), keys, "left_semi")
-    writer = finish(batch.join(present, keys, "left_anti")).write.mode("append")
+    return batch.join(present, keys, "left_anti")
+
+
+def append_new(
+    batch: DataFrame,
+    target: str,
+    keys: list[str],
+    schema: T.StructType,
+    partition_by: list[str] | None = None,
+    finish: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+) -> None:
+    """Append the `new_rows` of batch to target; `finish` turns them into rows of target."""
+    writer = finish(new_rows(batch, target, keys, schema)).write.mode("append")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(target)
