@@ -53,6 +53,21 @@ def test_late_versions_take_their_place(spark):
     assert spans == [("a", 0, 1, 9.0), ("a", 1, 5, 1.5), ("a", 5, 9, 2.0), ("a", 9, None, 3.0), ("b", 1, 3, None)]
 
 
+def test_of_different_documents_with_one_update_time_the_greatest_counts(spark):
+    # Made-up records; the short name decides, though the lower score has the greater one.
+    feed, ids = [], [f"r{i}" for i in range(8)]
+    for i, name in enumerate(ids):
+        updated = day(1) if i % 2 else None
+        feed += [document(name, updated, score=9.0, assignerShortName="a"), document(name, updated, score=2.0, assignerShortName="b")]
+    feed += [*feed, document("once", day(1), score=4.0), document("once", day(1), score=4.0)]
+    deltas = [(1, document("r1", day(1), score=5.0)), (2, document("r2", day(3), score=6.0))]
+    rows = history.core_history(*tables(spark, feed, deltas)).collect()
+    want = {name: 2.0 for name in ids} | {"once": 4.0, "r1": 5.0}
+    assert sorted((r.cve_id, r.cvss_base_score) for r in rows) == sorted([*want.items(), ("r2", 6.0)])
+    changes = history.field_changes(*tables(spark, feed, deltas)).collect()
+    assert [(r.cve_id, r.field, r.old_value, r.new_value) for r in changes] == [("r2", "cvss_base_score", "2.0", "6.0")]
+
+
 def test_past_states(spark):
     feed = [document("a", day(1), score=1.0), document("b", None)]
     stored = history.core_history(*tables(spark, feed, [(1, document("a", day(5), score=2.0))]))

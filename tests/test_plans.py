@@ -83,7 +83,7 @@ def test_documents_are_parsed_once(spark):
         assert _nodes_parsing_records(df) == ["Generate"]
 
 
-@pytest.mark.parametrize("job", [jobs.vendor_severity_breakdown, jobs.core_dedup_latest])
+@pytest.mark.parametrize("job", [jobs.vendor_severity_breakdown, jobs.core_dedup_latest, jobs.field_changes])
 def test_what_needs_documents_twice_reads_one_checkpointed_parse(spark, job):
     folder = os.path.join(data_root(), "sf0.001")
     df = job(spark, folder)

field_changes: put versions together without their documents

Symptom: The change log shuffled several times more data than it read, most of it whole documents that are only needed to decide between two exported versions with the same update time.
Evidence: On 165,459 versions (0.04 GB) 152 MB were shuffled, 111 MB of them before copies of a version were put together; the largest task needed 51 MB for it.
Fix: A hash stands for the document there, and the versions are checkpointed. Only where the export has different documents with one id and update time are these read again and compared, so the same version is kept as before. The record history takes its versions from the same step.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 364 -> 412 s, shuffle 1.53 -> 0.96 GB, spill 0.00 -> 0.00 GB, read 0.44 -> 0.44 GB, longest task 15 -> 20 s, peak JVM execution memory of a task 340 -> 172 MB; at 6 GB of input CPU 1222 -> 1153 s, shuffle 9.27 -> 5.78 GB, spill 0.00 -> 0.00 GB, read 2.62 -> 2.62 GB, longest task 32 -> 29 s, peak JVM execution memory of a task 747 -> 377 MB; with hot keys, at 1 GB of input CPU 375 -> 393 s, shuffle 1.53 -> 0.96 GB, spill 0.00 -> 0.00 GB, read 0.44 -> 0.44 GB, longest task 17 -> 16 s, peak JVM execution memory of a task 340 -> 172 MB.

@@ -22,6 +22,7 @@ from vulnspark.functions.dates import in_utc_year, utc_date
 from vulnspark.operators.layers_sql import layers_sql
 from vulnspark.operators.versions import ALL_VERSIONS_SQL, delta_versions, export_versions
 from vulnspark.schema import CORE_COLUMNS
+from vulnspark.sources.workspace import ensure_checkpoint_dir
 
 HISTORY_COLUMNS = [*CORE_COLUMNS, "valid_to"]
 
@@ -42,15 +43,29 @@ def distinct_versions(feed: DataFrame, deltas: DataFrame, affected: bool = False
     """One row per cve_id and update time: silver_core's columns, with `affected` if wanted.
 
     Copies of a delivery share its id, so only versions of the export need
-    their document to decide a tie.
+    their document to decide a tie.  A hash stands for it where versions are
+    put together.  Only where the export has different documents with the same
+    id and update time are these read again, to compare the documents themselves.
     """
-    versions = export_versions(feed, payload=True).unionByName(delta_versions(deltas, payload=True))
-    document = F.when(F.col("from_delta") == 0, F.col("json_data")).alias("json_data")
     pairs = F.array_sort(F.array_distinct(F.transform("entries", lambda e: F.struct(e["vendor"].alias("vendor"), e["product"].alias("product")))))
     carried = ["row", F.when(F.size(pairs) > 0, pairs).alias("affected")] if affected else ["row"]
-    ranked = versions.select("cve_id", "updated", F.struct("from_delta", "fetched_at", "delta_id", document, *carried).alias("v"))
-    best = ranked.groupBy("cve_id", "updated").agg(F.max("v").alias("v"))
-    return best.select("v.row.*", *(["v.affected"] if affected else []))
+    kept = ["v.row.*", *(["v.affected"] if affected else [])]
+    exported = export_versions(feed, payload=True)
+    versions = exported.unionByName(delta_versions(deltas, payload=True))
+    digest = F.when(F.col("from_delta") == 0, F.xxhash64("json_data")).alias("digest")
+    ranked = versions.select("cve_id", "updated", digest, F.struct("from_delta", "fetched_at", "delta_id", digest, *carried).alias("v"))
+    best = ranked.groupBy("cve_id", "updated").agg(F.max("v").alias("v"), F.min("digest").alias("least"))
+    # A delivered version has no hash and wins over the export, so it is never tied.
+    tied = F.coalesce(F.col("v.digest") != F.col("least"), F.lit(False)).alias("tied")
+    ensure_checkpoint_dir(feed.sparkSession)
+    best = best.select(*kept, tied).checkpoint()
+    clear = best.where("not tied").drop("tied")
+    ties = best.where("tied").select(F.col("cve_id").alias("id"), F.col("date_updated").alias("time"))
+    if ties.isEmpty():
+        return clear
+    again = exported.join(ties, (F.col("cve_id") == F.col("id")) & F.col("updated").eqNullSafe(F.col("time")), "left_semi")
+    compared = again.groupBy("cve_id", "updated").agg(F.max(F.struct("json_data", *carried)).alias("v"))
+    return clear.unionByName(compared.select(*kept))
 
 
 def _by_time() -> Window:
