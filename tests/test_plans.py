@@ -97,6 +97,12 @@ def test_one_scan_of_the_feed(spark, job):
     assert plan.count("Relation [") == 1
 
 
+def test_compared_fields_are_shuffled_once(spark):
+    # Spark calls columns _w0, _w1 ... that it computes for a window beside those asked for.
+    plan = plan_text(jobs.field_changes(spark, os.path.join(data_root(), "sf0.001")))
+    assert "Window [lag(" in plan and "_w0" not in plan
+
+
 def test_only_a_target_that_exists_is_looked_up(spark, scratch):
     # Ids made up for the test; one comes twice, and a null id equals no other.
     target, batch = f"{scratch}/bronze", spark.createDataFrame([("a",), ("a",), (None,)], "cve_id string")

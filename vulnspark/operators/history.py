@@ -105,11 +105,9 @@ def field_changes(feed: DataFrame, deltas: DataFrame) -> DataFrame:
     `change` is set (from null), cleared (to null) or changed.  First versions
     have no rows; versions of all publication years count.
     """
-    versions = distinct_versions(feed, deltas, affected=True)
-    fields = F.struct(*LOGGED_FIELDS)
-    pairs = versions.select(
-        "cve_id", "date_updated", fields.alias("new"), F.lag(fields).over(_by_time()).alias("old")
-    ).where(F.col("old").isNotNull())
+    # The fields are one column before the window, or they would be shuffled once for each side.
+    versions = distinct_versions(feed, deltas, affected=True).select("cve_id", "date_updated", F.struct(*LOGGED_FIELDS).alias("new"))
+    pairs = versions.withColumn("old", F.lag("new").over(_by_time())).where(F.col("old").isNotNull())
 
     def entry(name: str) -> Column:
         old, new = F.col("old")[name], F.col("new")[name]
