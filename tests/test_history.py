@@ -53,12 +53,13 @@ def test_late_versions_take_their_place(spark):
     assert spans == [("a", 0, 1, 9.0), ("a", 1, 5, 1.5), ("a", 5, 9, 2.0), ("a", 9, None, 3.0), ("b", 1, 3, None)]
 
 
-def test_of_different_documents_with_one_update_time_the_greatest_counts(spark):
-    # Made-up records; the short name decides, though the lower score has the greater one.
+@pytest.mark.parametrize("same", [0, history.START_LENGTH])
+def test_of_different_documents_with_one_update_time_the_greatest_counts(spark, same):
+    # Made-up records; the short name decides, late in the document or early, though the lower score has the greater one.
     feed, ids = [], [f"r{i}" for i in range(8)]
     for i, name in enumerate(ids):
         updated = day(1) if i % 2 else None
-        feed += [document(name, updated, score=9.0, assignerShortName="a"), document(name, updated, score=2.0, assignerShortName="b")]
+        feed += [document(name, updated, score=s, assignerShortName="x" * same + last) for s, last in ((9.0, "a"), (2.0, "b"))]
     feed += [*feed, document("once", day(1), score=4.0), document("once", day(1), score=4.0)]
     deltas = [(1, document("r1", day(1), score=5.0)), (2, document("r2", day(3), score=6.0))]
     rows = history.core_history(*tables(spark, feed, deltas)).collect()

field_changes: settle ties by the start of the documents

Symptom: When one record had many exported versions, a few of them with the same update time, the whole export was read, parsed and shuffled a second time to compare their documents.
Evidence: On 1,300,000 documents, a fifth of them of one record, 2,954,900 rows were read and 1,912 MB shuffled; with whole documents in the shuffle it had been 1,654,900 rows and 1,272 MB.
Fix: The first 300 characters of a document are compared along with the versions. Only different documents that also start alike are read again. The record history uses the same step.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 364 -> 412 s, shuffle 1.53 -> 0.96 GB, spill 0.00 -> 0.00 GB, read 0.44 -> 0.44 GB, longest task 15 -> 20 s, peak JVM execution memory of a task 340 -> 172 MB; at 6 GB of input CPU 1222 -> 1153 s, shuffle 9.27 -> 5.78 GB, spill 0.00 -> 0.00 GB, read 2.62 -> 2.62 GB, longest task 32 -> 29 s, peak JVM execution memory of a task 747 -> 377 MB; with hot keys, at 1 GB of input CPU 375 -> 393 s, shuffle 1.53 -> 0.96 GB, spill 0.00 -> 0.00 GB, read 0.44 -> 0.44 GB, longest task 17 -> 16 s, peak JVM execution memory of a task 340 -> 172 MB.

@@ -38,25 +38,35 @@ LOGGED_FIELDS = [
     "affected",
 ]
 
+# Characters at the start of a document, where its id, origin and dates usually are.
+START_LENGTH = 300
+
 
 def distinct_versions(feed: DataFrame, deltas: DataFrame, affected: bool = False) -> DataFrame:
     """One row per cve_id and update time: silver_core's columns, with `affected` if wanted.
 
     Copies of a delivery share its id, so only versions of the export need
-    their document to decide a tie.  A hash stands for it where versions are
-    put together.  Only where the export has different documents with the same
-    id and update time are these read again, to compare the documents themselves.
+    their document to decide a tie.  Its start nearly always does, so the rest
+    is not shuffled; a hash stands for it.  Only where different documents of
+    one id and update time start alike are they read again, to compare them as a whole.
     """
     pairs = F.array_sort(F.array_distinct(F.transform("entries", lambda e: F.struct(e["vendor"].alias("vendor"), e["product"].alias("product")))))
     carried = ["row", F.when(F.size(pairs) > 0, pairs).alias("affected")] if affected else ["row"]
     kept = ["v.row.*", *(["v.affected"] if affected else [])]
     exported = export_versions(feed, payload=True)
     versions = exported.unionByName(delta_versions(deltas, payload=True))
-    digest = F.when(F.col("from_delta") == 0, F.xxhash64("json_data")).alias("digest")
-    ranked = versions.select("cve_id", "updated", digest, F.struct("from_delta", "fetched_at", "delta_id", digest, *carried).alias("v"))
-    best = ranked.groupBy("cve_id", "updated").agg(F.max("v").alias("v"), F.min("digest").alias("least"))
+    is_export = F.col("from_delta") == 0
+    start = F.when(is_export, F.substring("json_data", 1, START_LENGTH)).alias("start")
+    digest = F.when(is_export, F.xxhash64("json_data")).alias("digest")
+    ranked = versions.select(
+        "cve_id",
+        "updated",
+        F.struct("from_delta", "fetched_at", "delta_id", start, digest, *carried).alias("v"),
+        F.struct(start, F.bitwise_not(digest).alias("least")).alias("other"),
+    )
+    best = ranked.groupBy("cve_id", "updated").agg(F.max("v").alias("v"), F.max("other").alias("other"))
     # A delivered version has no hash and wins over the export, so it is never tied.
-    tied = F.coalesce(F.col("v.digest") != F.col("least"), F.lit(False)).alias("tied")
+    tied = F.coalesce(F.col("v.digest") != F.bitwise_not("other.least"), F.lit(False)).alias("tied")
     ensure_checkpoint_dir(feed.sparkSession)
     best = best.select(*kept, tied).checkpoint()
     clear = best.where("not tied").drop("tied")
